@@ -15,7 +15,8 @@ VALID_AGE_MAX = 10
 def canonical_name(age: Column) -> Column:
     """``CANONICAL_NAMES[pmod(age, 5)]`` for any integer age; null for a null age."""
     names = F.array(*[F.lit(n) for n in CANONICAL_NAMES])
-    return F.element_at(names, (F.pmod(age, F.lit(5)) + 1).cast("int"))
+    return F.when(age.isNotNull(),
+                  F.element_at(names, (F.pmod(age, F.lit(5)) + 1).cast("int")))
 
 
 def clean_name(raw: Column) -> Column:
