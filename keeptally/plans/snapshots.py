@@ -162,12 +162,12 @@ def expiry_frame(catalog: DataFrame, apps: DataFrame) -> DataFrame:
     w = Window.partitionBy("app").orderBy("cut_ts", "snapshot_name")
     pos = catalog.withColumn("_pos", F.row_number().over(w)).join(
         keep_counts(catalog, apps), "app")
-    later = pos.select("app", F.col("_pos").alias("_later_pos"),
+    later = pos.select(F.col("app").alias("_later_app"), F.col("_pos").alias("_later_pos"),
                        F.col("snapshot_name").alias("expired_by"),
                        F.col("cut_ts").alias("expired_ts"))
-    joined = pos.join(later, (pos["app"] == later["app"])
-                      & (later["_later_pos"] == pos["_pos"] + pos["keep"]), "left")
-    return joined.select(pos["app"], "snapshot_name", "cut_ts", "expired_ts", "expired_by")
+    joined = pos.join(later, (F.col("app") == F.col("_later_app"))
+                      & (F.col("_later_pos") == F.col("_pos") + F.col("keep")), "left")
+    return joined.select("app", "snapshot_name", "cut_ts", "expired_ts", "expired_by")
 
 
 def snapshot_expiry_times(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,3 +233,101 @@ def restore_point(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each application start, the snapshot it restores from, if any."""
     return restore_point_frame(read_table(spark, base_dir, "app_runs"),
                                snapshot_expiry_times(spark, base_dir))
+
+
+# DuckDB statements stating what the snapshot jobs return.
+AUDIT_SQL = """
+pts AS (SELECT app, ts, bool_or(upper(trim(status)) = 'RUNNING') AS up
+        FROM app_status WHERE status IS NOT NULL GROUP BY app, ts),
+req_status AS (SELECT r.*, p.up FROM snapshot_requests r
+               ASOF LEFT JOIN pts p ON r.app = p.app AND r.requested_ts >= p.ts),
+completed AS (SELECT DISTINCT request_id FROM state_operations
+              WHERE kind = 'snapshot' AND outcome = 'COMPLETED' AND request_id IS NOT NULL),
+audit AS (
+  SELECT r.request_id, r.app, r.requested_ts, r.cause, r.snapshot_name,
+         CASE WHEN r.cause = 'force_stop' THEN 'FORCE_STOPPED'
+              WHEN NOT coalesce(r.up, false) THEN 'NOT_RUNNING'
+              WHEN r.snapshots_enabled = false THEN 'DISABLED'
+              WHEN c.request_id IS NULL THEN 'FAILED'
+              ELSE 'CREATED' END AS outcome
+  FROM req_status r LEFT JOIN completed c USING (request_id)),
+catalog AS (
+  SELECT a.snapshot_name, a.app, a.cut_ts, a.request_id, a.cause, s.state_bytes
+  FROM (SELECT snapshot_name, arg_min(app, (requested_ts, request_id)) AS app,
+               min(requested_ts) AS cut_ts, arg_min(request_id, (requested_ts, request_id)) AS request_id,
+               arg_min(cause, (requested_ts, request_id)) AS cause
+        FROM audit WHERE outcome = 'CREATED' AND snapshot_name IS NOT NULL GROUP BY snapshot_name) a
+  LEFT JOIN (SELECT request_id, max(state_bytes) AS state_bytes FROM state_operations
+             WHERE kind = 'snapshot' AND outcome = 'COMPLETED' GROUP BY request_id) s USING (request_id)),
+keeps AS (
+  SELECT c.app, CASE WHEN a.retain_snapshots IS NULL THEN 10
+                     ELSE least(greatest(a.retain_snapshots, 1), 1000) END AS keep
+  FROM (SELECT DISTINCT app FROM catalog) c LEFT JOIN applications a USING (app)),
+positions AS (SELECT c.*, row_number() OVER (PARTITION BY app ORDER BY cut_ts, snapshot_name) AS pos
+              FROM catalog c),
+expiry AS (
+  SELECT p.app, p.snapshot_name, p.cut_ts, q.cut_ts AS expired_ts, q.snapshot_name AS expired_by
+  FROM positions p JOIN keeps k USING (app)
+  LEFT JOIN positions q ON q.app = p.app AND q.pos = p.pos + k.keep)"""
+
+SNAPSHOT_AUDIT_SQL = f"WITH {AUDIT_SQL} SELECT * FROM audit"
+
+AUDIT_SUMMARY_SQL = f"""
+WITH {AUDIT_SQL}
+SELECT app, CAST(timezone('UTC', requested_ts) AS DATE) AS day, outcome, count(*) AS requests
+FROM audit GROUP BY 1, 2, 3"""
+
+SNAPSHOT_CATALOG_SQL = f"WITH {AUDIT_SQL} SELECT * FROM catalog"
+
+SNAPSHOT_RETENTION_SQL = f"""
+WITH {AUDIT_SQL},
+ranked AS (SELECT app, snapshot_name, cut_ts,
+                  CAST(row_number() OVER (PARTITION BY app ORDER BY cut_ts DESC, snapshot_name DESC)
+                       AS INTEGER) AS newest_rank FROM catalog)
+SELECT r.*, CAST(k.keep AS INTEGER) AS keep, r.newest_rank <= k.keep AS retained
+FROM ranked r JOIN keeps k USING (app)"""
+
+SNAPSHOT_EXPIRY_TIMES_SQL = f"WITH {AUDIT_SQL} SELECT * FROM expiry"
+
+RESTORE_POINT_CTE_SQL = f"""
+{AUDIT_SQL},
+candidates AS (
+  SELECT r.run_id, e.snapshot_name, e.cut_ts FROM app_runs r JOIN expiry e
+    ON e.app = r.app AND e.cut_ts < r.started_ts
+   AND (e.expired_ts IS NULL OR e.expired_ts > r.started_ts)),
+latest AS (SELECT run_id, arg_max(snapshot_name, (cut_ts, snapshot_name)) AS name,
+                  max(cut_ts) AS cut FROM candidates GROUP BY run_id),
+restore_point AS (
+  SELECT r.run_id, r.app, r.restore_mode,
+         CASE WHEN r.restore_mode = 'latest' THEN l.name
+              WHEN r.restore_mode = 'named' THEN nc.snapshot_name END AS snapshot_name,
+         CASE WHEN r.restore_mode = 'latest' THEN l.cut
+              WHEN r.restore_mode = 'named' THEN nc.cut_ts END AS cut_ts,
+         CASE WHEN r.restore_mode = 'latest'
+                THEN CASE WHEN l.name IS NOT NULL THEN 'restored' ELSE 'no_snapshot' END
+              WHEN r.restore_mode = 'named'
+                THEN CASE WHEN nc.snapshot_name IS NOT NULL THEN 'restored'
+                          WHEN ne.snapshot_name IS NOT NULL THEN 'expired' ELSE 'missing' END
+              ELSE 'cold' END AS status,
+         r.started_ts, r.stopped_ts
+  FROM app_runs r LEFT JOIN latest l USING (run_id)
+  LEFT JOIN candidates nc ON nc.run_id = r.run_id AND nc.snapshot_name = r.restore_snapshot
+  LEFT JOIN expiry ne ON ne.app = r.app AND ne.snapshot_name = r.restore_snapshot
+                     AND ne.cut_ts < r.started_ts)"""
+
+RESTORE_POINT_SQL = f"""
+WITH {RESTORE_POINT_CTE_SQL}
+SELECT run_id, app, restore_mode, snapshot_name, cut_ts, status FROM restore_point"""
+
+SNAPSHOT_SCHEDULE_GAPS_SQL = f"""
+WITH {AUDIT_SQL},
+pairs AS (SELECT app, snapshot_name AS previous_snapshot, cut_ts AS prev_ts,
+                 lead(snapshot_name) OVER w AS next_snapshot, lead(cut_ts) OVER w AS next_ts
+          FROM catalog WINDOW w AS (PARTITION BY app ORDER BY cut_ts, snapshot_name))
+SELECT p.app, previous_snapshot, next_snapshot,
+       (epoch_us(next_ts) - epoch_us(prev_ts)) / 1e6 AS gap_s,
+       CASE WHEN a.snapshot_every_min >= 1 THEN a.snapshot_every_min ELSE 10 END * 120.0 AS allowed_s
+FROM pairs p LEFT JOIN applications a USING (app)
+WHERE next_snapshot IS NOT NULL
+  AND (epoch_us(next_ts) - epoch_us(prev_ts)) / 1e6
+      > CASE WHEN a.snapshot_every_min >= 1 THEN a.snapshot_every_min ELSE 10 END * 120.0"""
