@@ -61,3 +61,30 @@ def up_down_per_period(samples: DataFrame, period: str | int) -> DataFrame:
                  .alias("up_us"),
                  F.sum(F.when(F.col("up"), 0).otherwise(F.col("micros"))).cast("bigint")
                  .alias("down_us")))
+
+
+def events_in_windows(events: DataFrame, windows: DataFrame, keys: list[str], ts: str,
+                      start: str, stop: str, window_cols: list[str],
+                      bucket: str = "1 hour") -> DataFrame:
+    """Pair each event with every window of its key that holds it: ``start <= ts < stop``.
+
+    A null ``stop`` is an open window. Windows are cut into time buckets and
+    joined to events on ``(keys, bucket)``, so an event meets only the few
+    windows overlapping its bucket, never all windows of its key. Adds
+    ``window_cols`` of the matching window to each event row.
+    """
+    size = period_micros(bucket)
+    # Open windows end just after the last event of their key.
+    horizon = events.groupBy(*keys).agg(F.max(F.col(ts)).alias("_h"))
+    open_end = F.timestamp_micros(F.unix_micros(F.col("_h")) + 1)
+    w = (windows.join(horizon, keys, "left")
+         .withColumn("_stop", F.coalesce(F.col(stop), open_end))
+         .where(F.col("_stop") > F.col(start)))
+    last = F.timestamp_micros(F.unix_micros(F.col("_stop")) - 1)
+    w = w.withColumn("_b", F.explode(F.sequence(period_index(F.col(start), size),
+                                                 period_index(last, size))))
+    w = w.select(*keys, "_b", F.col(start).alias("_ws"), F.col("_stop").alias("_we"),
+                 *[F.col(c).alias(f"_w_{c}") for c in window_cols])
+    e = events.withColumn("_b", period_index(F.col(ts), size))
+    joined = e.join(w, [*keys, "_b"]).where((F.col(ts) >= F.col("_ws")) & (F.col(ts) < F.col("_we")))
+    return joined.select(*events.columns, *[F.col(f"_w_{c}").alias(c) for c in window_cols])

@@ -331,3 +331,123 @@ FROM pairs p LEFT JOIN applications a USING (app)
 WHERE next_snapshot IS NOT NULL
   AND (epoch_us(next_ts) - epoch_us(prev_ts)) / 1e6
       > CASE WHEN a.snapshot_every_min >= 1 THEN a.snapshot_every_min ELSE 10 END * 120.0"""
+
+
+def snapshot_cycle_frame(audit: DataFrame, catalog: DataFrame, state: DataFrame,
+                         retention: DataFrame) -> DataFrame:
+    """Per request: its audit outcome and, when created, the snapshot's total and retention."""
+    totals = state.groupBy("snapshot_name").agg(F.max("total_users").alias("_total"))
+    kept = retention.select("snapshot_name", F.col("retained").alias("_retained"))
+    joined = audit.join(totals, "snapshot_name", "left").join(kept, "snapshot_name", "left")
+    created = F.col("outcome") == "CREATED"
+    return joined.select(
+        "request_id", "app", "requested_ts", "snapshot_name", "outcome",
+        F.when(created, F.coalesce(F.col("_total"), F.lit(0))).cast("bigint").alias("total_users"),
+        F.when(created, F.col("_retained")).alias("retained"))
+
+
+def snapshot_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The snapshot job end to end: audit, state of created snapshots, retention."""
+    from keeptally.plans.users import user_service
+
+    audit = snapshot_audit(spark, base_dir)
+    catalog = catalog_frame(audit, read_table(spark, base_dir, "state_operations"))
+    state = snapshot_state_frame(catalog, user_service(spark, base_dir))
+    retention = retention_frame(catalog, read_table(spark, base_dir, "applications"))
+    return snapshot_cycle_frame(audit, catalog, state, retention)
+
+
+def choose_snapshot(catalog: DataFrame) -> str:
+    """A default snapshot to resume from: the middle one of the app with the most snapshots."""
+    per_app = Window.partitionBy("app")
+    ordered = per_app.orderBy("cut_ts", "snapshot_name")
+    picked = (catalog.withColumn("_n", F.count(F.lit(1)).over(per_app))
+              .withColumn("_pos", F.row_number().over(ordered))
+              .where(F.col("_pos") == F.ceil(F.col("_n") / 2))
+              .orderBy(F.col("_n").desc(), F.col("app"))
+              .select("snapshot_name").limit(1).collect())
+    if not picked:
+        raise ValueError("the snapshot catalog is empty")
+    return picked[0][0]
+
+
+def resume_frame(rows: DataFrame, catalog: DataFrame, snapshot_name: str) -> DataFrame:
+    """Both counters of the snapshot's app, continued from its state over the records after it.
+
+    The snapshot's state (valid records at or before its cut, per age) is the
+    carry-in; records after the cut are counted on top of it.
+    """
+    from keeptally.plans.users import count_users, valid_records
+
+    snap = catalog.where(F.col("snapshot_name") == snapshot_name).select("app", "cut_ts")
+    if snap.limit(1).count() == 0:
+        raise ValueError(f"unknown snapshot {snapshot_name!r}")
+    recs = valid_records(rows).join(snap, "app")
+    covered = recs.where(F.col("ingest_ts") <= F.col("cut_ts"))
+    age_carry = covered.groupBy("app", "age").agg(F.count(F.lit(1)).alias("amount"))
+    total_carry = covered.groupBy("app").agg(F.count(F.lit(1)).alias("total_users"))
+    replay = recs.where(F.col("ingest_ts") > F.col("cut_ts")).drop("cut_ts")
+    return count_users(replay, carry_in=total_carry, age_carry_in=age_carry)
+
+
+def resume_from_snapshot(spark: SparkSession, base_dir: str,
+                         snapshot_name: str | None = None) -> DataFrame:
+    """Continue an application's counters from a snapshot, replaying the records it does not cover.
+
+    Without ``snapshot_name`` the middle snapshot of the application with the
+    most snapshots is used. An unknown name is an error.
+    """
+    catalog = snapshot_catalog(spark, base_dir)
+    name = snapshot_name or choose_snapshot(catalog)
+    return resume_frame(read_table(spark, base_dir, "user_records"), catalog, name)
+
+
+def _with_records(ctes: str) -> str:
+    from keeptally.plans.users import FIRST_DELIVERIES_SQL
+
+    return f"WITH {FIRST_DELIVERIES_SQL}, {ctes}"
+
+
+SNAPSHOT_STATE_SQL = _with_records(f"""{AUDIT_SQL},
+s AS (SELECT c.snapshot_name, c.app, c.cut_ts, v.age, count(*) AS amount
+      FROM catalog c JOIN valid_records v ON v.app = c.app AND v.ingest_ts <= c.cut_ts
+      GROUP BY ALL)
+SELECT *, sum(amount) OVER (PARTITION BY snapshot_name) AS total_users FROM s""")
+
+PERIODIC_SNAPSHOTS_SQL = _with_records("""
+t AS (SELECT app, age, epoch_us(ingest_ts) // 600000000 + 1 AS tick FROM valid_records),
+bounds AS (SELECT app, max(tick) AS hi FROM t GROUP BY app),
+c AS (SELECT app, age, tick, count(*) AS n FROM t GROUP BY ALL),
+firsts AS (SELECT app, age, min(tick) AS lo FROM t GROUP BY ALL),
+grid AS (SELECT f.app, f.age, unnest(range(f.lo, b.hi + 1)) AS tick FROM firsts f JOIN bounds b USING (app)),
+cum AS (SELECT g.app, g.age, g.tick,
+               sum(coalesce(c.n, 0)) OVER (PARTITION BY g.app, g.age ORDER BY g.tick) AS amount
+        FROM grid g LEFT JOIN c USING (app, age, tick))
+SELECT app, make_timestamp(tick * 600000000) AS snapshot_ts, age, CAST(amount AS BIGINT) AS amount
+FROM cum WHERE amount > 0""")
+
+SNAPSHOT_CYCLE_SQL = _with_records(f"""{AUDIT_SQL},
+totals AS (SELECT c.snapshot_name, count(v.record_id) AS total
+           FROM catalog c LEFT JOIN valid_records v ON v.app = c.app AND v.ingest_ts <= c.cut_ts
+           GROUP BY 1),
+ranked AS (SELECT app, snapshot_name,
+                  row_number() OVER (PARTITION BY app ORDER BY cut_ts DESC, snapshot_name DESC) AS r
+           FROM catalog)
+SELECT a.request_id, a.app, a.requested_ts, a.snapshot_name, a.outcome,
+       CASE WHEN a.outcome = 'CREATED' THEN coalesce(t.total, 0) END AS total_users,
+       CASE WHEN a.outcome = 'CREATED' THEN rk.r <= k.keep END AS retained
+FROM audit a LEFT JOIN totals t USING (snapshot_name)
+LEFT JOIN ranked rk USING (snapshot_name) LEFT JOIN keeps k ON k.app = rk.app""")
+
+RESUME_FROM_SNAPSHOT_SQL = _with_records(f"""{AUDIT_SQL},
+per_app AS (SELECT *, count(*) OVER (PARTITION BY app) AS n,
+                   row_number() OVER (PARTITION BY app ORDER BY cut_ts, snapshot_name) AS pos
+            FROM catalog),
+chosen AS (SELECT app, cut_ts FROM per_app WHERE pos = ceil(n / 2) ORDER BY n DESC, app LIMIT 1),
+counted AS (
+  SELECT record_id, app, ingest_ts, age,
+         ['Kate', 'Jon', 'Bob', 'Peter', 'Rob'][age % 5 + 1] AS name,
+         row_number() OVER (PARTITION BY app ORDER BY ingest_ts, record_id) AS total_users,
+         row_number() OVER (PARTITION BY app, age ORDER BY ingest_ts, record_id) AS amount
+  FROM valid_records)
+SELECT c.* FROM counted c JOIN chosen s ON s.app = c.app AND c.ingest_ts > s.cut_ts""")

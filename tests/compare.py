@@ -18,7 +18,9 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return pd.DataFrame.from_records(cur.fetchall(), columns=cols, coerce_float=False)
 
 
 def _norm_value(v):
@@ -45,15 +47,24 @@ def _norm_value(v):
     return v
 
 
+def _none_if_missing(x):
+    if x is None or x is pd.NaT:
+        return None
+    if isinstance(x, float) and math.isnan(x):
+        return None
+    return x
+
+
 def normalize(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(None if (x is pd.NaT or (x is not None and not isinstance(x, (str, bytes, list, dict)) and pd.isna(x))) else x) for x in rec))
+    for rec in df[columns].astype(object).itertuples(index=False, name=None):
+        rows.append(tuple(_norm_value(_none_if_missing(x)) for x in rec))
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
 def spark_rows(df) -> pd.DataFrame:
-    return df.toPandas()
+    rows = [tuple(r) for r in df.collect()]
+    return pd.DataFrame.from_records(rows, columns=df.columns, coerce_float=False)
 
 
 def assert_same(spark_df, base_dir: str, sql: str) -> None:
