@@ -591,3 +591,82 @@ SELECT app, kind, n,
        CASE WHEN n >= 2 AND vx > 0 THEN icpt END AS intercept_ms,
        CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN r2 END AS r2
 FROM f"""
+
+
+def _audit_sql() -> str:
+    from keeptally.plans.snapshots import AUDIT_SQL
+
+    return AUDIT_SQL
+
+
+_NOTIFICATIONS_CTE = f"""
+entries AS (
+  SELECT * FROM (SELECT *, lag(state) OVER (PARTITION BY app, alarm ORDER BY period_start) AS prev
+                 FROM all_alarms)
+  WHERE state = 'ALARM' AND (prev IS NULL OR prev = 'OK')),
+notifications AS (
+  SELECT app, period_start AS ts, 'alarm:' || alarm AS topic,
+         printf('%s observed %d over threshold %d', alarm, observed, threshold) AS detail
+  FROM entries
+  UNION ALL
+  SELECT app, timezone('UTC', requested_ts), 'snapshot:' || lower(outcome),
+         printf('request %d snapshot %s (%s)', request_id, coalesce(snapshot_name, '-'), cause)
+  FROM audit WHERE outcome <> 'FORCE_STOPPED')"""
+
+NOTIFICATIONS_SQL = f"""
+WITH {ALL_ALARMS_SQL}, {_audit_sql()}, {_NOTIFICATIONS_CTE}
+SELECT * FROM notifications"""
+
+
+def _fleet_sql() -> str:
+    from keeptally.plans.users import FIRST_DELIVERIES_SQL
+
+    return f"""
+WITH {FIRST_DELIVERIES_SQL}, {ALL_ALARMS_SQL}, {_audit_sql()}, {_NOTIFICATIONS_CTE},
+{_up_down_sql(_D)[len(chr(10)):].replace('pts AS', 'day_pts AS').replace('FROM pts', 'FROM day_pts')
+ .replace('iv AS', 'day_iv AS').replace('FROM iv', 'FROM day_iv')
+ .replace('pieces AS', 'day_pieces AS').replace('FROM pieces', 'FROM day_pieces')
+ .replace('up_down AS', 'day_up_down AS')},
+recs AS (SELECT app, CAST(timezone('UTC', ingest_ts) AS DATE) AS day, count(*) AS valid_records
+         FROM valid_records GROUP BY 1, 2),
+snaps AS (SELECT app, CAST(timezone('UTC', requested_ts) AS DATE) AS day,
+                 count(*) FILTER (WHERE outcome = 'CREATED') AS snapshots_created,
+                 count(*) FILTER (WHERE outcome <> 'CREATED') AS snapshots_missed
+          FROM audit GROUP BY 1, 2),
+fails AS (SELECT app, CAST(timezone('UTC', started_ts) AS DATE) AS day, count(*) AS failed_checkpoints
+          FROM state_operations WHERE kind = 'checkpoint' AND outcome = 'FAILED' GROUP BY 1, 2),
+status AS (SELECT app, CAST(period_start AS DATE) AS day, up_us / 1e6 AS up_s, down_us / 1e6 AS down_s
+           FROM day_up_down),
+alarms AS (SELECT app, CAST(ts AS DATE) AS day, count(*) AS alarms_raised FROM notifications
+           WHERE starts_with(topic, 'alarm:') GROUP BY 1, 2),
+keys AS (SELECT app, day FROM recs UNION SELECT app, day FROM snaps UNION SELECT app, day FROM fails
+         UNION SELECT app, day FROM status UNION SELECT app, day FROM alarms)
+SELECT k.app, k.day, a.owner, coalesce(valid_records, 0) AS valid_records,
+       coalesce(snapshots_created, 0) AS snapshots_created,
+       coalesce(snapshots_missed, 0) AS snapshots_missed,
+       coalesce(failed_checkpoints, 0) AS failed_checkpoints,
+       coalesce(up_s, 0.0) AS up_s, coalesce(down_s, 0.0) AS down_s,
+       coalesce(alarms_raised, 0) AS alarms_raised
+FROM keys k LEFT JOIN recs USING (app, day) LEFT JOIN snaps USING (app, day)
+LEFT JOIN fails USING (app, day) LEFT JOIN status USING (app, day) LEFT JOIN alarms USING (app, day)
+LEFT JOIN applications a ON a.app = k.app"""
+
+
+FLEET_DAILY_REPORT_SQL = _fleet_sql()
+
+
+def _reconciliation_sql() -> str:
+    from keeptally.plans.users import FIRST_DELIVERIES_SQL
+
+    return f"""
+WITH {FIRST_DELIVERIES_SQL}, {_METRIC_VALUES_SQL},
+rep AS (SELECT app, {_bucket_sql('ts', _H)} AS period_start, sum(value) AS reported
+        FROM metric_values WHERE metric = 'records_in' GROUP BY 1, 2),
+cnt AS (SELECT app, {_bucket_sql('ingest_ts', _H)} AS period_start, count(*) AS counted
+        FROM valid_records GROUP BY 1, 2)
+SELECT coalesce(r.app, c.app) AS app, coalesce(r.period_start, c.period_start) AS period_start,
+       r.reported, coalesce(c.counted, 0) AS counted, r.reported - coalesce(c.counted, 0) AS difference
+FROM rep r FULL OUTER JOIN cnt c ON r.app = c.app AND r.period_start = c.period_start"""
+
+
+SENT_RECEIVED_RECONCILIATION_SQL = _reconciliation_sql()

@@ -237,10 +237,10 @@ def restore_point(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # DuckDB statements stating what the snapshot jobs return.
 AUDIT_SQL = """
-pts AS (SELECT app, ts, bool_or(upper(trim(status)) = 'RUNNING') AS up
-        FROM app_status WHERE status IS NOT NULL GROUP BY app, ts),
+status_pts AS (SELECT app, ts, bool_or(upper(trim(status)) = 'RUNNING') AS up
+               FROM app_status WHERE status IS NOT NULL GROUP BY app, ts),
 req_status AS (SELECT r.*, p.up FROM snapshot_requests r
-               ASOF LEFT JOIN pts p ON r.app = p.app AND r.requested_ts >= p.ts),
+               ASOF LEFT JOIN status_pts p ON r.app = p.app AND r.requested_ts >= p.ts),
 completed AS (SELECT DISTINCT request_id FROM state_operations
               WHERE kind = 'snapshot' AND outcome = 'COMPLETED' AND request_id IS NOT NULL),
 audit AS (
