@@ -37,3 +37,35 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     if schema:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def upsert_version(rows: DataFrame, keys: list[str], root: str, batch_id: int,
+                   schema: str) -> None:
+    """Write version ``batch_id`` of a keyed table: version ``batch_id - 1`` with ``rows`` upserted.
+
+    Each version is a complete table in partition ``version=N``. A replay of
+    batch N rebuilds version N from version N-1 again, so it is idempotent.
+    Suits tables of aggregates (one row per app and period), not record-level data.
+    """
+    spark = rows.sparkSession
+    prev = read_partition(spark, root, "version", batch_id - 1, schema) if batch_id > 0 else None
+    current = rows.select(*[F.col(c) for c in _names(schema)])
+    if prev is not None:
+        current = prev.join(current.select(*keys), keys, "left_anti").unionByName(current)
+    write_partition(current, root, "version", batch_id)
+
+
+def latest_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest complete version of a table written by ``upsert_version``."""
+    try:
+        versions = spark.read.schema(schema + ", version BIGINT").parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    newest = versions.agg(F.max("version")).collect()[0][0]
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return versions.where(F.col("version") == newest).drop("version")
+
+
+def _names(schema: str) -> list[str]:
+    return [part.strip().split()[0] for part in schema.split(",")]
