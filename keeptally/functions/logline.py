@@ -8,7 +8,7 @@ free of spaces and ``]``. Anything else is kept and flagged, never fatal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keeptally.functions.periods import utc_wall_clock
@@ -37,62 +37,94 @@ def strip_one_cr(value: Column) -> Column:
     return F.regexp_replace(value, "\r$", "")
 
 
-def parse_line(value: Column) -> dict[str, Column]:
-    """Columns ``ts, level, logger, message`` of a raw line; all null unless it parses."""
-    line = strip_one_cr(value)
-    grp = [F.regexp_extract(line, LINE_PATTERN, i) for i in range(11)]
-    matched = line.rlike(LINE_PATTERN)
+# Marks a line whose layout matched: the match is rewritten to this marker and
+# the captured fields, joined by a separator that cannot occur in a line.
+_MATCHED = "ok"
+_SEP = "\u0000"
+
+
+def with_line_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``ts, level, logger, message, parsed`` of the raw line in column ``value``.
+
+    One regular-expression pass rewrites a matching line into its captured
+    fields; a line that does not match is left as it was and flagged. The pass
+    runs in its own projection, so it is evaluated once per line however many
+    fields are read from it.
+    """
+    line = strip_one_cr(F.col(value))
+    fields = "".join(f"{_SEP}${i}" for i in range(1, 11))
+    staged = df.withColumn(
+        "_line_parts", F.split(F.regexp_replace(line, LINE_PATTERN, _MATCHED + fields), _SEP, 11))
+    parts = F.col("_line_parts")
+    # A line that does not match stays as it was, and starts with a digit, not the marker.
+    matched = F.coalesce(F.col(value).substr(1, 1).between("0", "9") & (parts[0] == _MATCHED)
+                         & (F.size(parts) == 11), F.lit(False))
+    grp = [None] + [parts[i] for i in range(1, 11)]
     seconds = F.concat(grp[6], F.lit("."), grp[7]).cast("decimal(8,6)")
-    ts = F.try_make_timestamp(
+    ts = F.when(matched & (grp[6].cast("int") < 60), F.try_make_timestamp(
         grp[3].cast("int"), grp[2].cast("int"), grp[1].cast("int"),
-        grp[4].cast("int"), grp[5].cast("int"), seconds, F.lit("UTC"))
-    ok = F.coalesce(matched & ts.isNotNull() & (grp[6].cast("int") < 60), F.lit(False))
-    return {
-        "ts": F.when(ok, ts),
-        "level": F.when(ok, grp[8]),
-        "logger": F.when(ok, grp[9]),
-        "message": F.when(ok, grp[10]),
-        "parsed": ok,
-    }
-
-
-def classify_message(message: Column) -> dict[str, Column]:
-    """``kind, name, age, amount`` of a message; numbers that overflow make it ``other``."""
-    def num(pattern: str, group: int, typ: str) -> Column:
-        return F.regexp_extract(message, pattern, group).try_cast(typ)
-
-    created_age = num(CREATED, 2, "int")
-    total = num(TOTAL, 1, "bigint")
-    stat_age, stat_amount = num(AGE_STATISTIC, 1, "int"), num(AGE_STATISTIC, 2, "bigint")
-    restored = num(RESTORED_TOTAL, 1, "bigint")
-    gen, pause = num(GENERATE_PARAMETER, 1, "bigint"), num(PAUSE_PARAMETER, 1, "bigint")
-
-    is_created = message.rlike(CREATED) & created_age.isNotNull()
-    is_total = message.rlike(TOTAL) & total.isNotNull()
-    is_stat = message.rlike(AGE_STATISTIC) & stat_age.isNotNull() & stat_amount.isNotNull()
-    is_restored_total = message.rlike(RESTORED_TOTAL) & restored.isNotNull()
-    is_gen = message.rlike(GENERATE_PARAMETER) & gen.isNotNull()
-    is_pause = message.rlike(PAUSE_PARAMETER) & pause.isNotNull()
-
-    kind = (F.when(message.isNull(), None)
-            .when(is_created, "created")
-            .when(is_total, "total")
-            .when(is_stat, "age_statistic")
-            .when(message == RESTORED_START, "restored_start")
-            .when(message == COLD_START, "cold_start")
-            .when(is_restored_total, "restored_total")
-            .when(is_gen | is_pause, "parameter")
-            .when(F.lower(message).startswith(SAVEPOINT_PREFIX), "savepoint")
+        grp[4].cast("int"), grp[5].cast("int"), seconds, F.lit("UTC")))
+    timed = staged.withColumn("ts", ts)
+    ok = F.col("ts").isNotNull()
+    return (timed.withColumn("level", F.when(ok, grp[8]))
+            .withColumn("logger", F.when(ok, grp[9]))
+            .withColumn("message", F.when(ok, grp[10]))
+            .withColumn("parsed", ok)
+            .drop("_line_parts"))
+
+
+# Messages with fields: (kind, fixed prefix, whole-message pattern, fields as name/age/amount).
+_FIELD_MESSAGES = [
+    ("created", "Created a new user with name ", CREATED, "$1\u0000$2\u0000"),
+    ("total", "Amount of users: ", TOTAL, "\u0000\u0000$1"),
+    ("age_statistic", "AgeStatistic(age=", AGE_STATISTIC, "\u0000$1\u0000$2"),
+    ("restored_total", "The amount of processed users after context restore is ", RESTORED_TOTAL,
+     "\u0000\u0000$1"),
+    ("parameter", "The generateUsersTimer parameter is ", GENERATE_PARAMETER, "\u0000\u0000$1"),
+    ("parameter", "The pauseBetweenUserGeneration parameter is ", PAUSE_PARAMETER,
+     "\u0000\u0000$1"),
+]
+
+
+def with_message_kind(df: DataFrame, message: str = "message") -> DataFrame:
+    """Add ``kind, name, age, amount`` of the message in column ``message``.
+
+    A cheap prefix test picks the one pattern a message can match; that pattern
+    alone is applied, once, rewriting the message into its fields. Numbers that
+    overflow their column make the message ``other``.
+    """
+    msg = F.col(message)
+    rewritten = None
+    guess = None
+    for kind, prefix, pattern, fields in _FIELD_MESSAGES:
+        cond = msg.startswith(prefix)
+        value = F.regexp_replace(msg, pattern, _MATCHED + _SEP + fields)
+        rewritten = F.when(cond, value) if rewritten is None else rewritten.when(cond, value)
+        guess = F.when(cond, kind) if guess is None else guess.when(cond, kind)
+    staged = df.withColumn("_msg_parts", F.split(rewritten, _SEP, 4)).withColumn("_guess", guess)
+    parts = F.col("_msg_parts")
+    shaped = F.coalesce((parts[0] == _MATCHED) & (F.size(parts) == 4), F.lit(False))
+    typed = (staged.withColumn("_age", F.when(shaped & (parts[2] != ""), parts[2].try_cast("int")))
+             .withColumn("_amount", F.when(shaped & (parts[3] != ""),
+                                           parts[3].try_cast("bigint")))
+             .withColumn("_name", F.when(shaped, parts[1])))
+    g, age, amount = F.col("_guess"), F.col("_age"), F.col("_amount")
+    numbers_ok = (F.when(g == "created", age.isNotNull())
+                  .when(g == "age_statistic", age.isNotNull() & amount.isNotNull())
+                  .otherwise(amount.isNotNull()))
+    kind = (F.when(msg.isNull(), None)
+            .when(g.isNotNull() & numbers_ok, g)
+            .when(msg == RESTORED_START, "restored_start")
+            .when(msg == COLD_START, "cold_start")
+            .when(F.lower(msg).startswith(SAVEPOINT_PREFIX), "savepoint")
             .otherwise("other"))
-    return {
-        "kind": kind,
-        "name": F.when(kind == "created", F.regexp_extract(message, CREATED, 1)),
-        "age": F.when(kind == "created", created_age).when(kind == "age_statistic", stat_age),
-        "amount": (F.when(kind == "total", total)
-                   .when(kind == "age_statistic", stat_amount)
-                   .when(kind == "restored_total", restored)
-                   .when(kind == "parameter", F.coalesce(gen, pause))),
-    }
+    k = F.col("kind")
+    return (typed.withColumn("kind", kind)
+            .withColumn("name", F.when(k == "created", F.col("_name")))
+            .withColumn("age", F.when(k.isin("created", "age_statistic"), age))
+            .withColumn("amount", F.when(k.isin("total", "age_statistic", "restored_total",
+                                                 "parameter"), amount))
+            .drop("_msg_parts", "_guess", "_age", "_amount", "_name"))
 
 
 def format_line(ts: Column, level: str, logger: Column, message: Column) -> Column:

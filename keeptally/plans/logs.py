@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keeptally.functions.logline import classify_message, parse_line
+from keeptally.functions.logline import with_line_fields, with_message_kind
 from keeptally.functions.periods import period_start, utc_date
 from keeptally.operators.asof import asof_lookup
 from keeptally.sources.tables import read_table
@@ -21,14 +21,14 @@ PARSED_COLUMNS = ["line_id", "app", "ts", "level", "logger", "message", "kind",
                   "age", "amount"]
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per raw line with its parsed fields, its kind and ``parsed``."""
-    p = parse_line(F.col("value"))
-    staged = lines.select("line_id", "app", *[p[c].alias(c) for c in
-                                              ["ts", "level", "logger", "message", "parsed"]])
-    k = classify_message(F.col("message"))
-    return staged.select("line_id", "app", "ts", "level", "logger", "message",
-                         *[k[c].alias(c) for c in ["kind", "name", "age", "amount"]], "parsed")
+def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per raw line with its parsed fields, its kind and ``parsed``.
+
+    Columns named in ``keep`` are carried through unchanged after ``parsed``.
+    """
+    parsed = with_message_kind(with_line_fields(lines.select("line_id", "app", "value", *keep)))
+    return parsed.select("line_id", "app", "ts", "level", "logger", "message", "kind", "name",
+                         "age", "amount", "parsed", *keep)
 
 
 def parse_logs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,13 +45,19 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_frames(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed lines, quarantined lines) of the log loading job."""
-    kept = distinct_lines(lines)
-    parsed = parse_lines(kept).join(kept.select("line_id", "received_ts"), "line_id")
-    good = parsed.where("parsed").select(*PARSED_COLUMNS)
-    bad = (parsed.where(~F.col("parsed"))
-           .join(kept.select("line_id", "value"), "line_id")
-           .select("line_id", "app", "received_ts", "value"))
+    """(parsed lines, quarantined lines) of the log loading job.
+
+    Lines are parsed where they are read, then reduced to one per (app,
+    value) keeping the smallest line_id with its parsed fields, so each line is
+    parsed once and the shuffle carries it once.
+    """
+    parsed = parse_lines(lines, keep=("received_ts", "value"))
+    fields = [c for c in parsed.columns if c not in ("app", "value")]
+    kept = (parsed.groupBy("app", "value")
+            .agg(F.min_by(F.struct(*fields), F.col("line_id")).alias("k"))
+            .select("app", "value", "k.*"))
+    good = kept.where("parsed").select(*PARSED_COLUMNS)
+    bad = kept.where(~F.col("parsed")).select("line_id", "app", "received_ts", "value")
     return good, bad
 
 
@@ -115,10 +121,9 @@ def log_parameter_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily lines per app and level; unparsable lines under UNPARSED by received date."""
-    kept = distinct_lines(read_table(spark, base_dir, "app_logs"))
-    p = parse_line(F.col("value"))
-    day = F.when(p["parsed"], utc_date(p["ts"])).otherwise(utc_date(F.col("received_ts")))
-    level = F.when(p["parsed"], p["level"]).otherwise(F.lit("UNPARSED"))
+    kept = with_line_fields(distinct_lines(read_table(spark, base_dir, "app_logs")))
+    day = F.when(F.col("parsed"), utc_date(F.col("ts"))).otherwise(utc_date(F.col("received_ts")))
+    level = F.when(F.col("parsed"), F.col("level")).otherwise(F.lit("UNPARSED"))
     return (kept.groupBy("app", day.alias("day"), level.alias("level"))
             .agg(F.count(F.lit(1)).alias("lines")))
 
