@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keeptally.functions.periods import DAY_US, period_micros, period_start, utc_date
 from keeptally.operators.intervals import up_down_per_period
 from keeptally.operators.runs import label_runs
+from keeptally.session import materialize
 from keeptally.sources.tables import read_table
 
 ALARM_COLUMNS = ["app", "alarm", "period_start", "observed", "threshold", "state"]
@@ -186,11 +187,11 @@ def sent_received_reconciliation(spark: SparkSession, base_dir: str) -> DataFram
 def all_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Duration, failed-checkpoint and downtime alarm rows with default parameters."""
     ops = read_table(spark, base_dir, "state_operations")
-    return reduce(DataFrame.unionByName, [
+    return materialize(reduce(DataFrame.unionByName, [
         duration_alarms_frame(ops, read_table(spark, base_dir, "applications")),
         failed_checkpoint_alarm_frame(ops),
         downtime_alarm_frame(read_table(spark, base_dir, "app_status")),
-    ])
+    ]))
 
 
 def alarm_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:

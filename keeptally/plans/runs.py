@@ -20,18 +20,27 @@ def in_window(ts, start="started_ts", stop="stopped_ts"):
     return (ts >= F.col(start)) & (F.col(stop).isNull() | (ts < F.col(stop)))
 
 
-def restore_report_frame(runs: DataFrame, points: DataFrame, counted: DataFrame,
-                         state: DataFrame) -> DataFrame:
-    """Whether each run restored state, its first record, and the total it reported."""
+def restore_report_frame(runs: DataFrame, points: DataFrame, counted: DataFrame) -> DataFrame:
+    """Whether each run restored state, its first record, and the total it reported.
+
+    ``counted`` is the counters' output. The first record of a run is an as-of
+    lookup forward from its start; the restored total is the running total of
+    the app's last record at or before the snapshot's cut, an as-of lookup
+    backward. Neither compares a run with all records of its app.
+    """
     first = asof_lookup(
         runs.select("run_id", "app", "started_ts", "stopped_ts"), counted, ["app"],
         F.col("started_ts"), F.col("ingest_ts"), {"record_id": F.col("record_id")}, "_first",
         direction="forward", tiebreak=[F.col("record_id")])
     first_id = F.when(in_window(F.col("_first.ts")), F.col("_first.record_id"))
-    totals = state.groupBy("snapshot_name").agg(F.max("total_users").alias("_total"))
+    restored_points = points.where(F.col("status") == "restored").select("run_id", "app", "cut_ts")
+    totals = asof_lookup(
+        restored_points, counted, ["app"], F.col("cut_ts"), F.col("ingest_ts"),
+        {"total_users": F.col("total_users")}, "_at_cut", direction="backward",
+        tiebreak=[F.col("record_id")]).select("run_id", F.col("_at_cut.total_users").alias("_total"))
     decided = (first.select("run_id", "app", first_id.alias("first_record_id"))
-               .join(points.select("run_id", "status", "snapshot_name"), "run_id")
-               .join(totals, "snapshot_name", "left"))
+               .join(points.select("run_id", "status"), "run_id")
+               .join(totals, "run_id", "left"))
     restored = F.col("status") == "restored"
     total = F.when(restored & F.col("first_record_id").isNotNull(),
                    F.coalesce(F.col("_total"), F.lit(0)))
@@ -41,13 +50,11 @@ def restore_report_frame(runs: DataFrame, points: DataFrame, counted: DataFrame,
 
 def restore_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per start: restored or not, and the total reported when the first record arrived."""
-    from keeptally.plans.snapshots import restore_point, snapshot_state_frame, snapshot_catalog
+    from keeptally.plans.snapshots import restore_point
     from keeptally.plans.users import user_service
 
-    counted = user_service(spark, base_dir)
-    state = snapshot_state_frame(snapshot_catalog(spark, base_dir), counted)
     return restore_report_frame(read_table(spark, base_dir, "app_runs"),
-                                restore_point(spark, base_dir), counted, state)
+                                restore_point(spark, base_dir), user_service(spark, base_dir))
 
 
 def state_lineage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keeptally.operators.asof import asof_lookup
 from keeptally.operators.intervals import status_points
+from keeptally.session import materialize
 from keeptally.sources.tables import read_table
 
 DEFAULT_KEEP = 10
@@ -46,9 +47,9 @@ def audit_frame(requests: DataFrame, samples: DataFrame, ops: DataFrame) -> Data
 
 def snapshot_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit trail of snapshot requests with their outcomes."""
-    return audit_frame(read_table(spark, base_dir, "snapshot_requests"),
-                       read_table(spark, base_dir, "app_status"),
-                       read_table(spark, base_dir, "state_operations"))
+    return materialize(audit_frame(read_table(spark, base_dir, "snapshot_requests"),
+                                   read_table(spark, base_dir, "app_status"),
+                                   read_table(spark, base_dir, "state_operations")))
 
 
 def audit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,8 +79,8 @@ def catalog_frame(audit: DataFrame, ops: DataFrame) -> DataFrame:
 
 def snapshot_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog of created snapshots, each with the cut of input it covers."""
-    return catalog_frame(snapshot_audit(spark, base_dir),
-                         read_table(spark, base_dir, "state_operations"))
+    return materialize(catalog_frame(snapshot_audit(spark, base_dir),
+                                     read_table(spark, base_dir, "state_operations")))
 
 
 # --- state held by snapshots ------------------------------------------------------------
@@ -172,8 +173,8 @@ def expiry_frame(catalog: DataFrame, apps: DataFrame) -> DataFrame:
 
 def snapshot_expiry_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each snapshot expired had retention run at every creation, and what pushed it out."""
-    return expiry_frame(snapshot_catalog(spark, base_dir),
-                        read_table(spark, base_dir, "applications"))
+    return materialize(expiry_frame(snapshot_catalog(spark, base_dir),
+                                    read_table(spark, base_dir, "applications")))
 
 
 def snapshot_schedule_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,8 +232,8 @@ def restore_point_frame(runs: DataFrame, expiry: DataFrame) -> DataFrame:
 
 def restore_point(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each application start, the snapshot it restores from, if any."""
-    return restore_point_frame(read_table(spark, base_dir, "app_runs"),
-                               snapshot_expiry_times(spark, base_dir))
+    return materialize(restore_point_frame(read_table(spark, base_dir, "app_runs"),
+                                           snapshot_expiry_times(spark, base_dir)))
 
 
 # DuckDB statements stating what the snapshot jobs return.

@@ -51,3 +51,21 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def has_shared_dir(spark: SparkSession) -> bool:
+    """Whether a checkpoint folder is configured for this session."""
+    return bool(spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir())
+
+
+def materialize(df):
+    """Cut the lineage of a small intermediate that several branches read.
+
+    Written once to the shared checkpoint folder (it survives executor loss),
+    then read by every branch, instead of each branch recomputing its whole
+    plan. Without a configured folder the DataFrame is returned unchanged:
+    results are the same, only recomputed.
+    """
+    if has_shared_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df
