@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keeptally.functions.periods import period_index, period_micros
 from keeptally.operators.asof import asof_lookup
 from keeptally.operators.intervals import status_points
 from keeptally.session import materialize
@@ -85,33 +86,57 @@ def snapshot_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- state held by snapshots ------------------------------------------------------------
 
-def state_at_cuts(cuts: DataFrame, counted: DataFrame, bucket: str = "1 day") -> DataFrame:
-    """Per-age counts of each cut: the last running ``amount`` at or before ``cut_ts``.
+def state_at_cuts(cuts: DataFrame, records: DataFrame, bucket: str = "1 minute") -> DataFrame:
+    """Per-age counts of valid records at or before each cut, and their total.
 
-    ``cuts`` has ``app`` and ``cut_ts`` (plus any columns to keep);
-    ``counted`` is the output of the counters. Each cut is looked up once per
-    age by an as-of join, never against all records.
+    ``cuts`` has ``snapshot_name, app, cut_ts``; ``records`` holds valid
+    records (``app, age, ingest_ts``). Records are counted per ``(app, age,
+    time bucket)``; a cut takes the running sum of the buckets before its own
+    (one window over that small table, with the cuts sorted in) plus the
+    records of its own bucket up to the cut (a join on ``(app, bucket)``, so a
+    cut meets only the records of one bucket). No cut is compared with all
+    records of its application.
     """
-    per_age = cuts.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(10))))
-    found = asof_lookup(per_age, counted, ["app", "age"], F.col("cut_ts"), F.col("ingest_ts"),
-                        {"amount": F.col("amount")}, "_last", direction="backward",
-                        tiebreak=[F.col("record_id")], bucket=bucket)
-    with_amount = found.where(F.col("_last").isNotNull()).withColumn(
-        "amount", F.col("_last.amount")).drop("_last")
-    w = Window.partitionBy(*[c for c in cuts.columns])
-    return with_amount.withColumn("total_users", F.sum("amount").over(w))
-
-
-def snapshot_state_frame(catalog: DataFrame, counted: DataFrame) -> DataFrame:
-    state = state_at_cuts(catalog.select("snapshot_name", "app", "cut_ts"), counted)
-    return state.select("snapshot_name", "app", "cut_ts", "age", "amount", "total_users")
+    size = period_micros(bucket)
+    recs = records.withColumn("_b", period_index(F.col("ingest_ts"), size))
+    per_bucket = recs.groupBy("app", "age", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    cut_ages = (cuts.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(10))))
+                .withColumn("_b", period_index(F.col("cut_ts"), size)))
+    marks = cut_ages.select("app", "age", "_b", F.lit(0).cast("bigint").alias("_n"),
+                            F.lit(0).alias("_tag"), "snapshot_name")
+    counted = per_bucket.select("app", "age", "_b", "_n", F.lit(1).alias("_tag"),
+                                F.lit(None).cast("string").alias("snapshot_name"))
+    w = (Window.partitionBy("app", "age").orderBy("_b", "_tag")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    before = (marks.unionByName(counted).withColumn("_full", F.sum("_n").over(w))
+              .where(F.col("_tag") == 0).select("snapshot_name", "age", "_full"))
+    inside = (recs.join(cut_ages.select("snapshot_name", "app", "age", "_b", "cut_ts"),
+                        ["app", "age", "_b"])
+              .where(F.col("ingest_ts") <= F.col("cut_ts"))
+              .groupBy("snapshot_name", "age").agg(F.count(F.lit(1)).alias("_part")))
+    amounts = (before.join(inside, ["snapshot_name", "age"], "left")
+               .select("snapshot_name", "age",
+                       (F.col("_full") + F.coalesce("_part", F.lit(0))).alias("amount"))
+               .where(F.col("amount") > 0))
+    state = cuts.join(amounts, "snapshot_name")
+    return state.withColumn("total_users",
+                            F.sum("amount").over(Window.partitionBy("snapshot_name")))
+
+
+def snapshot_state_frame(catalog: DataFrame, records: DataFrame) -> DataFrame:
+    """The state of each catalog snapshot from the valid records (``app, age, ingest_ts``)."""
+    state = state_at_cuts(catalog.select("snapshot_name", "app", "cut_ts"), records)
+    return state.select("snapshot_name", "app", "cut_ts", "age",
+                        F.col("amount").cast("bigint").alias("amount"),
+                        F.col("total_users").cast("bigint").alias("total_users"))
 
 
 def snapshot_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """The counters' state per age held by each created snapshot."""
-    from keeptally.plans.users import user_service
+    from keeptally.plans.users import valid_records
 
-    return snapshot_state_frame(snapshot_catalog(spark, base_dir), user_service(spark, base_dir))
+    return snapshot_state_frame(snapshot_catalog(spark, base_dir),
+                                valid_records(read_table(spark, base_dir, "user_records")))
 
 
 def periodic_snapshots(spark: SparkSession, base_dir: str, every: str = "10 minutes") -> DataFrame:
@@ -349,11 +374,11 @@ def snapshot_cycle_frame(audit: DataFrame, catalog: DataFrame, state: DataFrame,
 
 def snapshot_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
     """The snapshot job end to end: audit, state of created snapshots, retention."""
-    from keeptally.plans.users import user_service
+    from keeptally.plans.users import valid_records
 
     audit = snapshot_audit(spark, base_dir)
-    catalog = catalog_frame(audit, read_table(spark, base_dir, "state_operations"))
-    state = snapshot_state_frame(catalog, user_service(spark, base_dir))
+    catalog = materialize(catalog_frame(audit, read_table(spark, base_dir, "state_operations")))
+    state = snapshot_state_frame(catalog, valid_records(read_table(spark, base_dir, "user_records")))
     retention = retention_frame(catalog, read_table(spark, base_dir, "applications"))
     return snapshot_cycle_frame(audit, catalog, state, retention)
 
