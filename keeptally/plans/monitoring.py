@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keeptally.functions.periods import DAY_US, period_micros, period_start, utc_date
 from keeptally.operators.intervals import up_down_per_period
+from keeptally.operators.lookback import lookback_stats, with_lookback
 from keeptally.operators.runs import label_runs
 from keeptally.session import materialize
 from keeptally.sources.tables import read_table
@@ -350,17 +351,16 @@ def duration_percentiles(spark: SparkSession, base_dir: str, accuracy: int = 100
 
 def duration_anomalies(spark: SparkSession, base_dir: str, min_baseline: int = 30,
                        sigmas: float = 3.0) -> DataFrame:
-    """Attempts far slower than the same app's and kind's attempts of the previous week."""
-    ops = read_table(spark, base_dir, "state_operations").where(F.col("duration_ms").isNotNull())
-    week = period_micros("7 days")
-    w = (Window.partitionBy("app", "kind").orderBy(F.unix_micros(F.col("started_ts")))
-         .rangeBetween(-week, -1))
-    d = F.col("duration_ms").cast("double")
-    base = ops.select(
-        "op_id", "app", "kind", "started_ts", "duration_ms",
-        F.count(F.lit(1)).over(w).alias("baseline_n"),
-        F.avg(d).over(w).alias("baseline_mean"),
-        F.stddev_pop(d).over(w).alias("baseline_sd"))
+    """Attempts far slower than the same app's and kind's attempts of the previous week.
+
+    The week before each attempt is a bounded lookback, computed per (app,
+    kind, week) with the previous week's attempts copied in, so a busy
+    application's history is spread over one task per week.
+    """
+    ops = (read_table(spark, base_dir, "state_operations").where(F.col("duration_ms").isNotNull())
+           .select("op_id", "app", "kind", "started_ts", "duration_ms"))
+    base = with_lookback(ops, ["app", "kind"], "started_ts", "7 days",
+                         lookback_stats(F.col("duration_ms").cast("double")))
     return base.where((F.col("baseline_n") >= min_baseline) &
                       (F.col("duration_ms") > F.col("baseline_mean") + sigmas * F.col("baseline_sd")))
 
