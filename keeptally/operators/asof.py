@@ -37,6 +37,7 @@ def asof_lookup(
     strict: bool = False,
     tiebreak: list[Column] | None = None,
     bucket: str = "1 day",
+    then_by: tuple[list[Column], list[Column]] | None = None,
 ) -> DataFrame:
     """Add struct column ``out`` holding ``match`` fields of the right row found for each left row.
 
@@ -45,10 +46,15 @@ def asof_lookup(
     smallest time at or after it. Among right rows with the same time, the
     greatest (backward) or smallest (forward) ``tiebreak`` wins. ``out`` is null
     when no right row qualifies. Its fields are ``match``'s plus ``ts``.
+
+    ``then_by`` extends the order past time with further columns, given for the
+    left and the right side: rows are then compared on ``(time, *then_by)``, so a
+    right row at the same time but an earlier ``then_by`` value comes before.
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
     tiebreak = tiebreak or []
+    left_then, right_then = then_by or ([], [])
     backward = direction == "backward"
     # Sort position of right rows relative to left rows at an equal time.
     right_first = backward != strict
@@ -56,22 +62,26 @@ def asof_lookup(
 
     packed = F.struct(
         right_ts.alias("ts"),
+        *[t.alias(f"_then{i}") for i, t in enumerate(right_then)],
         *[t.alias(f"_tb{i}") for i, t in enumerate(tiebreak)],
         *[c.alias(name) for name, c in match.items()],
     )
     match_type = right.select(packed.alias("m")).schema["m"].dataType
     left_cols = left.columns
 
+    then_cols = [f"_asof_then{i}" for i in range(len(left_then))]
     lhs = left.select(
-        *[F.col(k) for k in keys], left_ts.alias(_TS), F.lit(left_tag).alias(_TAG),
+        *[F.col(k) for k in keys], left_ts.alias(_TS),
+        *[c.alias(n) for c, n in zip(left_then, then_cols)], F.lit(left_tag).alias(_TAG),
         F.struct(*[F.col(c) for c in left_cols]).alias(_LEFT),
         F.lit(None).cast(match_type).alias(_MATCH))
     rhs = right.where(right_ts.isNotNull()).select(
-        *[F.col(k) for k in keys], right_ts.alias(_TS), F.lit(right_tag).alias(_TAG),
+        *[F.col(k) for k in keys], right_ts.alias(_TS),
+        *[c.alias(n) for c, n in zip(right_then, then_cols)], F.lit(right_tag).alias(_TAG),
         F.lit(None).cast(lhs.schema[_LEFT].dataType).alias(_LEFT), packed.alias(_MATCH))
     both = lhs.unionByName(rhs).withColumn(_BUCKET, period_index(F.col(_TS), bucket))
 
-    order = [F.col(_TS), F.col(_TAG)]
+    order = [F.col(_TS), *[F.col(n) for n in then_cols], F.col(_TAG)]
     frame = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     if backward:
         inside = F.max(_MATCH).over(frame.rowsBetween(Window.unboundedPreceding, 0))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keeptally.functions.periods import DAY_US, period_micros, period_start, utc_date
+from keeptally.operators.asof import asof_lookup
 from keeptally.operators.intervals import up_down_per_period
 from keeptally.operators.lookback import lookback_stats, with_lookback
 from keeptally.operators.runs import label_runs
@@ -109,15 +110,21 @@ def downtime_alarm(spark: SparkSession, base_dir: str, threshold_s: int = 0) ->
     return downtime_alarm_frame(read_table(spark, base_dir, "app_status"), threshold_s)
 
 
-def status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The samples at which an application's normalised status changed."""
-    samples = read_table(spark, base_dir, "app_status").where(F.col("status").isNotNull())
-    norm = samples.withColumn("to_status", F.upper(F.trim(F.col("status"))))
-    w = Window.partitionBy("app").orderBy("ts", "sample_id")
-    prev = norm.withColumn("from_status", F.lag("to_status").over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1)
-    return (prev.where(F.col("_first") | (F.col("from_status") != F.col("to_status")))
-            .select("sample_id", "app", "ts", "from_status", "to_status"))
+def status_changes(spark: SparkSession, base_dir: str, bucket: str = "1 day") -> DataFrame:
+    """The samples at which an application's normalised status changed.
+
+    Each sample's predecessor in (ts, sample_id) order is found by a bucketed
+    as-of lookup, so one application's history is not one task.
+    """
+    samples = (read_table(spark, base_dir, "app_status").where(F.col("status").isNotNull())
+               .select("sample_id", "app", "ts", F.upper(F.trim(F.col("status"))).alias("to_status")))
+    prev = asof_lookup(
+        samples, samples, ["app"], F.col("ts"), F.col("ts"), {"status": F.col("to_status")},
+        "_prev", direction="backward", strict=True, bucket=bucket,
+        then_by=([F.col("sample_id")], [F.col("sample_id")]))
+    changed = F.col("_prev").isNull() | (F.col("_prev.status") != F.col("to_status"))
+    return prev.where(changed).select("sample_id", "app", "ts",
+                                      F.col("_prev.status").alias("from_status"), "to_status")
 
 
 # --- metrics --------------------------------------------------------------------------
@@ -321,13 +328,24 @@ def fleet_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- operation trends -------------------------------------------------------------------
 
-def checkpoint_failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Runs of two or more consecutive failed checkpoints per application."""
-    ckpt = read_table(spark, base_dir, "state_operations").where(F.col("kind") == "checkpoint")
-    runs = label_runs(ckpt, ["app"], [F.col("started_ts"), F.col("op_id")],
-                      F.col("outcome") == "FAILED")
-    streaks = (runs.where(F.col("outcome") == "FAILED")
-               .groupBy("app", "run_id")
+def checkpoint_failure_streaks(spark: SparkSession, base_dir: str,
+                               bucket: str = "1 day") -> DataFrame:
+    """Runs of two or more consecutive failed checkpoints per application.
+
+    A failed attempt belongs to the streak that follows the app's latest
+    attempt that did not fail, found by a bucketed as-of lookup in (started_ts,
+    op_id) order; grouping failures by that attempt gives the streaks without
+    putting an application's whole history in one task.
+    """
+    ckpt = (read_table(spark, base_dir, "state_operations").where(F.col("kind") == "checkpoint")
+            .select("op_id", "app", "started_ts", "outcome"))
+    failed = ckpt.where(F.col("outcome") == "FAILED")
+    others = ckpt.where(F.col("outcome") != "FAILED")
+    after = asof_lookup(
+        failed, others, ["app"], F.col("started_ts"), F.col("started_ts"),
+        {"op_id": F.col("op_id")}, "_last_ok", direction="backward", strict=True, bucket=bucket,
+        then_by=([F.col("op_id")], [F.col("op_id")]))
+    streaks = (after.groupBy("app", F.col("_last_ok.op_id").alias("_after"))
                .agg(F.min(F.struct("started_ts", "op_id")).alias("first"),
                     F.max("started_ts").alias("last_ts"), F.count(F.lit(1)).alias("failures")))
     return (streaks.where(F.col("failures") >= 2)
