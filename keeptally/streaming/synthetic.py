@@ -34,9 +34,9 @@ def user_stream_frame(spark: SparkSession, apps: DataFrame, seed: int, tick_ms:
              .option("rowsPerBatch", ticks_per_batch).option("startTimestamp", 0)
              .option("advanceMillisPerBatch", tick_ms * ticks_per_batch).load())
     params = generator_params(apps)
-    # Only applications with users still due at this tick take part.
-    active = ticks.join(F.broadcast(params),
-                        F.col("value") * F.lit(tick_ms) < F.col("n") * F.col("pause_ms"))
+    # Only applications with users still due at this tick take part. The static
+    # side is the configuration table, one row per application.
+    active = ticks.join(params, F.col("value") * F.lit(tick_ms) < F.col("n") * F.col("pause_ms"))
     lo = F.ceil(F.col("value") * F.lit(tick_ms) / F.col("pause_ms")).cast("bigint")
     hi = F.least(F.col("n"), F.ceil((F.col("value") + 1) * F.lit(tick_ms) / F.col("pause_ms"))
                  .cast("bigint")) - 1
