@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import calendar
+
 import duckdb
 
 from keeptally.plans.generate import generate_users
@@ -60,3 +62,27 @@ def test_generated_users_are_uniform_and_sized(spark, mid_dir):
         WHERE pause_ms > 0 AND generate_s >= 0""")
     got = {r.app: r["count"] for r in df.groupBy("app").count().collect()}
     assert got == {r.app: r.n for r in sizes.itertuples() if r.n > 0}
+
+
+def test_lag_report_quantiles_are_lags_of_the_hour(spark, small_dir):
+    from keeptally.plans.records import app_lag_report
+    from keeptally.plans.users import FIRST_DELIVERIES_SQL
+
+    lags = duckdb_frame(small_dir, f"""
+        WITH {FIRST_DELIVERIES_SQL}
+        SELECT app, epoch_us(ingest_ts) // 3600000000 AS h,
+               (epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6 AS lag
+        FROM first_deliveries WHERE event_ts IS NOT NULL""")
+    groups = {}
+    for r in lags.itertuples():
+        groups.setdefault((r.app, int(r.h)), []).append(r.lag)
+    got = app_lag_report(spark, small_dir).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        values = sorted(groups[(r.app, calendar.timegm(r.period_start.timetuple()) // 3600)])
+        n = len(values)
+        assert r.records == n and abs(r.max_lag_s - values[-1]) < 1e-6
+        assert abs(r.late_share - sum(v > 300 for v in values) / n) < 1e-9
+        for q, v in ((0.5, r.p50_lag_s), (0.99, r.p99_lag_s)):
+            ranks = [k for k in range(1, n + 1) if abs(values[k - 1] - v) < 1e-6]
+            assert ranks and (n < 100 or any(abs(k / n - q) <= 0.01 for k in ranks))
