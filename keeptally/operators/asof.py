@@ -89,17 +89,16 @@ def asof_lookup(
         inside = F.min(_MATCH).over(frame.rowsBetween(0, Window.unboundedFollowing))
     found = both.withColumn("_asof_inside", inside).where(F.col(_TAG) == left_tag)
 
-    per_bucket = rhs.withColumn(_BUCKET, period_index(F.col(_TS), bucket)).groupBy(
-        *keys, _BUCKET).agg((F.max if backward else F.min)(_MATCH).alias("_asof_edge"))
+    # One row per (keys, bucket) holding any row: the bucket's own last (or first) match.
+    agg = F.max if backward else F.min
+    per_bucket = both.groupBy(*keys, _BUCKET).agg(
+        agg(F.when(F.col(_TAG) == right_tag, F.col(_MATCH))).alias("_asof_edge"))
     over_buckets = Window.partitionBy(*keys).orderBy(_BUCKET)
     if backward:
         carried = F.max("_asof_edge").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1))
     else:
         carried = F.min("_asof_edge").over(over_buckets.rowsBetween(1, Window.unboundedFollowing))
-    # Every bucket that holds a left row needs a carry row, even without right rows.
-    left_buckets = lhs.select(*keys, period_index(F.col(_TS), bucket).alias(_BUCKET)).distinct()
-    edges = (left_buckets.join(per_bucket, [*keys, _BUCKET], "full_outer")
-             .select(*keys, _BUCKET, carried.alias("_asof_carried")))
+    edges = per_bucket.select(*keys, _BUCKET, carried.alias("_asof_carried"))
     joined = found.join(edges, [*keys, _BUCKET], "left")
     result = F.coalesce(F.col("_asof_inside"), F.col("_asof_carried"))
     return joined.select(*[F.col(f"{_LEFT}.{c}").alias(c) for c in left_cols],
