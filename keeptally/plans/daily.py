@@ -19,6 +19,7 @@ from keeptally.functions.names import is_valid_age
 from keeptally.functions.periods import DAY_US, utc_date
 from keeptally.operators.deliveries import first_deliveries
 from keeptally.plans.users import DEFAULT_BUCKET, USER_SERVICE_COLUMNS, count_users
+from keeptally.session import materialize
 from keeptally.sources.tables import read_table
 from keeptally.streaming.tables import upsert_version, write_partition
 
@@ -74,15 +75,15 @@ class IncrementalCounting:
 
     def run_day(self, spark: SparkSession, rows: DataFrame, day: dt.date) -> None:
         """Count the records first delivered on ``day`` on top of the previous run's state."""
-        fresh = new_records_of_day(spark, rows, self.path("seen"), day).checkpoint(eager=True)
+        fresh = materialize(new_records_of_day(spark, rows, self.path("seen"), day))
         apps = _latest_before(spark, self.path("state_apps"), day, APP_STATE_SCHEMA)
         ages = _latest_before(spark, self.path("state_ages"), day, AGE_STATE_SCHEMA)
         apps = apps if apps is not None else spark.createDataFrame([], APP_STATE_SCHEMA)
         ages = ages if ages is not None else spark.createDataFrame([], AGE_STATE_SCHEMA)
         counted = count_users(fresh.where(is_valid_age(F.col("age"))), carry_in=apps,
                               age_carry_in=ages, bucket=self.bucket)
-        out = counted.select(*USER_SERVICE_COLUMNS).withColumn(
-            "ingest_date", utc_date(F.col("ingest_ts"))).checkpoint(eager=True)
+        out = materialize(counted.select(*USER_SERVICE_COLUMNS).withColumn(
+            "ingest_date", utc_date(F.col("ingest_ts"))))
         write_partition(out.drop("ingest_date"), self.path("output"), "ingest_date", day)
         write_partition(fresh.select("record_id"), self.path("seen"), "day", day)
         new_ages = (ages.unionByName(out.select("app", "age", "amount"))
@@ -130,7 +131,7 @@ class MergedState:
     def run_day(self, spark: SparkSession, rows: DataFrame, day: dt.date) -> None:
         if day in self.applied(spark):
             return
-        fresh = new_records_of_day(spark, rows, f"{self.root}/seen", day).checkpoint(eager=True)
+        fresh = materialize(new_records_of_day(spark, rows, f"{self.root}/seen", day))
         increments = (fresh.where(is_valid_age(F.col("age"))).groupBy("app", "age")
                       .agg(F.count(F.lit(1)).alias("inc"), F.max("ingest_ts").alias("inc_ts")))
         prev = _latest_before(spark, f"{self.root}/state", day, MERGED_STATE_SCHEMA)

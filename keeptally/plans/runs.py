@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keeptally.functions.periods import seconds_between
 from keeptally.operators.asof import asof_lookup
 from keeptally.operators.intervals import events_in_windows
+from keeptally.session import materialize
 from keeptally.sources.tables import read_table
 
 
@@ -71,7 +72,7 @@ def state_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
     points = restore_point(spark, base_dir).where(F.col("status") == "restored").select(
         "run_id", "cut_ts")
     # Reused by several lookups below: cut its lineage once instead of replanning it.
-    cuts = runs.select("run_id", "app").join(points, "run_id").checkpoint(eager=True)
+    cuts = materialize(runs.select("run_id", "app").join(points, "run_id"))
     # The run during which the snapshot was cut (the latest started, if several) ...
     windows = runs.select(F.col("run_id").alias("cand_id"), "app", "started_ts", "stopped_ts")
     inside = events_in_windows(cuts.withColumnRenamed("run_id", "child_id"), windows, ["app"],
@@ -86,7 +87,7 @@ def state_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
     parents = (before.join(during, before["run_id"] == during["child_id"], "left")
                .select("run_id", F.coalesce(F.col("_during"), F.col("_before.run_id"))
                        .alias("parent_run_id")))
-    nodes = runs.select("run_id", "app").join(parents, "run_id", "left").checkpoint(eager=True)
+    nodes = materialize(runs.select("run_id", "app").join(parents, "run_id", "left"))
     roots = ancestor_roots(spark, nodes.select("run_id", "parent_run_id"))
     return nodes.join(roots, "run_id").select("run_id", "app", "parent_run_id", "root_run_id",
                                               "depth")
@@ -94,9 +95,9 @@ def state_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ancestor_roots(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(run_id, root_run_id, depth)`` of a forest given ``(run_id, parent_run_id)``."""
-    state = edges.select(
+    state = materialize(edges.select(
         "run_id", F.coalesce("parent_run_id", "run_id").alias("ptr"),
-        F.when(F.col("parent_run_id").isNull(), 0).otherwise(1).alias("dist")).checkpoint(eager=True)
+        F.when(F.col("parent_run_id").isNull(), 0).otherwise(1).alias("dist")))
     for _ in range(max_rounds):
         nxt = state.alias("a").join(state.alias("b"), F.col("a.ptr") == F.col("b.run_id"), "left")
         moved = nxt.select(
@@ -104,7 +105,7 @@ def ancestor_roots(spark: SparkSession, edges: DataFrame, max_rounds: int = 64)
             F.coalesce(F.col("b.ptr"), F.col("a.ptr")).alias("ptr"),
             (F.col("a.dist") + F.coalesce(F.col("b.dist"), F.lit(0))).alias("dist"),
             (F.coalesce(F.col("b.ptr"), F.col("a.ptr")) != F.col("a.ptr")).alias("_changed"))
-        moved = moved.checkpoint(eager=True)
+        moved = materialize(moved)
         state = moved.drop("_changed")
         if moved.where("_changed").limit(1).count() == 0:
             break
