@@ -68,3 +68,19 @@ def start_keyed_count_stream(spark: SparkSession, landing_dir: str, sink_dir: st
     return (keyed_counts(stream).writeStream.queryName("keyed_count").format("parquet")
             .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
             .outputMode("append").trigger(availableNow=True).start())
+
+
+def export_keyed_state(spark: SparkSession, checkpoint_dir: str, batch_id: int,
+                       snapshot_name: str) -> DataFrame:
+    """The keyed counter's managed state after committed batch ``batch_id``, as a snapshot table.
+
+    Read with Spark's state data source from the query's checkpoint; the
+    per-(app, age) counts become snapshot-state rows with the app's total.
+    """
+    from pyspark.sql import Window
+
+    state = (spark.read.format("statestore").option("path", checkpoint_dir)
+             .option("batchId", batch_id).option("stateVarName", "count").load())
+    rows = state.select(F.lit(snapshot_name).alias("snapshot_name"), F.col("key.app").alias("app"),
+                        F.col("key.age").alias("age"), F.col("value.amount").alias("amount"))
+    return rows.withColumn("total_users", F.sum("amount").over(Window.partitionBy("app")))

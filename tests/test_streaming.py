@@ -77,3 +77,22 @@ def test_stream_equals_batch_across_a_crash(spark):
     state = {(r.app, r.age): (r.amount, r.total_users)
              for r in export_counts(spark, layout, 2, "after-all").collect()}
     assert state == {("a", 3): (3, 4), ("a", 8): (1, 4), ("b", 7): (2, 3), ("b", 2): (1, 3)}
+
+
+def test_keyed_counter_state_exports_after_a_batch(spark):
+    from keeptally.streaming.keyed_count import export_keyed_state, start_keyed_count_stream
+
+    work = tempfile.mkdtemp()
+    landing = os.path.join(work, "landing")
+    land(spark, landing, FILES)
+    ckpt = os.path.join(work, "checkpoint")
+    start_keyed_count_stream(spark, landing, os.path.join(work, "sink"), ckpt).awaitTermination()
+    rows = {(r.record_id, r.app, r.age, r.amount)
+            for r in spark.read.parquet(os.path.join(work, "sink")).collect()}
+    assert rows == {(1, "a", 3, 1), (2, "a", 3, 2), (7, "a", 3, 3), (4, "a", 8, 1),
+                    (3, "b", 7, 1), (6, "b", 7, 2), (9, "b", 2, 1)}
+    first = {(r.app, r.age): (r.amount, r.total_users)
+             for r in export_keyed_state(spark, ckpt, 0, "after-first").collect()}
+    assert first == {("a", 3): (2, 2), ("b", 7): (1, 1)}
+    last = {(r.app, r.age): r.amount for r in export_keyed_state(spark, ckpt, 2, "last").collect()}
+    assert last == {("a", 3): 3, ("a", 8): 1, ("b", 7): 2, ("b", 2): 1}
