@@ -69,3 +69,26 @@ def latest_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 def _names(schema: str) -> list[str]:
     return [part.strip().split()[0] for part in schema.split(",")]
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose key is not in the table yet; a rerun appends nothing twice.
+
+    Meant for append-only outputs such as an outbox or an audit trail.
+    """
+    spark = rows.sparkSession
+    try:
+        existing = spark.read.schema(rows.schema).parquet(path).select(*keys)
+        fresh = rows.join(existing, keys, "left_anti")
+    except AnalysisException:
+        fresh = rows
+    fresh.write.mode("append").parquet(path)
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    """The number of the next version of a table written by ``upsert_version``."""
+    try:
+        newest = spark.read.parquet(root).agg(F.max("version")).collect()[0][0]
+    except AnalysisException:
+        return 0
+    return 0 if newest is None else int(newest) + 1
