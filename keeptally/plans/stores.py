@@ -91,9 +91,32 @@ def store_snapshot_cycle(spark: SparkSession, base_dir: str, out_dir: str) -> Da
                                                                    "user_records")))
     retention = retention_frame(catalog, read_table(spark, base_dir, "applications"))
     append_new(audit, f"{out_dir}/audit", ["request_id"])
-    append_new(state, f"{out_dir}/snapshot_state", ["snapshot_name", "age"])
+    # Each snapshot's state is its own partition, written once.
+    append_new(state, f"{out_dir}/snapshot_state", ["snapshot_name", "age"],
+               partition_by=["snapshot_name"])
     (catalog.join(retention.select("snapshot_name", "retained"), "snapshot_name")
      .write.mode("overwrite").parquet(f"{out_dir}/catalog"))
     append_new(notifications_frame(all_alarms(spark, base_dir), audit), f"{out_dir}/outbox",
                OUTBOX_KEYS)
     return snapshot_cycle_frame(audit, catalog, state, retention)
+
+
+def store_user_service(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Run the counters: quarantine rejected rows, write the counts and each app's final state.
+
+    The result table is partitioned by app; the state table holds the final
+    amount per (app, age), the per-age counter's state after the input. Both are
+    overwritten on a rerun.
+    """
+    from keeptally.plans.records import quarantine_rows
+    from keeptally.plans.users import user_service_frame
+    from keeptally.session import materialize
+    from keeptally.sources.tables import read_table
+
+    rows = read_table(spark, base_dir, "user_records")
+    quarantine_rows(rows).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    counted = materialize(user_service_frame(rows))
+    counted.write.mode("overwrite").partitionBy("app").parquet(f"{out_dir}/user_counts")
+    state = counted.groupBy("app", "age").agg(F.max("amount").alias("amount"))
+    state.write.mode("overwrite").parquet(f"{out_dir}/age_state")
+    return counted

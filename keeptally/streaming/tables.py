@@ -71,18 +71,23 @@ def _names(schema: str) -> list[str]:
     return [part.strip().split()[0] for part in schema.split(",")]
 
 
-def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+def append_new(rows: DataFrame, path: str, keys: list[str],
+               partition_by: list[str] | None = None) -> None:
     """Append the rows whose key is not in the table yet; a rerun appends nothing twice.
 
-    Meant for append-only outputs such as an outbox or an audit trail.
+    Meant for append-only outputs such as an outbox, an audit trail or
+    per-snapshot state that must never be rewritten.
     """
     spark = rows.sparkSession
     try:
-        existing = spark.read.schema(rows.schema).parquet(path).select(*keys)
+        existing = spark.read.parquet(path).select(*keys)
         fresh = rows.join(existing, keys, "left_anti")
     except AnalysisException:
         fresh = rows
-    fresh.write.mode("append").parquet(path)
+    writer = fresh.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def next_version(spark: SparkSession, root: str) -> int:

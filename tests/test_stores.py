@@ -49,3 +49,16 @@ def test_snapshot_cycle_rerun_keeps_tables(spark, small_dir):
     after = [snapshot(spark, os.path.join(out, t)) for t in ("audit", "snapshot_state", "outbox")]
     assert before == after
     assert spark.read.parquet(os.path.join(out, "catalog")).where("retained").count() > 0
+
+
+def test_user_service_store_writes_counts_state_and_quarantine(spark, small_dir):
+    from keeptally.plans.stores import store_user_service
+    from keeptally.plans.users import age_statistics
+
+    out = tempfile.mkdtemp()
+    store_user_service(spark, small_dir, out)
+    state = spark.read.parquet(os.path.join(out, "age_state"))
+    assert state.exceptAll(age_statistics(spark, small_dir).select(*state.columns)).count() == 0
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert quarantined.where("rejected").count() > 0
+    assert spark.read.parquet(os.path.join(out, "user_counts")).count() > 0
