@@ -200,7 +200,7 @@ def audit_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_version(spark, root, AUDIT_TABLE_SCHEMA)
 
 
-def _oracles():
+def _result_statements():
     from keeptally.plans.snapshots import SNAPSHOT_AUDIT_SQL
     from keeptally.plans.users import FIRST_DELIVERIES_SQL, USER_SERVICE_SQL
 
@@ -215,4 +215,4 @@ SELECT app, age, count(*) AS amount, max(ingest_ts) AS last_ingest_ts FROM valid
 
 
 # DuckDB statements stating what the daily jobs hold after their last run.
-INCREMENTAL_USER_SERVICE_SQL, STATE_TABLE_MERGE_SQL, AUDIT_TABLE_MERGE_SQL = _oracles()
+INCREMENTAL_USER_SERVICE_SQL, STATE_TABLE_MERGE_SQL, AUDIT_TABLE_MERGE_SQL = _result_statements()
