@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keeptally.functions.periods import DAY_US, period_micros, period_start, utc_date
+from keeptally.functions.periods import DAY_US, period_start, utc_date
 from keeptally.operators.asof import asof_lookup
 from keeptally.operators.intervals import up_down_per_period
 from keeptally.operators.lookback import lookback_stats, with_lookback

@@ -8,9 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.compare import TABLES
-
-
 @pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -48,5 +45,3 @@ def spark():
     yield session
     session.stop()
 
-
-__all__ = ["TABLES"]
