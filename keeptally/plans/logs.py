@@ -90,7 +90,7 @@ def log_user_counts(spark: SparkSession, base_dir: str, period: str = "1 hour")
 
 
 def log_restore_consistency(spark: SparkSession, base_dir: str,
-                            bucket: str = "1 day") -> DataFrame:
+                            bucket: str = "10 minutes") -> DataFrame:
     """Each restored total against the last total the app logged before it."""
     logs = log_ingest(spark, base_dir)
     restored = logs.where(F.col("kind") == "restored_total").select(

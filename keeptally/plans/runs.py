@@ -21,6 +21,11 @@ def in_window(ts, start="started_ts", stop="stopped_ts"):
     return (ts >= F.col(start)) & (F.col(stop).isNull() | (ts < F.col(stop)))
 
 
+# Bucket width of lookups into record-level tables: one bucket of the busiest
+# application must fit a task.
+RECORD_BUCKET = "1 minute"
+
+
 def restore_report_frame(runs: DataFrame, points: DataFrame, counted: DataFrame) -> DataFrame:
     """Whether each run restored state, its first record, and the total it reported.
 
@@ -32,13 +37,13 @@ def restore_report_frame(runs: DataFrame, points: DataFrame, counted: DataFrame)
     first = asof_lookup(
         runs.select("run_id", "app", "started_ts", "stopped_ts"), counted, ["app"],
         F.col("started_ts"), F.col("ingest_ts"), {"record_id": F.col("record_id")}, "_first",
-        direction="forward", tiebreak=[F.col("record_id")])
+        direction="forward", tiebreak=[F.col("record_id")], bucket=RECORD_BUCKET)
     first_id = F.when(in_window(F.col("_first.ts")), F.col("_first.record_id"))
     restored_points = points.where(F.col("status") == "restored").select("run_id", "app", "cut_ts")
     totals = asof_lookup(
         restored_points, counted, ["app"], F.col("cut_ts"), F.col("ingest_ts"),
         {"total_users": F.col("total_users")}, "_at_cut", direction="backward",
-        tiebreak=[F.col("record_id")]).select("run_id", F.col("_at_cut.total_users").alias("_total"))
+        tiebreak=[F.col("record_id")], bucket=RECORD_BUCKET).select("run_id", F.col("_at_cut.total_users").alias("_total"))
     decided = (first.select("run_id", "app", first_id.alias("first_record_id"))
                .join(points.select("run_id", "status"), "run_id")
                .join(totals, "run_id", "left"))
@@ -128,8 +133,9 @@ def run_history(spark: SparkSession, base_dir: str) -> DataFrame:
     fails = (read_table(spark, base_dir, "state_operations")
              .where((F.col("kind") == "checkpoint") & (F.col("outcome") == "FAILED"))
              .select("app", F.col("started_ts").alias("ts")))
-    counts = count_in_windows(windows, {"valid_records": records, "snapshots_created": snaps,
-                                        "failed_checkpoints": fails})
+    counts = count_in_windows(windows, {"valid_records": (records, "10 minutes"),
+                                        "snapshots_created": (snaps, "1 day"),
+                                        "failed_checkpoints": (fails, "1 day")})
     status = restore_point(spark, base_dir).select("run_id", F.col("status").alias("restore_status"))
     return (runs.join(counts, "run_id").join(status, "run_id")
             .select("run_id", "app", "started_ts",
@@ -138,12 +144,16 @@ def run_history(spark: SparkSession, base_dir: str) -> DataFrame:
                     "snapshots_created", "failed_checkpoints"))
 
 
-def count_in_windows(windows: DataFrame, events: dict[str, DataFrame]) -> DataFrame:
-    """Per window (``run_id, app, started_ts, stopped_ts``), events of its app inside it."""
+def count_in_windows(windows: DataFrame, events: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per window (``run_id, app, started_ts, stopped_ts``), events of its app inside it.
+
+    ``events`` maps an output column to the events and the time bucket they are
+    joined on: fine for record-level events, coarse for sparse ones.
+    """
     out = windows.select("run_id")
-    for name, ev in events.items():
+    for name, (ev, bucket) in events.items():
         inside = events_in_windows(ev.select("app", "ts"), windows, ["app"], "ts", "started_ts",
-                                   "stopped_ts", ["run_id"])
+                                   "stopped_ts", ["run_id"], bucket=bucket)
         per = inside.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
         out = out.join(per, "run_id", "left").withColumn(
             name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
