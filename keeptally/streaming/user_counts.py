@@ -207,6 +207,7 @@ def start_from_snapshot(spark: SparkSession, landing_dir: str, layout: CountingL
             .select("app", F.coalesce("total_users", F.lit(0)).cast("bigint").alias("total_users"),
                     F.lit(None).cast("timestamp").alias("high_water")))
     ages = own.select("app", "age", F.col("amount").cast("bigint").alias("amount"))
+    # The catalog holds each snapshot name once, so ``snap`` is a single row.
     stream = (spark.readStream.schema(SCHEMAS["user_records"])
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
               .join(F.broadcast(snap.select("app")), "app"))
