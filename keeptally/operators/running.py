@@ -55,11 +55,16 @@ def bucketed_running_counts(
         w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
         data = data.withColumn(f"_rn_{out}", F.row_number().over(w).cast("bigint"))
 
+    # Rows per (finest key, bucket), aggregated map-side before a shuffle of only
+    # the partial counts; coarser key sets roll this small table up.
+    finest = key_sets[-1][1]
+    if any(not set(keys) <= set(finest) for _, keys in key_sets):
+        finest = sorted({k for _, keys in key_sets for k in keys})
+    finest_counts = df.withColumn(BUCKET, bucket).groupBy(*finest, BUCKET).agg(
+        F.count(F.lit(1)).alias("_n"))
     for out, keys in key_sets:
-        # Rows per (key, bucket), aggregated map-side before a shuffle of only
-        # the partial counts; the input's own shuffles are reused, not redone.
-        per_bucket = df.withColumn(BUCKET, bucket).groupBy(*keys, BUCKET).agg(
-            F.count(F.lit(1)).alias("_n"))
+        per_bucket = (finest_counts if list(keys) == list(finest) else
+                      finest_counts.groupBy(*keys, BUCKET).agg(F.sum("_n").alias("_n")))
         before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(
             Window.unboundedPreceding, -1)
         offsets = per_bucket.select(
