@@ -57,3 +57,25 @@ def test_unknown_snapshot_is_an_error(spark, small_dir):
     with pytest.raises(ValueError):
         resume_frame(read_table(spark, small_dir, "user_records"), snapshot_catalog(spark, small_dir),
                      "no-such-snapshot")
+
+
+def test_periodic_state_grows_and_ends_at_the_final_counts(spark, small_dir):
+    from pyspark.sql import Window
+
+    from keeptally.plans.snapshots import periodic_snapshots
+
+    ticks = periodic_snapshots(spark, small_dir)
+    w = Window.partitionBy("app", "age").orderBy("snapshot_ts")
+    assert ticks.withColumn("prev", F.lag("amount").over(w)).where("amount < prev").count() == 0
+    last = ticks.withColumn("r", F.row_number().over(w.orderBy(F.col("snapshot_ts").desc())))
+    final = {(r.app, r.age): r.amount for r in last.where("r = 1").collect()}
+    assert final == {(r.app, r.age): r.amount for r in age_statistics(spark, small_dir).collect()}
+
+
+def test_expiry_leaves_exactly_the_retained_snapshots(spark, small_dir):
+    from keeptally.plans.snapshots import snapshot_expiry_times, snapshot_retention
+
+    alive = {r.snapshot_name for r in snapshot_expiry_times(spark, small_dir)
+             .where(F.col("expired_ts").isNull()).collect()}
+    kept = {r.snapshot_name for r in snapshot_retention(spark, small_dir).where("retained").collect()}
+    assert alive == kept and alive
