@@ -62,3 +62,21 @@ def test_user_service_store_writes_counts_state_and_quarantine(spark, small_dir)
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     assert quarantined.where("rejected").count() > 0
     assert spark.read.parquet(os.path.join(out, "user_counts")).count() > 0
+
+
+def test_log_and_record_writers_overwrite_on_rerun(spark, small_dir):
+    from keeptally.plans.logs import write_log_ingest
+    from keeptally.plans.records import clean_records, write_clean_records
+
+    out = tempfile.mkdtemp()
+    for _ in range(2):
+        write_log_ingest(spark, small_dir, out)
+        write_clean_records(clean_records(read_table(spark, small_dir, "user_records")),
+                            os.path.join(out, "records"))
+    lines = spark.read.parquet(os.path.join(out, "log_lines"))
+    assert lines.count() == lines.select("line_id").distinct().count() > 0
+    assert set(lines.columns) >= {"app", "date", "kind"}
+    quarantine = spark.read.parquet(os.path.join(out, "log_quarantine"))
+    assert quarantine.count() == quarantine.select("line_id").distinct().count() > 0
+    records = spark.read.parquet(os.path.join(out, "records"))
+    assert records.count() == records.select("record_id").distinct().count() > 0
