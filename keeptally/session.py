@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -36,15 +38,18 @@ def build_session(app_name: str = "keeptally", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that write state, sinks or lineage cuts put them under this folder, so
-    that they survive the loss of any executor. It must be set by the caller.
+    Jobs that write state, sinks or lineage cuts put them under this folder, so that they
+    survive the loss of any executor. A session on one machine that names no folder gets
+    one of its own; on a cluster a missing setting is an error.
     """
-    value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    value = (spark.conf.get(CHECKPOINT_DIR_KEY, None)
+             or spark.sparkContext.getCheckpointDir())
     if not value:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keeptally-"))
         value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach")
     return value.rstrip("/")
 
 
@@ -53,19 +58,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    """Whether a checkpoint folder is configured for this session."""
-    return bool(spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir())
-
-
-def materialize(df):
-    """Cut the lineage of a small intermediate that several branches read.
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an intermediate that several branches or rounds read.
 
-    Written once to the shared checkpoint folder (it survives executor loss),
-    then read by every branch, instead of each branch recomputing its whole
-    plan. Without a configured folder the DataFrame is returned unchanged:
-    results are the same, only recomputed.
+    It is written once to the shared folder and every branch reads it from there, instead
+    of each branch recomputing its whole plan.
     """
-    if has_shared_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
