@@ -36,16 +36,16 @@ def remove_repeated_passages(df: DataFrame, window: int = 20, id: str = "doc_id"
     one space. Null and empty texts have no words. Rows without id keep all their words.
     Repeated ids count as one document. Other columns are ignored.
     """
-    rule = Repeats(hashed_words, window, run=max(1, window * 3 // 10), within=True)
+    rule = Repeats(hashed_words, window, within=True)
     found = earlier_windows(df.select(F.col(id).alias("id"), F.col(text).alias("text")), rule)
 
-    def of_batch(column: pa.Array, spans: pa.Array) -> pa.Array:
-        rows, lists = [], iter(spans)
+    def of_batch(column: pa.Array, stretches: pa.Array) -> pa.Array:
+        rows, lists = [], iter(stretches)
         for texts in slices(column):
             for content, places in zip(texts, lists):
                 words = content.encode("utf-8", "replace").split()
                 kept, done = [], 0
-                for start, end in covered(places.as_py(), window, len(words)):
+                for start, end in covered(places.as_py(), window):
                     kept += words[done:start]
                     done = end
                 kept += words[done:]
@@ -54,7 +54,7 @@ def remove_repeated_passages(df: DataFrame, window: int = 20, id: str = "doc_id"
         return pa.array(rows, RESULT)
 
     result = F.arrow_udf(of_batch, "struct<kept:string,n_words:long,n_removed:long>")
-    return found.select(F.col("id").alias(id), result("text", "spans").alias("r")).select(id, "r.*")
+    return found.select(F.col("id").alias(id), result("text", "places").alias("r")).select(id, "r.*")
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:

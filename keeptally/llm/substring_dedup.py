@@ -31,15 +31,15 @@ def remove_repeated_strings(df: DataFrame, length: int = 50, id: str = "doc_id",
     of separate runs removed. Null and empty texts have no bytes. Rows without id keep all.
     Repeated ids count as one document. Other columns are ignored.
     """
-    rule = Repeats(hashed_bytes, length, run=max(1, length * 2 // 5), within=False)
+    rule = Repeats(hashed_bytes, length, within=False)
     found = earlier_windows(df.select(F.col(id).alias("id"), F.col(text).alias("text")), rule)
 
-    def of_batch(column: pa.Array, spans: pa.Array) -> pa.Array:
-        rows, lists = [], iter(spans)
+    def of_batch(column: pa.Array, stretches: pa.Array) -> pa.Array:
+        rows, lists = [], iter(stretches)
         for texts in slices(column):
             for content, places in zip(texts, lists):
                 data = content.encode("utf-8", "replace")
-                removed = covered(places.as_py(), length, len(data))
+                removed = covered(places.as_py(), length)
                 kept, done = [], 0
                 for start, end in removed:
                     kept.append(data[done:start])
@@ -50,7 +50,7 @@ def remove_repeated_strings(df: DataFrame, length: int = 50, id: str = "doc_id",
         return pa.array(rows, RESULT)
 
     result = F.arrow_udf(of_batch, "struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>")
-    return found.select(F.col("id").alias(id), result("text", "spans").alias("r")).select(id, "r.*")
+    return found.select(F.col("id").alias(id), result("text", "places").alias("r")).select(id, "r.*")
 
 
 def document_strings(spark: SparkSession, base_dir: str) -> DataFrame:
