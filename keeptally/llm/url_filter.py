@@ -25,8 +25,6 @@ RULES = [(ALLOW, "com/"), (BLOCK, "example.com/en/"), (ALLOW, "www.example.com/e
 SYMBOLS = "^$*0" + string.ascii_lowercase + "./:_?=&#%-"
 ORDER = 3
 HELD_OUT = 5
-BINS_PER_UNIT = 50
-LARGEST_SCORE = 20
 
 
 def lower_ascii(text: Column) -> Column:
@@ -104,17 +102,19 @@ def add_score(df: DataFrame, ratios: np.ndarray, name: str = "score") -> DataFra
     return df.withColumn(name, F.arrow_udf(of_batch, DoubleType())(F.col("spelling")))
 
 
-def threshold(decided: DataFrame, wrongly_rejected: float = 0.05) -> float:
-    """The highest limit that rejects at most the given share of accepted pages."""
-    place = F.floor(F.greatest(F.lit(-LARGEST_SCORE), F.least(F.lit(LARGEST_SCORE), F.col("score")))
-                    * BINS_PER_UNIT).cast("int")
-    accepted = dict(decided.where(F.col("verdict") == ALLOW).groupBy(place).count().collect())
-    allowed, limit = wrongly_rejected * sum(accepted.values()), min(accepted, default=0)
-    for limit in sorted(accepted):
-        allowed -= accepted[limit]
-        if allowed < 0:
-            break
-    return limit / BINS_PER_UNIT
+def threshold(decided: DataFrame, share: float = 0.05) -> float:
+    """The limit between accepted and rejected pages.
+
+    It lies halfway between the scores that all but the lowest ``share`` of accepted and all but
+    the highest of rejected pages keep. Where these overlap, it is that of the accepted ones, so
+    few of them are lost.
+    """
+    bounds = {v: q for v, q in decided.groupBy("verdict").agg(F.percentile_approx(
+        "score", [share, 1 - share])).collect()}
+    if len(bounds) < 2:
+        return 0.0
+    accepted, rejected = bounds[ALLOW][0], bounds[BLOCK][1]
+    return accepted if rejected >= accepted else (accepted + rejected) / 2
 
 
 def judge(pages: DataFrame, url: str = "url", id: str = "page_id",
