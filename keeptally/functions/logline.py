@@ -34,7 +34,7 @@ LOGGERS = {"created": "users.Source", "total": "users.TotalCounter",
 
 def strip_one_cr(value: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(value, "\r$", "")
+    return F.regexp_replace(value, r"\r\z", "")
 
 
 # Marks a line whose layout matched: the match is rewritten to this marker and

@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from keeptally.functions.names import is_valid_age
 from keeptally.functions.periods import DAY_US, utc_date
@@ -21,7 +20,7 @@ from keeptally.operators.deliveries import first_deliveries
 from keeptally.plans.users import DEFAULT_BUCKET, USER_SERVICE_COLUMNS, count_users
 from keeptally.session import materialize
 from keeptally.sources.tables import read_table
-from keeptally.streaming.tables import upsert_version, write_partition
+from keeptally.streaming.tables import path_exists, upsert_version, write_partition
 
 SEEN_SCHEMA = "record_id BIGINT"
 APP_STATE_SCHEMA = "app STRING, total_users BIGINT"
@@ -37,10 +36,9 @@ def ingest_days(rows: DataFrame) -> list[dt.date]:
 
 
 def _earlier(spark: SparkSession, path: str, day: dt.date, schema: str) -> DataFrame | None:
-    try:
-        table = spark.read.schema(f"{schema}, day DATE").parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    table = spark.read.schema(f"{schema}, day DATE").parquet(path)
     return table.where(F.col("day") < F.lit(day))
 
 
@@ -55,7 +53,10 @@ def _latest_before(spark: SparkSession, path: str, day: dt.date, schema: str) ->
 def new_records_of_day(spark: SparkSession, rows: DataFrame, seen_path: str,
                        day: dt.date) -> DataFrame:
     """First deliveries of records first delivered on ``day``; records seen before are left out."""
-    day_rows = rows.where(utc_date(F.col("ingest_ts")) == F.lit(day))
+    start = (day - EPOCH).days * DAY_US
+    # A range of plain timestamps reaches the scan, so only the day's row groups are read.
+    day_rows = rows.where((F.col("ingest_ts") >= F.timestamp_micros(F.lit(start)))
+                          & (F.col("ingest_ts") < F.timestamp_micros(F.lit(start + DAY_US))))
     firsts = first_deliveries(day_rows, ["record_id", "app", "ingest_ts", "age"])
     seen = _earlier(spark, seen_path, day, SEEN_SCHEMA)
     if seen is not None:
@@ -122,10 +123,9 @@ class MergedState:
         self.root = root.rstrip("/")
 
     def applied(self, spark: SparkSession) -> set[dt.date]:
-        try:
-            days = spark.read.parquet(f"{self.root}/state").select("day").distinct().collect()
-        except AnalysisException:
+        if not path_exists(spark, f"{self.root}/state"):
             return set()
+        days = spark.read.parquet(f"{self.root}/state").select("day").distinct().collect()
         return {r.day for r in days}
 
     def run_day(self, spark: SparkSession, rows: DataFrame, day: dt.date) -> None:

@@ -44,14 +44,19 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "app", "received_ts", "value"))
 
 
-def ingest_frames(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_frames(lines: DataFrame, kinds: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(parsed lines, quarantined lines) of the log loading job.
 
+    With ``kinds``, only lines of those kinds: equal lines are of one kind, so the others are
+    left out before repeats are looked for, and never shuffled.
+
     Lines are parsed where they are read, then reduced to one per (app,
     value) keeping the smallest line_id with its parsed fields, so each line is
     parsed once and the shuffle carries it once.
     """
     parsed = parse_lines(lines, keep=("received_ts", "value"))
+    if kinds:
+        parsed = parsed.where(F.col("kind").isin(*kinds))
     fields = [c for c in parsed.columns if c not in ("app", "value")]
     kept = (parsed.groupBy("app", "value")
             .agg(F.min_by(F.struct(*fields), F.col("line_id")).alias("k"))
@@ -66,6 +71,11 @@ def log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_frames(read_table(spark, base_dir, "app_logs"))[0]
 
 
+def lines_of_kinds(spark: SparkSession, base_dir: str, *kinds: str) -> DataFrame:
+    """The parsed, deduplicated log lines of some kinds."""
+    return ingest_frames(read_table(spark, base_dir, "app_logs"), kinds)[0]
+
+
 def write_log_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Store parsed lines by app and date, and quarantine the rest; a rerun overwrites both."""
     good, bad = ingest_frames(read_table(spark, base_dir, "app_logs"))
@@ -76,14 +86,13 @@ def write_log_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> None:
 
 def log_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Starts with and without restored state, and savepoints, per application."""
-    return (log_ingest(spark, base_dir)
-            .where(F.col("kind").isin("cold_start", "restored_start", "savepoint"))
+    return (lines_of_kinds(spark, base_dir, "cold_start", "restored_start", "savepoint")
             .select("line_id", "app", "ts", "kind"))
 
 
 def log_user_counts(spark: SparkSession, base_dir: str, period: str = "1 hour") -> DataFrame:
     """Per app and period: total lines logged and the total in the latest of them."""
-    totals = log_ingest(spark, base_dir).where(F.col("kind") == "total")
+    totals = lines_of_kinds(spark, base_dir, "total")
     return (totals.groupBy("app", period_start(F.col("ts"), period).alias("period_start"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.max(F.struct("ts", "amount")).getField("amount").alias("latest_total")))
@@ -92,7 +101,7 @@ def log_user_counts(spark: SparkSession, base_dir: str, period: str = "1 hour")
 def log_restore_consistency(spark: SparkSession, base_dir: str,
                             bucket: str = "10 minutes") -> DataFrame:
     """Each restored total against the last total the app logged before it."""
-    logs = log_ingest(spark, base_dir)
+    logs = lines_of_kinds(spark, base_dir, "restored_total", "total")
     restored = logs.where(F.col("kind") == "restored_total").select(
         "line_id", "app", "ts", F.col("amount").alias("restored_amount"))
     totals = logs.where(F.col("kind") == "total")
@@ -107,7 +116,7 @@ def log_restore_consistency(spark: SparkSession, base_dir: str,
 
 def log_parameter_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Source parameters logged at start against the application's configuration."""
-    params = log_ingest(spark, base_dir).where(F.col("kind") == "parameter")
+    params = lines_of_kinds(spark, base_dir, "parameter")
     apps = read_table(spark, base_dir, "applications").select("app", "generate_s", "pause_ms")
     name = F.when(F.col("message").startswith("The generateUsersTimer"), "generateUsersTimer") \
         .otherwise("pauseBetweenUserGeneration")
@@ -130,7 +139,7 @@ def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_state_readout(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-age counter state each application last logged."""
-    stats = log_ingest(spark, base_dir).where(F.col("kind") == "age_statistic")
+    stats = lines_of_kinds(spark, base_dir, "age_statistic")
     last = stats.groupBy("app", "age").agg(F.max(F.struct("ts", "amount")).alias("m"))
     return last.select("app", "age", F.col("m.amount").alias("amount"), F.col("m.ts").alias("ts"))
 

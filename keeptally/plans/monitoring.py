@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keeptally.functions.periods import DAY_US, period_start, utc_date
 from keeptally.operators.asof import asof_lookup
 from keeptally.operators.intervals import up_down_per_period
-from keeptally.operators.lookback import lookback_stats, with_lookback
+from keeptally.operators.lookback import lookback_stats
 from keeptally.operators.runs import label_runs
 from keeptally.session import materialize
 from keeptally.sources.tables import read_table
@@ -203,7 +203,7 @@ def all_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alarm_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every alarm for every application and period (see ``merge_alarm_table`` to store them)."""
+    """Every alarm for every application and period (see ``store_alarm_evaluation`` to store them)."""
     return all_alarms(spark, base_dir)
 
 
@@ -377,8 +377,7 @@ def duration_anomalies(spark: SparkSession, base_dir: str, min_baseline: int = 3
     """
     ops = (read_table(spark, base_dir, "state_operations").where(F.col("duration_ms").isNotNull())
            .select("op_id", "app", "kind", "started_ts", "duration_ms"))
-    base = with_lookback(ops, ["app", "kind"], "started_ts", "7 days",
-                         lookback_stats(F.col("duration_ms").cast("double")))
+    base = lookback_stats(ops, ["app", "kind"], "started_ts", "duration_ms", "7 days")
     return base.where((F.col("baseline_n") >= min_baseline) &
                       (F.col("duration_ms") > F.col("baseline_mean") + sigmas * F.col("baseline_sd")))
 
@@ -415,7 +414,7 @@ def snapshot_size_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Window.partitionBy("app").orderBy("day")
     last = F.col("_last.state_bytes")
     return daily.select("app", "day", "completed", "max_bytes", last.alias("last_bytes"),
-                        (last / F.lag(last).over(w)).alias("growth"))
+                        F.try_divide(last, F.lag(last).over(w)).alias("growth"))
 
 
 # DuckDB statements stating what the monitoring jobs return.

@@ -183,7 +183,7 @@ def app_config_validation(spark: SparkSession, base_dir: str) -> DataFrame:
         ("alarm_invalid", F.col("snapshot_alarm_ms") < 1),
         ("pause_invalid", F.col("pause_ms") < 1),
         ("generate_invalid", F.col("generate_s") < 0),
-        ("owner_missing", F.col("owner").isNull() | (F.trim(F.col("owner")) == "")),
+        ("owner_missing", F.col("owner").isNull() | ~F.col("owner").rlike(r"\S")),
     ]
     problems = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                         lambda x: x.isNotNull())

@@ -8,15 +8,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from keeptally.streaming.tables import append_new, latest_version, next_version, upsert_version
+from keeptally.streaming.tables import (append_new, latest_version, next_version, path_exists,
+                                        upsert_version)
 
 ALARM_SCHEMA = ("app STRING, alarm STRING, period_start TIMESTAMP, observed BIGINT, "
                 "threshold BIGINT, state STRING")
 METRIC_SCHEMA = ("app STRING, metric STRING, ts TIMESTAMP, value DOUBLE, copies BIGINT, "
                  "first_received_ts TIMESTAMP, last_received_ts TIMESTAMP")
-OUTBOX_KEYS = ["app", "ts", "topic", "detail"]
+AUDIT_SCHEMA = ("request_id BIGINT, app STRING, requested_ts TIMESTAMP, cause STRING, "
+                "snapshot_name STRING, outcome STRING")
+
+
+def append_outbox(messages: DataFrame, path: str) -> None:
+    """Queue messages that were not queued before.
+
+    An alarm is one message however its observed value changes later; a snapshot request is one
+    for each outcome, and its detail names the request.
+    """
+    subject = F.when(F.col("topic").startswith("alarm:"), "").otherwise(F.col("detail"))
+    append_new(messages.withColumn("subject", subject), path, ["app", "ts", "topic", "subject"])
 
 
 def store_alarm_evaluation(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -35,8 +46,8 @@ def store_alarm_evaluation(spark: SparkSession, base_dir: str, out_dir: str) ->
     if changed.limit(1).count() > 0:
         upsert_version(changed, ["app", "alarm", "period_start"], table,
                        next_version(spark, table), ALARM_SCHEMA)
-    append_new(notifications_frame(alarms, snapshot_audit(spark, base_dir)),
-               f"{out_dir}/outbox", OUTBOX_KEYS)
+    append_outbox(notifications_frame(alarms, snapshot_audit(spark, base_dir)),
+                  f"{out_dir}/outbox")
     return latest_version(spark, table, ALARM_SCHEMA)
 
 
@@ -50,12 +61,7 @@ class MetricsTable:
         self.root = root.rstrip("/")
 
     def merge(self, spark: SparkSession, points: DataFrame, batch_id: int) -> None:
-        try:
-            applied = {r.version for r in spark.read.parquet(f"{self.root}/table")
-                       .select("version").distinct().collect()}
-        except AnalysisException:
-            applied = set()
-        if batch_id in applied:
+        if path_exists(spark, f"{self.root}/table/version={batch_id}/_SUCCESS"):
             return
         from keeptally.plans.monitoring import metric_values
 
@@ -73,7 +79,7 @@ class MetricsTable:
 
 
 def store_snapshot_cycle(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Run the snapshot job: append audit rows, store new snapshots' state, mark expiry, notify.
+    """Run the snapshot job: merge audit rows, store new snapshots' state, mark expiry, notify.
 
     The state of a snapshot is written once and never rewritten; the catalog is
     rewritten with each snapshot's retained flag.
@@ -90,14 +96,17 @@ def store_snapshot_cycle(spark: SparkSession, base_dir: str, out_dir: str) -> Da
     state = snapshot_state_frame(catalog, valid_records(read_table(spark, base_dir,
                                                                    "user_records")))
     retention = retention_frame(catalog, read_table(spark, base_dir, "applications"))
-    append_new(audit, f"{out_dir}/audit", ["request_id"])
+    stored = latest_version(spark, f"{out_dir}/audit", AUDIT_SCHEMA)
+    changed = audit.exceptAll(stored.select(*audit.columns))
+    if changed.limit(1).count() > 0:
+        upsert_version(changed, ["request_id"], f"{out_dir}/audit",
+                       next_version(spark, f"{out_dir}/audit"), AUDIT_SCHEMA)
     # Each snapshot's state is its own partition, written once.
-    append_new(state, f"{out_dir}/snapshot_state", ["snapshot_name", "age"],
+    append_new(state, f"{out_dir}/snapshot_state", ["snapshot_name"],
                partition_by=["snapshot_name"])
     (catalog.join(retention.select("snapshot_name", "retained"), "snapshot_name")
      .write.mode("overwrite").parquet(f"{out_dir}/catalog"))
-    append_new(notifications_frame(all_alarms(spark, base_dir), audit), f"{out_dir}/outbox",
-               OUTBOX_KEYS)
+    append_outbox(notifications_frame(all_alarms(spark, base_dir), audit), f"{out_dir}/outbox")
     return snapshot_cycle_frame(audit, catalog, state, retention)
 
 

@@ -1,34 +1,34 @@
 """Idempotent table writes for micro-batches and daily runs.
 
 A micro-batch or a daily run writes its own partition (``batch_id=N`` or
-``day=D``) with dynamic partition overwrite, so a replay after a failure
-replaces exactly what the failed attempt wrote and nothing else.
+``day=D``), so a replay after a failure replaces exactly what the failed attempt
+wrote and nothing else. A run without rows leaves an empty partition, which
+tells it from one that never ran.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
 
 
 def write_partition(df: DataFrame, path: str, column: str, value) -> None:
     """Replace partition ``column=value`` of the Parquet table at ``path`` with ``df``."""
-    (df.withColumn(column, F.lit(value))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
 def read_partition(spark: SparkSession, path: str, column: str, value,
                    schema: str | None = None) -> DataFrame | None:
     """Rows of partition ``column=value``, or None when it was never written."""
-    try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(f"{path}/{column}={value}")
-    except AnalysisException:
-        return None
+    partition = f"{path}/{column}={value}"
+    return read_table(spark, partition, schema) if path_exists(spark, partition) else None
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -57,10 +57,9 @@ def upsert_version(rows: DataFrame, keys: list[str], root: str, batch_id: int,
 
 def latest_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The newest complete version of a table written by ``upsert_version``."""
-    try:
-        versions = spark.read.schema(schema + ", version BIGINT").parquet(root)
-    except AnalysisException:
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
+    versions = spark.read.schema(schema + ", version BIGINT").parquet(root)
     newest = versions.agg(F.max("version")).collect()[0][0]
     if newest is None:
         return spark.createDataFrame([], schema)
@@ -79,11 +78,10 @@ def append_new(rows: DataFrame, path: str, keys: list[str],
     per-snapshot state that must never be rewritten.
     """
     spark = rows.sparkSession
-    try:
-        existing = spark.read.parquet(path).select(*keys)
-        fresh = rows.join(existing, keys, "left_anti")
-    except AnalysisException:
-        fresh = rows
+    fresh = rows
+    if path_exists(spark, path):
+        fresh = rows.join(spark.read.parquet(path).select(*keys), keys, "left_anti").select(
+            *rows.columns)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -92,8 +90,7 @@ def append_new(rows: DataFrame, path: str, keys: list[str],
 
 def next_version(spark: SparkSession, root: str) -> int:
     """The number of the next version of a table written by ``upsert_version``."""
-    try:
-        newest = spark.read.parquet(root).agg(F.max("version")).collect()[0][0]
-    except AnalysisException:
+    if not path_exists(spark, root):
         return 0
+    newest = spark.read.parquet(root).agg(F.max("version")).collect()[0][0]
     return 0 if newest is None else int(newest) + 1

@@ -6,9 +6,9 @@ batch:
 1. updates a streaming aggregation keyed by ``record_id`` (state kept in the
    checkpoint's state store) holding every record's first delivery, and
    emits the records that received a delivery in this batch;
-2. keeps the records whose first delivery is newer than everything its
-   application had delivered before (the per-app high-water mark of the
-   previous batch): those are first seen now; redeliveries and copies are not;
+2. keeps the records that no earlier batch delivered: the state also holds the
+   first and the latest batch time of each record, and they are equal just then;
+   redeliveries and copies are left out;
 3. counts the valid ones with the previous batch's counts as carry-in;
 4. writes its output rows and the new counts as partition ``batch_id=N``.
 
@@ -18,21 +18,20 @@ own partitions, so a replay after a crash gives the same rows exactly once.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from keeptally.functions.names import is_valid_age
 from keeptally.plans.users import DEFAULT_BUCKET, USER_SERVICE_COLUMNS, count_users
+from keeptally.session import materialize
 from keeptally.sources.tables import SCHEMAS
-from keeptally.streaming.tables import read_partition, read_table, write_partition
+from keeptally.streaming.tables import path_exists, read_partition, read_table, write_partition
 
-APP_STATE_SCHEMA = "app STRING, total_users BIGINT, high_water TIMESTAMP"
+APP_STATE_SCHEMA = "app STRING, total_users BIGINT"
 AGE_STATE_SCHEMA = "app STRING, age INT, amount BIGINT"
 OUTPUT_SCHEMA = ("record_id BIGINT, app STRING, ingest_ts TIMESTAMP, age INT, name STRING, "
                  "total_users BIGINT, amount BIGINT")
@@ -62,10 +61,15 @@ class CountingLayout:
 
 
 def first_delivery_updates(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: per record, its first delivery and latest ingest time so far."""
-    return stream.groupBy("record_id").agg(
+    """Streaming aggregation: per record, its first delivery, and whether it is new in this batch.
+
+    Within a batch the current time is fixed, also when the batch is replayed.
+    """
+    return (stream.withColumn("batch_ts", F.current_timestamp()).groupBy("record_id").agg(
         F.min(F.struct("ingest_ts", "source_file", "app", "age")).alias("first"),
-        F.max("ingest_ts").alias("last_ingest_ts"))
+        F.min("batch_ts").alias("first_batch_ts"), F.max("batch_ts").alias("last_batch_ts"))
+        .select("record_id", "first",
+                (F.col("first_batch_ts") == F.col("last_batch_ts")).alias("is_new")))
 
 
 class CountBatch:
@@ -91,8 +95,10 @@ class CountBatch:
                                   APP_STATE_SCHEMA)
             ages = read_partition(spark, self.layout.age_state, "batch_id", batch_id - 1,
                                   AGE_STATE_SCHEMA)
-            if apps is not None and ages is not None:
-                return apps, ages
+            if apps is None or ages is None:
+                raise RuntimeError(f"the counts of batch {batch_id - 1} are missing in "
+                                   f"{self.layout.root}; counting cannot go on without them")
+            return apps, ages
         if self.start_state is not None:
             return self.start_state
         return (spark.createDataFrame([], APP_STATE_SCHEMA),
@@ -101,12 +107,10 @@ class CountBatch:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         prev_apps, prev_ages = self.previous_state(spark, batch_id)
-        touched = updates.select(
+        # Counting reads the new records several times; the state is worked through once.
+        fresh = materialize(updates.where("is_new").select(
             "record_id", F.col("first.app").alias("app"), F.col("first.ingest_ts").alias("ingest_ts"),
-            F.col("first.age").alias("age"), "last_ingest_ts")
-        marks = prev_apps.select("app", "high_water")
-        fresh = (touched.join(marks, "app", "left")
-                 .where(F.col("high_water").isNull() | (F.col("ingest_ts") > F.col("high_water"))))
+            F.col("first.age").alias("age")))
         if self.counted_from is not None:
             fresh = (fresh.join(self.counted_from.select("app", "cut_ts"), "app")
                      .where(F.col("ingest_ts") > F.col("cut_ts")).drop("cut_ts"))
@@ -116,19 +120,11 @@ class CountBatch:
             age_carry_in=prev_ages, bucket=self.bucket).select(*USER_SERVICE_COLUMNS)
         write_partition(counted, self.layout.output, "batch_id", batch_id)
 
-        # An empty batch writes no partition; its rows are then none.
-        out = read_partition(spark, self.layout.output, "batch_id", batch_id) or \
-            spark.createDataFrame([], OUTPUT_SCHEMA)
+        out = read_partition(spark, self.layout.output, "batch_id", batch_id, OUTPUT_SCHEMA)
         new_ages = (prev_ages.unionByName(out.select("app", "age", "amount"))
                     .groupBy("app", "age").agg(F.max("amount").alias("amount")))
-        seen = touched.groupBy("app").agg(F.max("last_ingest_ts").alias("high_water"))
-        totals = out.groupBy("app").agg(F.max("total_users").alias("total_users"))
-        new_apps = (prev_apps.join(seen.withColumnRenamed("high_water", "_hw"), "app", "full_outer")
-                    .join(totals.withColumnRenamed("total_users", "_t"), "app", "left")
-                    .select("app",
-                            F.greatest(F.coalesce("total_users", F.lit(0)),
-                                       F.coalesce("_t", F.lit(0))).cast("bigint").alias("total_users"),
-                            F.greatest("high_water", "_hw").alias("high_water")))
+        new_apps = (prev_apps.unionByName(out.select("app", "total_users"))
+                    .groupBy("app").agg(F.max("total_users").alias("total_users")))
         write_partition(new_ages, self.layout.age_state, "batch_id", batch_id)
         write_partition(new_apps, self.layout.app_state, "batch_id", batch_id)
 
@@ -157,11 +153,9 @@ def start_user_service_stream(
 
 def counted_rows(spark: SparkSession, layout: CountingLayout) -> DataFrame:
     """Every row the counting job has written, across batches."""
-    try:
-        out = read_table(spark, layout.output)
-    except AnalysisException:
+    if not path_exists(spark, layout.output):
         return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return out.select(*USER_SERVICE_COLUMNS)
+    return read_table(spark, layout.output).select(*USER_SERVICE_COLUMNS)
 
 
 def export_counts(spark: SparkSession, layout: CountingLayout, batch_id: int,
@@ -171,8 +165,7 @@ def export_counts(spark: SparkSession, layout: CountingLayout, batch_id: int,
     Only committed batches can be exported: a batch whose commit is not in the
     checkpoint may still be replayed.
     """
-    commit = os.path.join(layout.checkpoint, "commits", str(batch_id))
-    if not os.path.exists(commit) and not _exists(spark, commit):
+    if not path_exists(spark, f"{layout.checkpoint}/commits/{batch_id}"):
         raise ValueError(f"batch {batch_id} is not committed")
     apps = read_partition(spark, layout.app_state, "batch_id", batch_id, APP_STATE_SCHEMA)
     ages = read_partition(spark, layout.age_state, "batch_id", batch_id, AGE_STATE_SCHEMA)
@@ -181,13 +174,6 @@ def export_counts(spark: SparkSession, layout: CountingLayout, batch_id: int,
                     "total_users"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def start_from_snapshot(spark: SparkSession, landing_dir: str, layout: CountingLayout,
                         snapshot_name: str, catalog: DataFrame, state: DataFrame,
                         max_files_per_trigger: int = 1) -> StreamingQuery:
@@ -204,8 +190,7 @@ def start_from_snapshot(spark: SparkSession, landing_dir: str, layout: CountingL
     own = state.where(F.col("snapshot_name") == snapshot_name)
     apps = (snap.select("app").join(own.groupBy("app").agg(F.max("total_users").alias("total_users")),
                                     "app", "left")
-            .select("app", F.coalesce("total_users", F.lit(0)).cast("bigint").alias("total_users"),
-                    F.lit(None).cast("timestamp").alias("high_water")))
+            .select("app", F.coalesce("total_users", F.lit(0)).cast("bigint").alias("total_users")))
     ages = own.select("app", "age", F.col("amount").cast("bigint").alias("amount"))
     # The catalog holds each snapshot name once, so ``snap`` is a single row.
     stream = (spark.readStream.schema(SCHEMAS["user_records"])

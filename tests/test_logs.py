@@ -58,3 +58,23 @@ def test_emitted_lines_parse_back(spark):
     assert (got["created"].name, got["created"].age) == ("Peter", 3)
     assert got["total"].amount == 7
     assert (got["age_statistic"].age, got["age_statistic"].amount) == (3, 2)
+
+
+def test_one_trailing_carriage_return_is_ignored(spark):
+    from pyspark.sql import functions as F
+
+    from keeptally.functions.logline import strip_one_cr
+
+    lines = spark.createDataFrame([("a\r\r",), ("a\r",), ("a\r\n",)], "value string")
+    assert [r[0] for r in lines.select(strip_one_cr(F.col("value"))).collect()] == ["a\r", "a", "a\r\n"]
+
+
+def test_only_whole_json_objects_count_as_attributes(spark):
+    from pyspark.sql import functions as F
+
+    from keeptally.functions.attrs import attrs_is_object
+
+    texts = ['{"producer":"a"}', '\n {"producer":"a"} ', '{"producer":"a"} junk', "[1]", '{"a":', "3"]
+    rows = spark.createDataFrame([(t,) for t in texts], "attrs string")
+    assert [r[0] for r in rows.select(attrs_is_object(F.col("attrs"))).collect()] == [
+        True, True, False, False, False, False]

@@ -63,3 +63,19 @@ def test_alarm_notifies_only_on_entry(spark):
         "app STRING, alarm STRING, period_start TIMESTAMP, observed BIGINT, threshold BIGINT, "
         "state STRING")
     assert sorted(r.period_start.hour for r in alarm_entries(alarms).collect()) == [0, 5]
+
+
+def test_lookback_counts_the_edge_of_the_span_and_not_the_row_itself(spark):
+    from keeptally.operators.lookback import lookback_stats
+
+    rows = spark.sql("""SELECT * FROM VALUES
+        (1, 'a', timestamp '2025-03-03 00:00:00', 10L), (2, 'a', timestamp '2025-03-05 00:00:00', 20L),
+        (3, 'a', timestamp '2025-03-10 00:00:00', 60L), (4, 'a', timestamp '2025-03-10 00:00:00', 70L),
+        (5, 'a', timestamp '2025-03-10 00:00:01', 30L), (6, 'b', timestamp '2025-03-10 00:00:00', 5L)
+        AS t(id, app, ts, ms)""")
+    found = {r.id: (r.baseline_n, r.baseline_mean, r.baseline_sd)
+             for r in lookback_stats(rows, ["app"], "ts", "ms", "7 days").collect()}
+    assert found[1] == found[6] == (0, None, None)
+    assert found[2] == (1, 10.0, 0.0)
+    assert found[3] == found[4] == (2, 15.0, 5.0)
+    assert found[5][:2] == (3, 50.0)

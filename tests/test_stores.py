@@ -7,7 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from keeptally.plans.stores import MetricsTable, store_alarm_evaluation, store_snapshot_cycle
+from keeptally.plans.stores import (MetricsTable, append_outbox, store_alarm_evaluation,
+                                    store_snapshot_cycle)
 from keeptally.sources.tables import read_table
 
 
@@ -80,3 +81,15 @@ def test_log_and_record_writers_overwrite_on_rerun(spark, small_dir):
     assert quarantine.count() == quarantine.select("line_id").distinct().count() > 0
     records = spark.read.parquet(os.path.join(out, "records"))
     assert records.count() == records.select("record_id").distinct().count() > 0
+
+
+def test_an_alarm_is_queued_once_when_its_observed_value_rises(spark):
+    path = os.path.join(tempfile.mkdtemp(), "outbox")
+    hour = "timestamp '2025-03-03 10:00:00'"
+    for value in (31_000, 45_000):
+        append_outbox(spark.sql(f"""
+            SELECT 'a' AS app, {hour} AS ts, 'alarm:duration' AS topic, 'observed {value}' AS detail
+            UNION ALL SELECT 'a', {hour}, 'snapshot:failed', 'request 1 snapshot s1 (manual)'
+            UNION ALL SELECT 'a', {hour}, 'snapshot:failed', 'request 2 snapshot s2 (manual)'"""), path)
+    assert sorted(r.detail for r in spark.read.parquet(path).collect()) == [
+        "observed 31000", "request 1 snapshot s1 (manual)", "request 2 snapshot s2 (manual)"]

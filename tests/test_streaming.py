@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from keeptally.plans.users import user_service_frame
 from keeptally.streaming.user_counts import (CountBatch, CountingLayout, counted_rows,
                                              export_counts, start_user_service_stream)
@@ -96,3 +98,28 @@ def test_keyed_counter_state_exports_after_a_batch(spark):
     assert first == {("a", 3): (2, 2), ("b", 7): (1, 1)}
     last = {(r.app, r.age): r.amount for r in export_keyed_state(spark, ckpt, 2, "last").collect()}
     assert last == {("a", 3): 3, ("a", 8): 1, ("b", 7): 2, ("b", 2): 1}
+
+
+def test_records_arriving_at_the_same_time_in_two_files_are_all_counted(spark):
+    files = [[row(1, "a", 1, 3, "f1"), row(2, "a", 5, 3, "f1")],
+             [row(3, "a", 5, 3, "f2"), row(2, "a", 5, 3, "f2"), row(4, "a", 6, 8, "f2")]]
+    work = tempfile.mkdtemp()
+    land(spark, os.path.join(work, "landing"), files)
+    layout = CountingLayout(os.path.join(work, "job"))
+    crashing = CrashOnce(CountBatch(layout), batch=1)
+    query = start_user_service_stream(spark, os.path.join(work, "landing"), layout,
+                                      batch_function=crashing)
+    try:
+        query.awaitTermination()
+    except Exception:
+        assert crashing.done
+    start_user_service_stream(spark, os.path.join(work, "landing"), layout).awaitTermination()
+    expected = user_service_frame(spark.createDataFrame([r for f in files for r in f], ROW_SCHEMA))
+    assert sorted(map(tuple, counted_rows(spark, layout).collect())) == sorted(
+        map(tuple, expected.collect()))
+
+
+def test_missing_counts_of_the_batch_before_are_an_error(spark):
+    layout = CountingLayout(os.path.join(tempfile.mkdtemp(), "job"))
+    with pytest.raises(RuntimeError, match="missing"):
+        CountBatch(layout).previous_state(spark, 3)
