@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from keeptally.llm.text import offsets, slices
+from keeptally.llm.text import offsets, send_batches_of, slices
 
 WINDOW = 5
 SIMILARITY = 0.8
@@ -191,6 +191,7 @@ def drop_contaminated(df: DataFrame, benchmark: DataFrame, id: str = "doc_id",
 
 
 def _search(df: DataFrame, items: list[tuple[int, str]], id: str, text: str) -> DataFrame:
+    send_batches_of(df)
     ready: dict[str, object] = {}
     result = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64())]))
 

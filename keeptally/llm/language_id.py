@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keeptally.llm.text import offsets, slices
+from keeptally.llm.text import offsets, send_batches_of, slices
 
 WIDTHS = (2, 3, 4)
 FILTERS = 8
@@ -201,6 +201,7 @@ def identify(df: DataFrame, net: Network | None, text: str = "text",
     nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if net is None:
         return df.withColumn(name, nothing)
+    send_batches_of(df)
 
     def of_batch(column: pa.Array) -> pa.Array:
         best, scores = [np.zeros(0, np.int64)], [np.zeros(0)]

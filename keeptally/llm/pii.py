@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from keeptally.llm.text import slices
+from keeptally.llm.text import send_batches_of, slices
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int]
@@ -189,6 +189,7 @@ def personal_data(df: DataFrame, text: str = "text", name: str = "spans") -> Dat
     A span has its kind, its start and end in characters (end exclusive) and whether it was
     plain. Null and empty texts have none. A column of that name is replaced.
     """
+    send_batches_of(df)
 
     def of_batch(column: pa.Array) -> pa.Array:
         return pa.array([find(t) for texts in slices(column) for t in texts], ARROW_SPANS)
@@ -198,6 +199,7 @@ def personal_data(df: DataFrame, text: str = "text", name: str = "spans") -> Dat
 
 def redact(df: DataFrame, text: str = "text") -> DataFrame:
     """Replace personal data in a text column by its kind in brackets; nulls stay null."""
+    send_batches_of(df)
 
     def of_batch(column: pa.Array) -> pa.Array:
         texts = [redact_text(t) for part in slices(column) for t in part]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keeptally.llm.text import offsets, ragged, slices
+from keeptally.llm.text import offsets, ragged, send_batches_of, slices
 from keeptally.session import new_work_dir
 
 SLICE_BYTES = 1 << 20
@@ -238,6 +238,7 @@ def earlier_windows(documents: DataFrame, rule: Repeats) -> DataFrame:
     Stretches are given by their starts and ends in turn. Documents without id have none and
     do not count as earlier ones. Tables of pieces are written to the shared checkpoint folder.
     """
+    send_batches_of(documents)
     folder = new_work_dir(documents.sparkSession, "repeats")
     with_id = documents.where("id is not null")
     by_document = F.sort_array(F.collect_list("place")).alias("places")

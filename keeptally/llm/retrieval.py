@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keeptally.llm.text import send_batches_of
 from keeptally.session import materialize
 
 SCALE = 64
 QUERIES_PER_BLOCK = 20_000
 FIRST_VECTORS = 2_048
+BUCKET = 10_000
 QUERIES_AT_ONCE = 256
 COORDINATE_FROM = 0.8
 ROUNDING = 1e-9
@@ -120,6 +122,7 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, id: str = "vec_id",
     finite take no part; a shorter vector counts as filled up with zeros. Queries are handled
     in blocks of at most about QUERIES_PER_BLOCK, each compared with all rows.
     """
+    send_batches_of(df, BUCKET)
     rows = df.where(usable(F.col(vector)) & F.col(id).isNotNull()).select(
         F.col(id).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("is_query"))
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from keeptally.llm.text import offsets, ragged, slices
+from keeptally.llm.text import offsets, ragged, send_batches_of, slices
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -269,6 +269,7 @@ def encode(df: DataFrame, text: str = "text", ids: str = "ids",
     all others are kept. ``path`` is the model file; it defaults to the 32k BPE model in
     the folder that TOKENIZER_DIR names.
     """
+    send_batches_of(df)
     vocabulary = read_vocabulary(model_path(path))
     ready: list[Encoder] = []
 
@@ -292,6 +293,7 @@ def decode(df: DataFrame, ids: str = "ids", text: str = "decoded",
     Null arrays give an empty text, null elements are skipped. A column already named
     ``text`` is replaced; all others are kept.
     """
+    send_batches_of(df)
     vocabulary = read_vocabulary(model_path(path))
 
     def decode_batch(column: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
 from keeptally.llm.components import connected_components
-from keeptally.llm.text import offsets, slices
+from keeptally.llm.text import offsets, send_batches_of, slices
 from keeptally.session import materialize
 
 SEED = 42
@@ -75,6 +75,7 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def with_fingerprint(df: DataFrame, text: str = "text", name: str = "fingerprint",
                      shingle: int = 3) -> DataFrame:
     """Add each whole text's 64-bit fingerprint; a column of that name is replaced."""
+    send_batches_of(df)
 
     def of_batch(column: pa.Array) -> pa.Array:
         parts = [fingerprints(texts, shingle) for texts in slices(column)]

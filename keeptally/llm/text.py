@@ -6,8 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
+TEXTS_PER_BATCH = 1_000
+
+
+def send_batches_of(df: DataFrame, rows: int = TEXTS_PER_BATCH) -> None:
+    """Let the session send at most so many rows at a time to Python functions.
+
+    A batch is held several times over, by Spark and by Python. With whole texts, Spark's usual
+    10,000 rows can take most of an executor's memory. The setting stays, since results are
+    computed after the operators return.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
 def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[str]]:
@@ -24,6 +36,7 @@ def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[st
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             yield [text or "" for text in column[start:end].to_pylist()]
+    pa.default_memory_pool().release_unused()
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
