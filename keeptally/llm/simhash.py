@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash fingerprints a few bits apart.
 
-A fingerprint is embedded as the number of set bits in each of its 16 segments. The
+A fingerprint is embedded as the number of set bits in each of its segments of three bits. The
 Manhattan distance of two embeddings never exceeds the number of differing bits, so
 fingerprints that share no grid cell around their embeddings cannot be close. Those that
 do are compared exactly: two fingerprints differ in at most two bits just when some
@@ -25,8 +25,7 @@ from keeptally.llm.text import offsets, send_batches_of, slices
 from keeptally.session import materialize
 
 SEED = 42
-SEGMENT_BITS = 4
-LOW_BIT_OF_SEGMENTS = 0x1111111111111111
+SEGMENT_BITS = 3
 LOW_BIT_OF_BYTES = np.uint64(0x0101010101010101)
 
 
@@ -89,9 +88,10 @@ def _bit(position: int) -> int:
 
 
 def _segment_counts(value: Column) -> Column:
-    """Set bits of every 4-bit segment, each in its own four bits of one number."""
+    """Set bits of every segment, each in that segment's own bits of one number."""
+    lowest = sum(_bit(i) for i in range(0, 64, SEGMENT_BITS))
     return reduce(Column.__add__, [
-        F.shiftrightunsigned(value, i).bitwiseAND(F.lit(LOW_BIT_OF_SEGMENTS))
+        F.shiftrightunsigned(value, i).bitwiseAND(F.lit(lowest))
         for i in range(SEGMENT_BITS)])
 
 
@@ -105,10 +105,11 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         raise ValueError("fingerprints are linked at one or two differing bits")
     counts = F.col("counts")
     around = [counts]
-    for i in range(0, 64, SEGMENT_BITS):
-        around.append(counts + F.lit(1 << i))
-        used = F.shiftrightunsigned(counts, i).bitwiseAND(F.lit(15)) > 0
-        around.append(F.when(used, counts - F.lit(1 << i)))
+    for i in range(0, 63, SEGMENT_BITS):
+        set_bits = F.shiftrightunsigned(counts, i).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+        around.append(F.when(set_bits < SEGMENT_BITS, counts + F.lit(1 << i)))
+        around.append(F.when(set_bits > 0, counts - F.lit(1 << i)))
+    around.append(counts.bitwiseXOR(F.lit(_bit(63))))  # the last segment is a single bit
     cells = (prints.select("fingerprint", _segment_counts(F.col("fingerprint")).alias("counts"))
              .select("fingerprint", F.explode(F.array(*around)).alias("cell"))
              .where("cell is not null"))
