@@ -20,6 +20,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from keeptally.functions.names import is_valid_age
 from keeptally.sources.tables import SCHEMAS
 from keeptally.streaming.operations import ROCKSDB_PROVIDER
+from keeptally.streaming.triggers import trigger
 
 KEYED_COUNT_SCHEMA = "record_id BIGINT, app STRING, age INT, amount BIGINT"
 
@@ -60,14 +61,15 @@ def keyed_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_keyed_count_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
-                             checkpoint_dir: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                             checkpoint_dir: str, max_files_per_trigger: int = 1,
+                             every: str | None = None) -> StreamingQuery:
     """Count landed user records per (app, age) as they stream in; append to a Parquet sink."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = (spark.readStream.schema(SCHEMAS["user_records"])
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
     return (keyed_counts(stream).writeStream.queryName("keyed_count").format("parquet")
             .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
-            .outputMode("append").trigger(availableNow=True).start())
+            .outputMode("append").trigger(**trigger(every)).start())
 
 
 def export_keyed_state(spark: SparkSession, checkpoint_dir: str, batch_id: int,

@@ -16,6 +16,7 @@ from keeptally.plans.monitoring import DEFAULT_DURATION_THRESHOLD_MS, alarm_rows
 from keeptally.plans.snapshots import audit_frame
 from keeptally.sources.tables import SCHEMAS
 from keeptally.streaming.tables import upsert_version, write_partition
+from keeptally.streaming.triggers import trigger
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ALARM_SCHEMA = ("app STRING, alarm STRING, period_start TIMESTAMP, observed BIGINT, "
@@ -33,7 +34,8 @@ def file_stream(spark: SparkSession, table: str, landing_dir: str,
 # --- logs -------------------------------------------------------------------------------
 
 def start_log_parse_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
-                           checkpoint_dir: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                           checkpoint_dir: str, max_files_per_trigger: int = 1,
+                           every: str | None = None) -> StreamingQuery:
     """Parse log lines as they are received; the file sink commits each batch exactly once.
 
     Parsing is per line and keeps no state, so late lines are never dropped.
@@ -41,7 +43,7 @@ def start_log_parse_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
     parsed = parse_lines(file_stream(spark, "app_logs", landing_dir, max_files_per_trigger))
     return (parsed.writeStream.queryName("log_parse").format("parquet")
             .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
-            .outputMode("append").trigger(availableNow=True).start())
+            .outputMode("append").trigger(**trigger(every)).start())
 
 
 # --- audit ------------------------------------------------------------------------------
@@ -61,11 +63,12 @@ class AuditBatch:
 
 def start_audit_stream(spark: SparkSession, landing_dir: str, status: DataFrame, ops: DataFrame,
                        sink_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int = 1) -> StreamingQuery:
+                       max_files_per_trigger: int = 1,
+                       every: str | None = None) -> StreamingQuery:
     """Write the snapshot audit trail as requests arrive, each batch exactly once."""
     return (file_stream(spark, "snapshot_requests", landing_dir, max_files_per_trigger)
             .writeStream.queryName("snapshot_audit").foreachBatch(AuditBatch(status, ops, sink_dir))
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint_dir).trigger(**trigger(every)).start())
 
 
 # --- alarms -----------------------------------------------------------------------------
@@ -96,7 +99,8 @@ class AlarmBatch:
 
 def start_alarm_stream(spark: SparkSession, landing_dir: str, apps: DataFrame, table_dir: str,
                        checkpoint_dir: str, period: str = "1 hour",
-                       max_files_per_trigger: int = 1) -> StreamingQuery:
+                       max_files_per_trigger: int = 1,
+                       every: str | None = None) -> StreamingQuery:
     """Evaluate duration and failed-checkpoint alarms as attempts arrive.
 
     A streaming aggregation keeps each (app, kind, period)'s longest duration
@@ -111,7 +115,7 @@ def start_alarm_stream(spark: SparkSession, landing_dir: str, apps: DataFrame, t
         F.count_if(F.col("outcome") == "FAILED").alias("failed"))
     return (per_period.writeStream.queryName("alarms").outputMode("update")
             .foreachBatch(AlarmBatch(apps, table_dir))
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint_dir).trigger(**trigger(every)).start())
 
 
 # --- record counts ----------------------------------------------------------------------
@@ -163,7 +167,8 @@ class RecordCountBatch:
 
 def start_record_count_stream(spark: SparkSession, landing_dir: str, table_dir: str,
                               checkpoint_dir: str, period: str = "1 hour",
-                              max_files_per_trigger: int = 1) -> StreamingQuery:
+                              max_files_per_trigger: int = 1,
+                              every: str | None = None) -> StreamingQuery:
     """Keep hourly sent and received counts current as metric points stream in, late ones too."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     size = period_micros(period)
@@ -175,4 +180,4 @@ def start_record_count_stream(spark: SparkSession, landing_dir: str, table_dir:
         HourlyRecordCounts(), RECORD_COUNT_SCHEMA, "Update", "None")
     return (counted.writeStream.queryName("record_counts").outputMode("update")
             .foreachBatch(RecordCountBatch(table_dir))
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint_dir).trigger(**trigger(every)).start())

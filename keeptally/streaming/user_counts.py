@@ -30,6 +30,7 @@ from keeptally.plans.users import DEFAULT_BUCKET, USER_SERVICE_COLUMNS, count_us
 from keeptally.session import materialize
 from keeptally.sources.tables import SCHEMAS
 from keeptally.streaming.tables import path_exists, read_partition, read_table, write_partition
+from keeptally.streaming.triggers import trigger
 
 APP_STATE_SCHEMA = "app STRING, total_users BIGINT"
 AGE_STATE_SCHEMA = "app STRING, age INT, amount BIGINT"
@@ -176,7 +177,8 @@ def export_counts(spark: SparkSession, layout: CountingLayout, batch_id: int,
 
 def start_from_snapshot(spark: SparkSession, landing_dir: str, layout: CountingLayout,
                         snapshot_name: str, catalog: DataFrame, state: DataFrame,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int = 1,
+                        every: str | None = None) -> StreamingQuery:
     """Start the counting job afresh, in a new checkpoint, from a snapshot's state.
 
     The snapshot's per-age amounts and total are the initial counts; the stream
@@ -200,4 +202,4 @@ def start_from_snapshot(spark: SparkSession, landing_dir: str, layout: CountingL
     return (first_delivery_updates(stream).writeStream.queryName("resumed_user_service")
             .outputMode("update").foreachBatch(batch)
             .option("checkpointLocation", layout.checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**trigger(every)).start())

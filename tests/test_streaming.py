@@ -9,6 +9,8 @@ import tempfile
 import pytest
 
 from keeptally.plans.users import user_service_frame
+from keeptally.sources.tables import SCHEMAS
+from keeptally.streaming.operations import start_log_parse_stream
 from keeptally.streaming.user_counts import (CountBatch, CountingLayout, counted_rows,
                                              export_counts, start_user_service_stream)
 
@@ -123,3 +125,23 @@ def test_missing_counts_of_the_batch_before_are_an_error(spark):
     layout = CountingLayout(os.path.join(tempfile.mkdtemp(), "job"))
     with pytest.raises(RuntimeError, match="missing"):
         CountBatch(layout).previous_state(spark, 3)
+
+
+def test_a_stream_with_an_interval_keeps_reading_new_files(spark):
+    work = tempfile.mkdtemp()
+    landing, sink = f"{work}/landing", f"{work}/sink"
+
+    def arrive(line_id):
+        line = (line_id, "a", "a/task-0", T0, "03/03/2025 00:00:00.000  INFO [job       ] started")
+        spark.createDataFrame([line], SCHEMAS["app_logs"]).write.mode("append").parquet(landing)
+
+    arrive(1)
+    query = start_log_parse_stream(spark, landing, sink, f"{work}/checkpoint", every="1 second")
+    try:
+        query.processAllAvailable()
+        arrive(2)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sorted(r.line_id for r in spark.read.parquet(sink).collect()) == [1, 2]
