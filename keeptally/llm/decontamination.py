@@ -206,8 +206,8 @@ def _search(df: DataFrame, items: list[tuple[int, str]], id: str, text: str) ->
         return pa.array(found, result)
 
     udf = F.arrow_udf(of_batch, "array<struct<item_id:long,similarity:double>>")
-    return (df.select(F.col(id), udf(F.col(text)).alias("found"))
-            .select(F.col(id), F.explode("found").alias("found")).select(id, "found.*"))
+    # Exploded at once: a filter on a named list would make Spark search every text twice.
+    return df.select(F.col(id), F.explode(udf(F.col(text))).alias("found")).select(id, "found.*")
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
