@@ -213,7 +213,9 @@ def identify(df: DataFrame, net: Network | None, text: str = "text",
         return pa.StructArray.from_arrays(
             [languages, pa.array(np.minimum(np.concatenate(scores), 1.0))], ["lang", "score"])
 
-    predicted = F.arrow_udf(of_batch, "lang string, score double")(F.col(text))
+    # Declared so, or a filter on the result would make Spark predict every text twice.
+    predict_once = F.arrow_udf(of_batch, "lang string, score double").asNondeterministic()
+    predicted = predict_once(F.col(text))
     return df.withColumn(name, F.when(has_letter(F.col(text)), predicted).otherwise(nothing))
 
 
