@@ -26,27 +26,28 @@ def in_window(ts, start="started_ts", stop="stopped_ts"):
 RECORD_BUCKET = "1 minute"
 
 
-def restore_report_frame(runs: DataFrame, points: DataFrame, counted: DataFrame) -> DataFrame:
+def restore_report_frame(runs: DataFrame, points: DataFrame, records: DataFrame) -> DataFrame:
     """Whether each run restored state, its first record, and the total it reported.
 
-    ``counted`` is the counters' output. The first record of a run is an as-of
-    lookup forward from its start; the restored total is the running total of
-    the app's last record at or before the snapshot's cut, an as-of lookup
-    backward. Neither compares a run with all records of its app.
+    ``records`` holds the valid records. The first record of a run is an as-of
+    lookup forward from its start; the restored total is that of the chosen
+    snapshot's state, from counts per time bucket. Neither numbers all records
+    nor compares a run with all records of its app.
     """
+    from keeptally.plans.snapshots import state_at_cuts
+
     first = asof_lookup(
-        runs.select("run_id", "app", "started_ts", "stopped_ts"), counted, ["app"],
+        runs.select("run_id", "app", "started_ts", "stopped_ts"), records, ["app"],
         F.col("started_ts"), F.col("ingest_ts"), {"record_id": F.col("record_id")}, "_first",
         direction="forward", tiebreak=[F.col("record_id")], bucket=RECORD_BUCKET)
     first_id = F.when(in_window(F.col("_first.ts")), F.col("_first.record_id"))
-    restored_points = points.where(F.col("status") == "restored").select("run_id", "app", "cut_ts")
-    totals = asof_lookup(
-        restored_points, counted, ["app"], F.col("cut_ts"), F.col("ingest_ts"),
-        {"total_users": F.col("total_users")}, "_at_cut", direction="backward",
-        tiebreak=[F.col("record_id")], bucket=RECORD_BUCKET).select("run_id", F.col("_at_cut.total_users").alias("_total"))
+    cuts = (points.where(F.col("status") == "restored")
+            .select("snapshot_name", "app", "cut_ts").distinct())
+    totals = (state_at_cuts(cuts, records, RECORD_BUCKET).groupBy("snapshot_name")
+              .agg(F.max("total_users").alias("_total")))
     decided = (first.select("run_id", "app", first_id.alias("first_record_id"))
-               .join(points.select("run_id", "status"), "run_id")
-               .join(totals, "run_id", "left"))
+               .join(points.select("run_id", "status", "snapshot_name"), "run_id")
+               .join(totals, "snapshot_name", "left"))
     restored = F.col("status") == "restored"
     total = F.when(restored & F.col("first_record_id").isNotNull(),
                    F.coalesce(F.col("_total"), F.lit(0)))
@@ -57,10 +58,11 @@ def restore_report_frame(runs: DataFrame, points: DataFrame, counted: DataFrame)
 def restore_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per start: restored or not, and the total reported when the first record arrived."""
     from keeptally.plans.snapshots import restore_point
-    from keeptally.plans.users import user_service
+    from keeptally.plans.users import valid_records
 
     return restore_report_frame(read_table(spark, base_dir, "app_runs"),
-                                restore_point(spark, base_dir), user_service(spark, base_dir))
+                                restore_point(spark, base_dir),
+                                valid_records(read_table(spark, base_dir, "user_records")))
 
 
 def state_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,12 +202,13 @@ def restart_and_verify(spark: SparkSession, base_dir: str,
     """Each start's restore decision and restored total against what the app logged."""
     from keeptally.functions.periods import period_micros
     from keeptally.plans.logs import log_ingest
-
-    runs = read_table(spark, base_dir, "app_runs")
-    report = restore_report(spark, base_dir)
     from keeptally.plans.snapshots import restore_point
+    from keeptally.plans.users import valid_records
 
+    runs = read_table(spark, base_dir, "app_runs")
     points = restore_point(spark, base_dir)
+    report = restore_report_frame(runs, points,
+                                  valid_records(read_table(spark, base_dir, "user_records")))
     starts = log_ingest(spark, base_dir).where(F.col("kind").isin("cold_start", "restored_start"))
     found = asof_lookup(
         runs.select("run_id", "app", "started_ts"), starts, ["app"], F.col("started_ts"),

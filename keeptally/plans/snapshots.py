@@ -397,35 +397,43 @@ def choose_snapshot(catalog: DataFrame) -> str:
     return picked[0][0]
 
 
-def resume_frame(rows: DataFrame, catalog: DataFrame, snapshot_name: str) -> DataFrame:
+def resume_frame(rows: DataFrame, catalog: DataFrame, snapshot_name: str,
+                 state: DataFrame | None = None) -> DataFrame:
     """Both counters of the snapshot's app, continued from its state over the records after it.
 
-    The snapshot's state (valid records at or before its cut, per age) is the
-    carry-in; records after the cut are counted on top of it.
+    ``state`` is a table of snapshots' states as ``snapshot_state`` returns it; its amounts
+    are the starting counts, and records after the snapshot's cut are counted on top of them.
+    Without it the state is worked out from the records. Only the rows of the snapshot's own
+    application are read.
     """
     from keeptally.plans.users import count_users, valid_records
 
-    snap = catalog.where(F.col("snapshot_name") == snapshot_name).select("app", "cut_ts")
-    if snap.limit(1).count() == 0:
+    snapshot = catalog.where(F.col("snapshot_name") == snapshot_name).select(
+        "snapshot_name", "app", "cut_ts")
+    found = snapshot.select("app", F.unix_micros("cut_ts").alias("cut_us")).first()
+    if found is None:
         raise ValueError(f"unknown snapshot {snapshot_name!r}")
-    recs = valid_records(rows).join(snap, "app")
-    covered = recs.where(F.col("ingest_ts") <= F.col("cut_ts"))
-    age_carry = covered.groupBy("app", "age").agg(F.count(F.lit(1)).alias("amount"))
-    total_carry = covered.groupBy("app").agg(F.count(F.lit(1)).alias("total_users"))
-    replay = recs.where(F.col("ingest_ts") > F.col("cut_ts")).drop("cut_ts")
-    return count_users(replay, carry_in=total_carry, age_carry_in=age_carry)
+    records = valid_records(rows.where(F.col("app") == found.app))
+    if state is None:
+        state = snapshot_state_frame(snapshot, records)
+    own = state.where(F.col("snapshot_name") == snapshot_name)
+    replay = records.where(F.col("ingest_ts") > F.timestamp_micros(F.lit(found.cut_us)))
+    return count_users(replay, carry_in=own.select("app", "total_users").distinct(),
+                       age_carry_in=own.select("app", "age", "amount"))
 
 
-def resume_from_snapshot(spark: SparkSession, base_dir: str,
-                         snapshot_name: str | None = None) -> DataFrame:
+def resume_from_snapshot(spark: SparkSession, base_dir: str, snapshot_name: str | None = None,
+                         state_path: str | None = None) -> DataFrame:
     """Continue an application's counters from a snapshot, replaying the records it does not cover.
 
-    Without ``snapshot_name`` the middle snapshot of the application with the
-    most snapshots is used. An unknown name is an error.
+    Without ``snapshot_name`` the middle snapshot of the application with the most snapshots
+    is used. An unknown name is an error. ``state_path`` names the stored table of snapshots'
+    states to start from; without it the snapshot's state is worked out anew.
     """
     catalog = snapshot_catalog(spark, base_dir)
     name = snapshot_name or choose_snapshot(catalog)
-    return resume_frame(read_table(spark, base_dir, "user_records"), catalog, name)
+    state = spark.read.parquet(state_path) if state_path else None
+    return resume_frame(read_table(spark, base_dir, "user_records"), catalog, name, state)
 
 
 def _with_records(ctes: str) -> str:
