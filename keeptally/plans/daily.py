@@ -52,7 +52,11 @@ def _latest_before(spark: SparkSession, path: str, day: dt.date, schema: str) ->
 
 def new_records_of_day(spark: SparkSession, rows: DataFrame, seen_path: str,
                        day: dt.date) -> DataFrame:
-    """First deliveries of records first delivered on ``day``; records seen before are left out."""
+    """First deliveries of records first delivered on ``day``; records seen before are left out.
+
+    Seen ids are stored in order and mostly rise with time, so the scan skips those outside
+    the range of the day's own ids instead of reading every earlier day.
+    """
     start = (day - EPOCH).days * DAY_US
     # A range of plain timestamps reaches the scan, so only the day's row groups are read.
     day_rows = rows.where((F.col("ingest_ts") >= F.timestamp_micros(F.lit(start)))
@@ -60,6 +64,8 @@ def new_records_of_day(spark: SparkSession, rows: DataFrame, seen_path: str,
     firsts = first_deliveries(day_rows, ["record_id", "app", "ingest_ts", "age"])
     seen = _earlier(spark, seen_path, day, SEEN_SCHEMA)
     if seen is not None:
+        ids = day_rows.agg(F.min("record_id").alias("low"), F.max("record_id").alias("high")).first()
+        seen = seen.where(F.col("record_id").between(ids.low, ids.high))
         firsts = firsts.join(seen.select("record_id"), "record_id", "left_anti")
     return firsts
 
@@ -86,7 +92,7 @@ class IncrementalCounting:
         out = materialize(counted.select(*USER_SERVICE_COLUMNS).withColumn(
             "ingest_date", utc_date(F.col("ingest_ts"))))
         write_partition(out.drop("ingest_date"), self.path("output"), "ingest_date", day)
-        write_partition(fresh.select("record_id"), self.path("seen"), "day", day)
+        write_partition(fresh.select("record_id").sort("record_id"), self.path("seen"), "day", day)
         new_ages = (ages.unionByName(out.select("app", "age", "amount"))
                     .groupBy("app", "age").agg(F.max("amount").alias("amount")))
         new_apps = (apps.unionByName(out.select("app", "total_users"))
@@ -141,7 +147,7 @@ class MergedState:
             (F.coalesce("amount", F.lit(0)) + F.coalesce("inc", F.lit(0))).cast("bigint")
             .alias("amount"),
             F.greatest("last_ingest_ts", "inc_ts").alias("last_ingest_ts"))
-        write_partition(fresh.select("record_id"), f"{self.root}/seen", "day", day)
+        write_partition(fresh.select("record_id").sort("record_id"), f"{self.root}/seen", "day", day)
         write_partition(merged, f"{self.root}/state", "day", day)
 
     def current(self, spark: SparkSession) -> DataFrame:
