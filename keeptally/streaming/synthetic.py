@@ -1,6 +1,6 @@
 """Synthetic users as a stream: each application's users, one per pause, until its count is out.
 
-A ``rate-micro-batch`` source supplies ticks of ``tick_ms`` milliseconds; tick
+A rate source supplies ticks of ``tick_ms`` milliseconds, replayed or at the pace of the clock; tick
 k emits, for every application still generating, the users whose due time
 ``seq * pause_ms`` falls in ``[k * tick_ms, (k + 1) * tick_ms)``. The rows are
 those of :func:`keeptally.sources.synthetic.generate_users_frame` with the same
@@ -14,11 +14,15 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from keeptally.functions.names import canonical_name
 from keeptally.sources.synthetic import synthetic_age, user_count
 
 
+TICKS_PER_BLOCK = 1000
+
+
 def generator_params(apps: DataFrame) -> DataFrame:
     """``(app, created_ts, pause_ms, n)`` of applications that generate users."""
     return (apps.where((F.col("pause_ms") > 0) & (F.col("generate_s") >= 0))
@@ -27,16 +31,27 @@ def generator_params(apps: DataFrame) -> DataFrame:
             .where(F.col("n") > 0))
 
 
-def user_stream_frame(spark: SparkSession, apps: DataFrame, seed: int, tick_ms: int,
-                      ticks_per_batch: int) -> DataFrame:
-    """The streaming DataFrame of synthetic users ``(app, seq, ts, age, name)``."""
-    ticks = (spark.readStream.format("rate-micro-batch")
-             .option("rowsPerBatch", ticks_per_batch).option("startTimestamp", 0)
-             .option("advanceMillisPerBatch", tick_ms * ticks_per_batch).load())
-    params = generator_params(apps)
-    # Only applications with users still due at this tick take part. The static
-    # side is the configuration table, one row per application.
-    active = ticks.join(params, F.col("value") * F.lit(tick_ms) < F.col("n") * F.col("pause_ms"))
+def replayed_ticks(spark: SparkSession, tick_ms: int, ticks_per_batch: int) -> DataFrame:
+    """Ticks numbered from 0 as fast as they are read."""
+    return (spark.readStream.format("rate-micro-batch")
+            .option("rowsPerBatch", ticks_per_batch).option("startTimestamp", 0)
+            .option("advanceMillisPerBatch", tick_ms * ticks_per_batch).load())
+
+
+def live_ticks(spark: SparkSession, ticks_per_second: int) -> DataFrame:
+    """Ticks numbered from 0 at the pace of the clock."""
+    return spark.readStream.format("rate").option("rowsPerSecond", ticks_per_second).load()
+
+
+def users_due(ticks: DataFrame, apps: DataFrame, seed: int, tick_ms: int) -> DataFrame:
+    """The users ``(app, seq, ts, age, name)`` due at a stream of ticks."""
+    # Applications meet only the blocks of ticks in which they still generate users.
+    last_tick = F.floor((F.col("n") * F.col("pause_ms") - 1) / F.lit(tick_ms))
+    params = generator_params(apps).withColumn("block", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.floor(last_tick / TICKS_PER_BLOCK))))
+    active = (ticks.withColumn("block", F.floor(F.col("value") / TICKS_PER_BLOCK))
+              .join(params, "block")
+              .where(F.col("value") * F.lit(tick_ms) < F.col("n") * F.col("pause_ms")))
     lo = F.ceil(F.col("value") * F.lit(tick_ms) / F.col("pause_ms")).cast("bigint")
     hi = F.least(F.col("n"), F.ceil((F.col("value") + 1) * F.lit(tick_ms) / F.col("pause_ms"))
                  .cast("bigint")) - 1
@@ -47,6 +62,17 @@ def user_stream_frame(spark: SparkSession, apps: DataFrame, seed: int, tick_ms:
                        canonical_name(age).alias("name"))
 
 
+def start_live_user_stream(spark: SparkSession, apps: DataFrame, sink_dir: str,
+                           checkpoint_dir: str, seed: int,
+                           ticks_per_second: int = 1) -> StreamingQuery:
+    """Emit each application's users at its own pace, one for every pause, until stopped."""
+    if 1000 % ticks_per_second:
+        raise ValueError("a tick must last a whole number of milliseconds")
+    users = users_due(live_ticks(spark, ticks_per_second), apps, seed, 1000 // ticks_per_second)
+    return (users.writeStream.queryName("live_user_stream").format("parquet")
+            .option("path", sink_dir).option("checkpointLocation", checkpoint_dir).start())
+
+
 def run_user_stream(spark: SparkSession, apps: DataFrame, sink_dir: str, checkpoint_dir: str,
                     seed: int, tick_ms: int = 1000, ticks_per_batch: int = 1,
                     max_runs: int | None = None) -> int:
@@ -58,7 +84,7 @@ def run_user_stream(spark: SparkSession, apps: DataFrame, sink_dir: str, checkpo
     needed_ticks = 0 if last_due is None else -(-int(last_due) // tick_ms)
     runs = 0
     while max_runs is None or runs < max_runs:
-        query = (user_stream_frame(spark, apps, seed, tick_ms, ticks_per_batch)
+        query = (users_due(replayed_ticks(spark, tick_ms, ticks_per_batch), apps, seed, tick_ms)
                  .writeStream.queryName("user_stream").format("parquet")
                  .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
                  .trigger(availableNow=True).start())
