@@ -9,8 +9,8 @@ from keeptally.plans.output import log_lines_frame
 
 # Made-up log lines for the test, in the applications' layout, with broken ones.
 LINES = [
-    "02/01/2024 10:00:00.000  WARN [com.service.AmountOfUsersFunction] The application was not restored from context",
-    "02/01/2024 10:00:02.010  WARN [com.service.AmountOfUsersFunction] Amount of users: 3",
+    "02/01/2024 10:00:00.000  WARN [counter.TotalUsers] The application was not restored from context",
+    "02/01/2024 10:00:02.010  WARN [counter.TotalUsers] Amount of users: 3",
     "02/01/2024 10:10:00.000  INFO [ops       ] Triggering Savepoint for job user-service",
     "02/01/2024 10:15:00.000  WARN [svc] The application was restored from context\r",
     "02/01/2024 10:15:00.020  WARN [svc] The amount of processed users after context restore is 3",

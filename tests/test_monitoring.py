@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from keeptally.plans.monitoring import (alarm_entries, duration_alarms_frame,
-                                        failed_checkpoint_alarm_frame)
+from keeptally.plans.monitoring import (alarm_entries, downtime_alarm_frame, duration_alarms_frame,
+                                        failed_checkpoint_alarm_frame, operation_stats_frame,
+                                        record_counts_frame)
 from keeptally.operators.intervals import up_down_per_period
 
 OPS = ("op_id BIGINT, app STRING, kind STRING, request_id BIGINT, started_ts TIMESTAMP, "
@@ -79,3 +80,36 @@ def test_lookback_counts_the_edge_of_the_span_and_not_the_row_itself(spark):
     assert found[2] == (1, 10.0, 0.0)
     assert found[3] == found[4] == (2, 15.0, 5.0)
     assert found[5][:2] == (3, 50.0)
+
+
+def test_operation_stats_leave_unfinished_attempts_out_of_durations(spark):
+    ops = spark.createDataFrame(
+        [(1, "a", "checkpoint", None, hour(0), 10, "COMPLETED", 5),
+         (2, "a", "checkpoint", None, hour(23, 59), 30, "FAILED", None),
+         (3, "a", "checkpoint", None, hour(5), None, "IN_PROGRESS", None),
+         (4, "a", "snapshot", 7, hour(5), 100, "COMPLETED", 5),
+         (5, "a", "checkpoint", None, hour(0) + dt.timedelta(days=1), 40, "COMPLETED", 5)], OPS)
+    got = {(r.kind, r.period_start.day): tuple(r)[3:] for r in operation_stats_frame(ops).collect()}
+    assert got == {("checkpoint", 3): (3, 1, 1, 1, 20.0, 30), ("snapshot", 3): (1, 1, 0, 0, 100.0, 100),
+                   ("checkpoint", 4): (1, 1, 0, 0, 40.0, 40)}
+
+
+def test_record_counts_take_repeated_points_once(spark):
+    points = spark.createDataFrame(
+        [(1, "a", "records_in", hour(0), 5.0), (2, "a", "records_in", hour(0), 5.0),
+         (3, "a", "records_in", hour(1), 4.0), (4, "a", "records_out", hour(0), 9.0),
+         (5, "b", "records_in", hour(0), 3.0), (6, "b", "records_out", hour(0), 2.0),
+         (7, "c", "records_in", hour(0), 3.0), (8, "a", "uptime_ms", hour(0), 1000.0)],
+        "point_id BIGINT, app STRING, metric STRING, ts TIMESTAMP, value DOUBLE").selectExpr(
+            "*", "ts AS received_ts")
+    got = {r.app: (r.sent, r.received, r.matches) for r in record_counts_frame(points).collect()}
+    assert got == {"a": (9.0, 9.0, True), "b": (3.0, 2.0, False), "c": (3.0, None, False)}
+
+
+def test_downtime_alarms_above_its_threshold_only(spark):
+    samples = spark.createDataFrame(
+        [(1, "a", hour(0), "RUNNING"), (2, "a", hour(0, 50), "READY"), (3, "a", hour(1, 20), "RUNNING"),
+         (4, "a", hour(2), "RUNNING")], "sample_id BIGINT, app STRING, ts TIMESTAMP, status STRING")
+    got = {r.period_start.hour: (r.observed, r.state)
+           for r in downtime_alarm_frame(samples, threshold_s=600).collect()}
+    assert got == {0: (600, "OK"), 1: (1200, "ALARM")}

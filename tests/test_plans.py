@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from keeptally.plans import logs, monitoring, records, snapshots, users
+from keeptally.plans import daily, logs, monitoring, records, snapshots, users
+from keeptally.sources.tables import read_table
 
 JOBS = [users.user_service, users.age_statistics, records.ingest_user_records,
         records.data_quality_report, logs.parse_logs, monitoring.uptime_downtime,
@@ -29,3 +32,20 @@ def test_filters_are_pushed_to_the_scan(spark, small_dir):
     df = monitoring.failed_checkpoint_alarm(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,checkpoint)]" in plan
+
+
+def test_a_daily_run_reads_one_day(spark, small_dir, tmp_path):
+    rows = read_table(spark, small_dir, "user_records")
+    df = daily.new_records_of_day(spark, rows, str(tmp_path / "seen"), dt.date(2025, 3, 5))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ingest_ts," in plan and "LessThan(ingest_ts," in plan
+
+
+@pytest.mark.parametrize("job", [logs.log_lifecycle, logs.log_user_counts, logs.log_state_readout,
+                                 logs.log_parameter_check, logs.log_restore_consistency],
+                         ids=lambda j: j.__name__)
+def test_log_lines_are_filtered_by_kind_before_the_shuffle(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "value#" in line and "Relation" in line)
+    above = [line for line in plan[:scan] if "Filter" in line or "Aggregate" in line]
+    assert "Filter" in above[-1] and "value#" in above[-1]

@@ -27,19 +27,24 @@ def test_approx_distinct_within_five_percent(spark, mid_dir):
         assert abs(r.distinct_records - d) <= 0.05 * d
 
 
-def test_percentiles_within_one_percent_rank(spark, small_dir):
-    got = duration_percentiles(spark, small_dir).collect()
+def near_rank(values: list, value: float, q: float) -> bool:
+    """Whether ``value`` lies within one percent of rank ``q``, or one row in a small group."""
+    ranks = [k for k, v in enumerate(values, 1) if abs(v - value) < 1e-6]
+    return any(abs(k - q * len(values)) <= max(1, 0.01 * len(values)) for k in ranks)
+
+
+def test_percentiles_within_one_percent_rank(spark, mid_dir):
+    got = duration_percentiles(spark, mid_dir).collect()
     con = duckdb.connect()
-    path = f"{small_dir}/state_operations.parquet"
-    for r in got[:40]:
+    path = f"{mid_dir}/state_operations.parquet"
+    for r in got:
         values = sorted(v for (v,) in con.execute(
             f"SELECT duration_ms FROM '{path}' WHERE app = ? AND kind = ? AND duration_ms IS NOT NULL "
             f"AND CAST(timezone('UTC', started_ts) AS DATE) = ?", [r.app, r.kind, r.day]).fetchall())
         n = len(values)
         assert r.n == n and r.p50 <= r.p95 <= r.p99
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
-            ranks = [k for k in range(1, n + 1) if values[k - 1] == v]
-            assert any(abs(k / n - q) <= 0.01 for k in ranks) or n < 100 and ranks
+            assert near_rank(values, v, q), (r, q)
 
 
 def test_generated_users_do_not_depend_on_partitioning(spark, mid_dir):
@@ -84,5 +89,4 @@ def test_lag_report_quantiles_are_lags_of_the_hour(spark, small_dir):
         assert r.records == n and abs(r.max_lag_s - values[-1]) < 1e-6
         assert abs(r.late_share - sum(v > 300 for v in values) / n) < 1e-9
         for q, v in ((0.5, r.p50_lag_s), (0.99, r.p99_lag_s)):
-            ranks = [k for k in range(1, n + 1) if abs(values[k - 1] - v) < 1e-6]
-            assert ranks and (n < 100 or any(abs(k / n - q) <= 0.01 for k in ranks))
+            assert near_rank(values, v, q), (r, q)
