@@ -145,3 +145,19 @@ def test_a_stream_with_an_interval_keeps_reading_new_files(spark):
     finally:
         query.stop()
     assert sorted(r.line_id for r in spark.read.parquet(sink).collect()) == [1, 2]
+
+
+def test_a_live_stream_emits_users_at_the_pace_of_their_application(spark):
+    from keeptally.streaming.synthetic import start_live_user_stream
+
+    work = tempfile.mkdtemp()
+    apps = spark.createDataFrame([("a", T0, 1, 250), ("idle", T0, 1, 0)],
+                                 "app STRING, created_ts TIMESTAMP, generate_s INT, pause_ms INT")
+    query = start_live_user_stream(spark, apps, f"{work}/sink", f"{work}/checkpoint", seed=1,
+                                   ticks_per_second=4)
+    try:
+        query.awaitTermination(12)
+    finally:
+        query.stop()
+    users = spark.read.parquet(f"{work}/sink").collect()
+    assert sorted((r.app, r.seq) for r in users) == [("a", i) for i in range(4)]
