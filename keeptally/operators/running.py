@@ -13,7 +13,8 @@ bucket keeps order; a hash would not). Then:
    over that small table only;
 4. count = carry-in + offset + row number.
 
-All key sets share the bucket partitioning, so the records are shuffled once.
+The row numbers of all key sets take one shuffle of the records. Offsets are joined by
+broadcast while they are small; beyond that, each key set's join shuffles the records again.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def bucketed_running_counts(
         if keys[: len(lead)] != lead:
             raise ValueError("all key sets must start with the shortest one")
 
-    # One shuffle for every key set: rows of a (leading keys, bucket) stay together.
+    # One shuffle numbers every key set: rows of a (leading keys, bucket) stay together.
     base = df.withColumn(BUCKET, bucket).repartition(*[F.col(k) for k in lead], F.col(BUCKET))
     data = base
     for out, keys in key_sets:
