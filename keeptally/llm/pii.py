@@ -40,8 +40,8 @@ LOOK_ALIKES = {
 LOOK_ALIKE = re.compile("[" + re.escape("".join(LOOK_ALIKES)) + "]")
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
                "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-DIGIT_WORD = re.compile(r"\b(?:" + "|".join(DIGIT_WORDS) + r")\b", re.IGNORECASE)
-SPELLED_PLUS = re.compile(r"\bplus\s+(?=[0-9])", re.IGNORECASE)
+DIGIT_WORD = re.compile(r"\b(?a:" + "|".join(DIGIT_WORDS) + r")\b", re.IGNORECASE)
+SPELLED_PLUS = re.compile(r"\b(?a:plus)\s+(?=[0-9])", re.IGNORECASE)
 BRACKETED_AT = re.compile(r"\s{0,3}[(\[{<]\s{0,3}at\s{0,3}[)\]}>]\s{0,3}", re.IGNORECASE)
 BRACKETED_DOT = re.compile(r"\s{0,3}[(\[{<]\s{0,3}(?:dot|\.)\s{0,3}[)\]}>]\s{0,3}", re.IGNORECASE)
 # A bare "at" counts only where the domain after it spells its dots as well.
@@ -126,14 +126,26 @@ class Rewriting:
             self.ends = ends + self.ends[done:]
 
 
+# Every disguise in the order of rewriting: its pattern, what it stands for, and groups of
+# strings, one of each of which a lower-case text holds wherever the pattern matches.
+OPENING = ("(", "[", "{", "<")
+DISGUISES = (
+    (LOOK_ALIKE, LOOK_ALIKES.__getitem__, ()),
+    (BRACKETED_AT, lambda _: "@", (("at",), OPENING)),
+    (BRACKETED_DOT, lambda _: ".", (("dot", "."), OPENING)),
+    (SPELLED_AT, lambda _: "@", (("at",), ("dot",))),
+    (SPELLED_DOT, lambda _: ".", (("dot",),)),
+    (DIGIT_WORD, lambda word: DIGIT_WORDS[word.lower()], (tuple(DIGIT_WORDS),)),
+    (SPELLED_PLUS, lambda _: "+", (("plus",),)),
+)
+
+
 def may_hide(text: str) -> bool:
     """Whether a text holds any disguise at all; a cheap test that most texts fail."""
-    lower = text.lower()
-    return (not text.isascii() and LOOK_ALIKE.search(text) is not None
-            or "dot" in lower and SPELLED_DOT.search(text) is not None
-            or "at" in lower and any(c in lower for c in "([{<")
-            and BRACKETED_AT.search(text) is not None
-            or any(w in lower for w in DIGIT_WORDS) and DIGIT_WORD.search(text) is not None)
+    lower, plain = text.lower(), text.isascii()
+    return any(all(any(hint in lower for hint in group) for group in hints)
+               and pattern.search(text) is not None
+               for pattern, _, hints in DISGUISES if not plain or pattern is not LOOK_ALIKE)
 
 
 def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -142,13 +154,8 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
     One that cuts into a plain identifier, or equals it, is left out.
     """
     rewriting = Rewriting(text)
-    rewriting.apply(LOOK_ALIKE, LOOK_ALIKES.__getitem__)
-    rewriting.apply(BRACKETED_AT, lambda _: "@")
-    rewriting.apply(BRACKETED_DOT, lambda _: ".")
-    rewriting.apply(SPELLED_AT, lambda _: "@")
-    rewriting.apply(SPELLED_DOT, lambda _: ".")
-    rewriting.apply(DIGIT_WORD, lambda word: DIGIT_WORDS[word.lower()])
-    rewriting.apply(SPELLED_PLUS, lambda _: "+")
+    for pattern, output, _ in DISGUISES:
+        rewriting.apply(pattern, output)
     taken = [(a, b) for _, a, b in plain]
     added = []
     for kind, a, b in plain_spans(rewriting.text):

@@ -53,6 +53,17 @@ def test_plain_and_disguised_identifiers_map_back_to_the_source(spark):
     assert redacted[2] == "[email]" and redacted[4] == texts[4] and redacted[8] is None
 
 
+@pytest.mark.parametrize("kind, hidden", [
+    ("email", "ann@example[dot]com"), ("email", "ann(at)example.com"), ("email", "ann@example dot com"),
+    ("email", "ann at example dot com"), ("email", "аnn@example.com"), ("ip", "192[.]168[.]0[.]1"),
+    ("phone", "plus 44 20 7946 0958"), ("phone", "+44 20 7946 095 eight")])
+def test_each_disguise_is_seen_when_it_is_the_only_one(kind, hidden):
+    text = f"Reach us: {hidden}, any day"
+    assert (kind, hidden) in [(s["kind"], text[s["start"]:s["end"]]) for s in pii.find(text)]
+    assert pii.redact_text(text) == f"Reach us: [{kind}], any day"
+    assert pii.redact_text(text + " ſix") == f"Reach us: [{kind}], any day ſix"
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(2)
     syllables = {"aa": "the ing and ou er", "bb": "ung ß sch ei en", "cc": "ción ñ os que la"}
