@@ -1,7 +1,8 @@
 """Documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into typed placeholders, other words
-are lower-cased and lose the punctuation around them. Windows of template words are looked
+are lower-cased and lose the punctuation around them. A capitalised word that starts a sentence
+is looked up both as a name and as a word. Windows of template words are looked
 up in the hashed windows of the benchmark. A question counts as found where enough of its
 windows occur in a document and its slots are filled consistently: a value that the question
 repeats must be replaced by one and the same value.
@@ -60,10 +61,13 @@ class WordCodes(dict):
         return code
 
 
-def templates(texts: list[str], codes: WordCodes) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
-    """Words of each text, all their template codes in one array, and where each text starts.
+def templates(texts: list[str], codes: WordCodes) -> tuple[
+        list[list[str]], np.ndarray, np.ndarray, np.ndarray]:
+    """Words of each text, all their template codes in one array, which of them may be names as
+    well, and where each text starts.
 
-    A capitalised word is a name unless it starts a sentence; a unit follows a number.
+    A capitalised word is a name; one that starts a sentence may be a name or any other word,
+    and its code is that of the word. A unit follows a number.
     """
     words = [t.split() for t in texts]
     starts = offsets(np.array([len(w) for w in words], np.int64))
@@ -75,18 +79,34 @@ def templates(texts: list[str], codes: WordCodes) -> tuple[list[list[str]], np.n
     opens = (before & ENDS_SENTENCE) > 0
     opens[starts[:-1][starts[:-1] < len(raw)]] = True
     template = raw & ~FLAGS
-    template[((raw & CAPITAL) > 0) & ~opens] = NAME_CODE
+    capital = (raw & CAPITAL) > 0
+    template[capital & ~opens] = NAME_CODE
     template[((raw & UNIT_WORD) > 0) & ((before & IS_NUMBER) > 0) & ~opens] = UNIT_CODE
-    return words, template, starts
+    return words, template, capital & opens, starts
 
 
-def window_hashes(template: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` template codes from each position on."""
+def window_hashes(template: np.ndarray, openers: np.ndarray, size: int) -> tuple[
+        np.ndarray, np.ndarray]:
+    """Positions and hashes of all windows of ``size`` template codes.
+
+    A window with sentence openers that may be names has a hash for each way to read them.
+    """
     count = max(0, len(template) - size + 1)
-    out = np.zeros(count, np.uint64)
+    codes = template >> np.uint64(4)
+    sums = np.zeros(count, np.uint64)
     for i in range(size):
-        out = out * np.uint64(FACTOR) + (template[i:i + count] >> np.uint64(4))
-    return out ^ (out >> np.uint64(31))
+        sums = sums * np.uint64(FACTOR) + codes[i:i + count]
+    readings = [(np.arange(count), sums)]
+    for i in range(size):
+        power = np.uint64(pow(FACTOR, size - 1 - i, 1 << 64))
+        for at, value in readings[:]:
+            named = np.flatnonzero(openers[at + i])
+            if len(named):
+                at = at[named]
+                as_name = (NAME_CODE >> np.uint64(4)) - codes[at + i]
+                readings.append((at, value[named] + as_name * power))
+    at, out = (np.concatenate(part) for part in zip(*readings))
+    return at, out ^ (out >> np.uint64(31))
 
 
 class Benchmark:
@@ -100,21 +120,22 @@ class Benchmark:
             lambda: defaultdict(list))
         self.words: list[list[str]] = []
         self.codes: list[np.ndarray] = []
+        self.openers: list[np.ndarray] = []
         self.ids: list[int] = []
         self.windows: list[int] = []
         word_codes = WordCodes()
         for item_id, text in items:
-            (words,), template, _ = templates([text], word_codes)
+            (words,), template, openers, _ = templates([text], word_codes)
             if not words:
                 continue
             size = min(WINDOW, len(words))
-            hashes = window_hashes(template, size).tolist()
-            for place, value in enumerate(hashes):
+            for place, value in zip(*(x.tolist() for x in window_hashes(template, openers, size))):
                 self.places[size][value].append((len(self.ids), place))
             self.ids.append(item_id)
             self.words.append(words)
             self.codes.append(template)
-            self.windows.append(len(hashes))
+            self.openers.append(openers)
+            self.windows.append(len(words) - size + 1)
         self.places = {size: dict(found) for size, found in self.places.items()}
         self.filters = {}
         for size, found in self.places.items():
@@ -124,36 +145,43 @@ class Benchmark:
 
     def search(self, texts: list[str], codes: WordCodes) -> list[list[dict]]:
         """The questions found in each text, with the share of their windows found."""
-        words, template, starts = templates(texts, codes)
-        hits: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+        words, template, openers, starts = templates(texts, codes)
+        hits: dict[tuple[int, int], set[tuple[int, int]]] = defaultdict(set)
         for size, marks in self.filters.items():
-            hashes = window_hashes(template, size)
-            maybe = np.flatnonzero(marks[hashes & np.uint64((1 << FILTER_BITS) - 1)])
-            text_of = np.searchsorted(starts, maybe, side="right") - 1
-            inside = maybe + size <= starts[text_of + 1]
-            for at, text, value in zip(maybe[inside].tolist(), text_of[inside].tolist(),
-                                       hashes[maybe[inside]].tolist()):
+            places, hashes = window_hashes(template, openers, size)
+            maybe = marks[hashes & np.uint64((1 << FILTER_BITS) - 1)]
+            places, hashes = places[maybe], hashes[maybe]
+            text_of = np.searchsorted(starts, places, side="right") - 1
+            inside = places + size <= starts[text_of + 1]
+            for at, text, value in zip(places[inside].tolist(), text_of[inside].tolist(),
+                                       hashes[inside].tolist()):
                 for item, place in self.places[size].get(value, ()):
-                    hits[text, item].append((at - int(starts[text]), place))
+                    hits[text, item].add((at - int(starts[text]), place))
         found: list[list[dict]] = [[] for _ in texts]
         for (text, item), pairs in hits.items():
             if len({p for _, p in pairs}) >= SIMILARITY * self.windows[item]:
-                share = self.consistent_share(words[text], item, pairs)
+                share = self.consistent_share(words[text], item, sorted(pairs))
                 if share >= SIMILARITY:
                     found[text].append({"item_id": self.ids[item], "similarity": share})
         return found
 
     def consistent_share(self, words: list[str], item: int, pairs: list[tuple[int, int]]) -> float:
-        """Share of a question's windows found whose slots agree on one value for each value."""
+        """Share of a question's windows found whose slots agree on one value for each value.
+
+        A sentence opener is a slot where another word stands in its place.
+        """
         size = min(WINDOW, len(self.words[item]))
+        openers = self.openers[item]
         slots = [i for i, c in enumerate(self.codes[item])
-                 if c in (NUMBER_CODE, NAME_CODE, UNIT_CODE)]
+                 if c in (NUMBER_CODE, NAME_CODE, UNIT_CODE) or openers[i]]
         bare = lambda word: word.strip(PUNCTUATION)
         filled: dict[str, Counter] = defaultdict(Counter)
         filling = []
         for at, place in pairs:
-            values = [(bare(self.words[item][i]), bare(words[at + i - place]))
+            values = [(i, bare(self.words[item][i]), bare(words[at + i - place]))
                       for i in slots if place <= i < place + size]
+            values = [(value, new) for i, value, new in values
+                      if not (openers[i] and value.lower() == new.lower())]
             filling.append((place, values))
             for value, new in values:
                 filled[value][new] += 1

@@ -94,3 +94,16 @@ def test_reparameterised_questions_are_found_if_their_slots_agree(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 7), (1, 7)]
     assert decontamination.contaminated(df, benchmark.limit(0)).count() == 0
     assert decontamination.drop_contaminated(df, benchmark).count() == 4
+
+
+def test_names_that_start_sentences_can_be_changed(spark):
+    question = "Tom has 5 pens. Tom buys 3 more. How many pens does Tom have?"
+    once = "Mia bakes 12 small cakes and sells 7 of them. How many cakes are left for the party?"
+    texts = [question, question.replace("Tom", "Ann"), "So " + once.replace("Mia", "Leo"),
+             question.replace("Tom has", "Ann has").replace("Tom buys", "Zoe buys"), question.lower()]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, question), (2, once)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity
+             for r in decontamination.contaminated(df, benchmark).collect()}
+    # In lower case, the two windows that hold the name inside the last sentence differ.
+    assert found == {(0, 1): 1.0, (1, 1): 1.0, (2, 2): 1.0, (4, 1): 0.8}
