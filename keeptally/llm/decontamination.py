@@ -5,12 +5,14 @@ are lower-cased and lose the punctuation around them. A capitalised word that st
 is looked up both as a name and as a word. Windows of template words are looked
 up in the hashed windows of the benchmark. A question counts as found where enough of its
 windows occur in a document and its slots are filled consistently: a value that the question
-repeats must be replaced by one and the same value.
+repeats must be replaced by one and the same value. Copies of a question in one document may
+have different values.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -160,11 +162,32 @@ class Benchmark:
         found: list[list[dict]] = [[] for _ in texts]
         for (text, item), pairs in hits.items():
             if len({p for _, p in pairs}) >= SIMILARITY * self.windows[item]:
-                share = self.consistent_share(words[text], item, sorted(pairs))
+                share = self.best_share(words[text], item, sorted(pairs))
                 if share >= SIMILARITY:
                     found[text].append({"item_id": self.ids[item], "similarity": share})
         return found
 
+    def best_share(self, words: list[str], item: int, pairs: list[tuple[int, int]]) -> float:
+        """Largest consistent share of the whole text or of one occurrence of the question.
+
+        An occurrence has the hits that place the question's start at one word, or at most a
+        question's length after it, as where words were put in. Copies that follow each other
+        start further apart, so each keeps its own values. A question in scattered parts shows
+        only in the whole text.
+        """
+        best = self.consistent_share(words, item, pairs)
+        by_start = sorted(pairs, key=lambda pair: pair[0] - pair[1])
+        starts = [at - place for at, place in by_start]
+        for start in dict.fromkeys(starts):
+            first = bisect_left(starts, start)
+            for reach in (1, len(self.words[item])):
+                hits = by_start[first:bisect_left(starts, start + reach)]
+                if best == 1:
+                    return best
+                if len({place for _, place in hits}) > best * self.windows[item]:
+                    best = max(best, self.consistent_share(words, item, hits))
+        return best
+
     def consistent_share(self, words: list[str], item: int, pairs: list[tuple[int, int]]) -> float:
         """Share of a question's windows found whose slots agree on one value for each value.
 

@@ -107,3 +107,17 @@ def test_names_that_start_sentences_can_be_changed(spark):
              for r in decontamination.contaminated(df, benchmark).collect()}
     # In lower case, the two windows that hold the name inside the last sentence differ.
     assert found == {(0, 1): 1.0, (1, 1): 1.0, (2, 2): 1.0, (4, 1): 0.8}
+
+
+def test_copies_of_a_question_may_have_different_values(spark):
+    asked = ("{3} has {0} apples and gives {1} apples to {2}. How many of the {0} apples does {3} "
+             "keep after {4} days if {2} eats {1} of them every day?")
+    copies = [asked.format(20, 7, "Zed", "Carla", 8), asked.format(100, 9, "Dora", "Zoe", 6)]
+    longer = [c.replace("apples does", "red apples does") for c in copies]
+    texts = [" ".join(copies), " Then: ".join(copies * 3), " ".join(longer),
+             asked.format(20, 7, "Zed", "Carla", 8).replace("of the 20", "of the 21").replace(
+                 "does Carla", "does Emil").replace("if Zed eats 7", "if Gus eats 8")]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, asked.format(12, 5, "Ben", "Anna", 3))], "item_id long, text string")
+    found = {r.doc_id: r.similarity for r in decontamination.contaminated(df, benchmark).collect()}
+    assert found == {0: 1.0, 1: 1.0, 2: 22 / 26}
