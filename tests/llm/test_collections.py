@@ -163,3 +163,22 @@ def test_language_model_beats_single_word_counts_on_held_out_texts(spark):
             math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words), rel_tol=1e-9)
     held_out = [r for r in found.values() if r.held_out]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_language_model_tells_word_order(spark):
+    rng = random.Random(8)
+    after = {w: rng.sample("abcdefghijklmnopqrst", 3) for w in "abcdefghijklmnopqrst"}
+    rows = []
+    for i in range(0, 600, 2):
+        words = ["a"]
+        while len(words) < 40:
+            words.append(rng.choice(after[words[-1]]))
+        rows += [(i, i % 10 == 0, " ".join(words)), (i + 1, True, " ".join(rng.sample(words, 40)))]
+    df = spark.createDataFrame(rows, "doc_id long, apart boolean, text string").repartition(3)
+    found = {r.doc_id: r for r in language_model.score(df, ~F.col("apart")).collect()}
+    assert len(found) == 600
+    for i in range(0, 600, 10):
+        assert math.isclose(found[i].base_score, found[i + 1].base_score)
+        assert found[i].score > found[i + 1].score + 5
+    assert language_model.score(df.limit(0), ~F.col("apart")).count() == 0
+    assert language_model.score(df, F.lit(False)).where("score is null and n_known = 0").count() == 600
