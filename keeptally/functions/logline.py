@@ -73,6 +73,7 @@ def with_line_fields(df: DataFrame, value: str = "value") -> DataFrame:
             .drop("_line_parts"))
 
 
+_FIXED_MESSAGES = {"restored_start": RESTORED_START, "cold_start": COLD_START}
 # Messages with fields: (kind, fixed prefix, whole-message pattern, fields as name/age/amount).
 _FIELD_MESSAGES = [
     ("created", "Created a new user with name ", CREATED, "$1\u0000$2\u0000"),
@@ -86,6 +87,19 @@ _FIELD_MESSAGES = [
 ]
 
 
+def may_be_of_kinds(value: Column, kinds: tuple[str, ...]) -> Column:
+    """Whether a raw line holds the fixed text of a message of some kinds.
+
+    Every line of these kinds does, and few others; the test costs far less than parsing.
+    """
+    texts = {prefix for kind, prefix, _, _ in _FIELD_MESSAGES if kind in kinds}
+    texts |= {text for kind, text in _FIXED_MESSAGES.items() if kind in kinds}
+    found = F.lit(False)
+    for text in sorted(texts):
+        found = found | value.contains(text)
+    return found | F.lower(value).contains(SAVEPOINT_PREFIX) if "savepoint" in kinds else found
+
+
 def with_message_kind(df: DataFrame, message: str = "message") -> DataFrame:
     """Add ``kind, name, age, amount`` of the message in column ``message``.
 

@@ -38,6 +38,7 @@ def asof_lookup(
     tiebreak: list[Column] | None = None,
     bucket: str = "1 day",
     then_by: tuple[list[Column], list[Column]] | None = None,
+    first_by: list[Column] | None = None,
 ) -> DataFrame:
     """Add struct column ``out`` holding ``match`` fields of the right row found for each left row.
 
@@ -50,6 +51,9 @@ def asof_lookup(
     ``then_by`` extends the order past time with further columns, given for the
     left and the right side: rows are then compared on ``(time, *then_by)``, so a
     right row at the same time but an earlier ``then_by`` value comes before.
+
+    ``first_by`` changes which of the qualifying right rows is taken: the one with the
+    greatest (forward: smallest) such values, and only among equals the nearest in time.
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
@@ -61,6 +65,7 @@ def asof_lookup(
     left_tag, right_tag = (1, 0) if right_first else (0, 1)
 
     packed = F.struct(
+        *[c.alias(f"_by{i}") for i, c in enumerate(first_by or [])],
         right_ts.alias("ts"),
         *[t.alias(f"_then{i}") for i, t in enumerate(right_then)],
         *[t.alias(f"_tb{i}") for i, t in enumerate(tiebreak)],

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keeptally.functions.logline import with_line_fields, with_message_kind
+from keeptally.functions.logline import may_be_of_kinds, with_line_fields, with_message_kind
 from keeptally.functions.periods import period_start, utc_date
 from keeptally.operators.asof import asof_lookup
 from keeptally.sources.tables import read_table
@@ -47,21 +47,24 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def ingest_frames(lines: DataFrame, kinds: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(parsed lines, quarantined lines) of the log loading job.
 
-    With ``kinds``, only lines of those kinds: equal lines are of one kind, so the others are
-    left out before repeats are looked for, and never shuffled.
+    With ``kinds``, only lines of those kinds. Raw lines without the fixed text of such a message
+    are left out first, so they are neither parsed nor shuffled. The kind itself is tested last:
+    put before the shuffle, Spark would copy the whole parser into the filter.
 
     Lines are parsed where they are read, then reduced to one per (app,
     value) keeping the smallest line_id with its parsed fields, so each line is
     parsed once and the shuffle carries it once.
     """
-    parsed = parse_lines(lines, keep=("received_ts", "value"))
     if kinds:
-        parsed = parsed.where(F.col("kind").isin(*kinds))
+        lines = lines.where(may_be_of_kinds(F.col("value"), kinds))
+    parsed = parse_lines(lines, keep=("received_ts", "value"))
     fields = [c for c in parsed.columns if c not in ("app", "value")]
     kept = (parsed.groupBy("app", "value")
             .agg(F.min_by(F.struct(*fields), F.col("line_id")).alias("k"))
             .select("app", "value", "k.*"))
     good = kept.where("parsed").select(*PARSED_COLUMNS)
+    if kinds:
+        good = good.where(F.col("kind").isin(*kinds))
     bad = kept.where(~F.col("parsed")).select("line_id", "app", "received_ts", "value")
     return good, bad
 

@@ -65,21 +65,11 @@ def restore_report(spark: SparkSession, base_dir: str) -> DataFrame:
                                 valid_records(read_table(spark, base_dir, "user_records")))
 
 
-def state_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each run's parent run (where its restored snapshot was cut) and its root and depth.
-
-    Ancestors are found by pointer doubling: each round replaces a run's pointer
-    by its pointer's pointer, so a chain of length d resolves in about log2(d)
-    rounds of one small join each. Each round's result is checkpointed to the
-    shared folder so the plan does not grow with the chain.
-    """
-    from keeptally.plans.snapshots import restore_point
-
-    runs = read_table(spark, base_dir, "app_runs")
-    points = restore_point(spark, base_dir).where(F.col("status") == "restored").select(
-        "run_id", "cut_ts")
+def parent_runs(runs: DataFrame, points: DataFrame) -> DataFrame:
+    """``(run_id, app, parent_run_id)``: the run in which each run's restored snapshot was cut."""
+    restored = points.where(F.col("status") == "restored").select("run_id", "cut_ts")
     # Reused by several lookups below: cut its lineage once instead of replanning it.
-    cuts = materialize(runs.select("run_id", "app").join(points, "run_id"))
+    cuts = materialize(runs.select("run_id", "app").join(restored, "run_id"))
     # The run during which the snapshot was cut (the latest started, if several) ...
     windows = runs.select(F.col("run_id").alias("cand_id"), "app", "started_ts", "stopped_ts")
     inside = events_in_windows(cuts.withColumnRenamed("run_id", "child_id"), windows, ["app"],
@@ -94,32 +84,48 @@ def state_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
     parents = (before.join(during, before["run_id"] == during["child_id"], "left")
                .select("run_id", F.coalesce(F.col("_during"), F.col("_before.run_id"))
                        .alias("parent_run_id")))
-    nodes = materialize(runs.select("run_id", "app").join(parents, "run_id", "left"))
-    roots = ancestor_roots(spark, nodes.select("run_id", "parent_run_id"))
+    return materialize(runs.select("run_id", "app").join(parents, "run_id", "left"))
+
+
+def state_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run's parent run (where its restored snapshot was cut) and its root and depth."""
+    from keeptally.plans.snapshots import restore_point
+
+    nodes = parent_runs(read_table(spark, base_dir, "app_runs"), restore_point(spark, base_dir))
+    edges = nodes.withColumn("steps", F.array(F.lit(1).cast("bigint")))
+    roots = sums_to_root(edges, "steps").withColumn("depth", F.col("steps")[0].cast("int"))
     return nodes.join(roots, "run_id").select("run_id", "app", "parent_run_id", "root_run_id",
                                               "depth")
 
 
-def ancestor_roots(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(run_id, root_run_id, depth)`` of a forest given ``(run_id, parent_run_id)``."""
+def sums_to_root(edges: DataFrame, value: str, max_rounds: int = 64) -> DataFrame:
+    """``(run_id, root_run_id, value)`` of a forest given ``(run_id, parent_run_id, value)``.
+
+    ``value`` is an array of whole numbers that belongs to the step from a run to its parent; the
+    result adds it up entry by entry along the whole way to the root, whose own doesn't count.
+
+    Each round replaces a run's pointer by its pointer's pointer and adds the sums of both ways, so
+    a chain of length d resolves in about log2(d) rounds of one small join each. Each round's
+    result is checkpointed to the shared folder so the plan does not grow with the chain.
+    """
+    none = F.transform(value, lambda _: F.lit(0).cast("bigint"))
     state = materialize(edges.select(
         "run_id", F.coalesce("parent_run_id", "run_id").alias("ptr"),
-        F.when(F.col("parent_run_id").isNull(), 0).otherwise(1).alias("dist")))
+        F.when(F.col("parent_run_id").isNull(), none).otherwise(F.col(value)).alias(value)))
     for _ in range(max_rounds):
         nxt = state.alias("a").join(state.alias("b"), F.col("a.ptr") == F.col("b.run_id"), "left")
-        moved = nxt.select(
+        both = F.zip_with(f"a.{value}", f"b.{value}", lambda x, y: x + F.coalesce(y, F.lit(0)))
+        moved = materialize(nxt.select(
             F.col("a.run_id").alias("run_id"),
             F.coalesce(F.col("b.ptr"), F.col("a.ptr")).alias("ptr"),
-            (F.col("a.dist") + F.coalesce(F.col("b.dist"), F.lit(0))).alias("dist"),
-            (F.coalesce(F.col("b.ptr"), F.col("a.ptr")) != F.col("a.ptr")).alias("_changed"))
-        moved = materialize(moved)
+            F.when(F.col("b.run_id").isNull(), F.col(f"a.{value}")).otherwise(both).alias(value),
+            (F.coalesce(F.col("b.ptr"), F.col("a.ptr")) != F.col("a.ptr")).alias("_changed")))
         state = moved.drop("_changed")
         if moved.where("_changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError("ancestor chains did not resolve; is there a cycle?")
-    return state.select("run_id", F.col("ptr").alias("root_run_id"),
-                        F.col("dist").cast("int").alias("depth"))
+    return state.select("run_id", F.col("ptr").alias("root_run_id"), value)
 
 
 def run_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,7 +207,7 @@ def restart_and_verify(spark: SparkSession, base_dir: str,
                        start_grace: str = "5 minutes") -> DataFrame:
     """Each start's restore decision and restored total against what the app logged."""
     from keeptally.functions.periods import period_micros
-    from keeptally.plans.logs import log_ingest
+    from keeptally.plans.logs import lines_of_kinds
     from keeptally.plans.snapshots import restore_point
     from keeptally.plans.users import valid_records
 
@@ -209,7 +215,7 @@ def restart_and_verify(spark: SparkSession, base_dir: str,
     points = restore_point(spark, base_dir)
     report = restore_report_frame(runs, points,
                                   valid_records(read_table(spark, base_dir, "user_records")))
-    starts = log_ingest(spark, base_dir).where(F.col("kind").isin("cold_start", "restored_start"))
+    starts = lines_of_kinds(spark, base_dir, "cold_start", "restored_start")
     found = asof_lookup(
         runs.select("run_id", "app", "started_ts"), starts, ["app"], F.col("started_ts"),
         F.col("ts"), {"line_id": F.col("line_id"), "kind": F.col("kind")}, "_line",

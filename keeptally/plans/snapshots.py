@@ -261,6 +261,23 @@ def restore_point(spark: SparkSession, base_dir: str) -> DataFrame:
                                            snapshot_expiry_times(spark, base_dir)))
 
 
+def snapshots_before(retention: DataFrame, moments: DataFrame) -> DataFrame:
+    """Per app of ``moments`` (``app, ts``), its latest retained snapshot cut at or before ``ts``.
+
+    Ties go to the greater name. Applications without such a snapshot have no row.
+    """
+    return (retention.where("retained").join(moments, "app").where(F.col("cut_ts") <= F.col("ts"))
+            .groupBy("app").agg(F.max(F.struct("cut_ts", "snapshot_name")).alias("s"))
+            .select("app", "s.snapshot_name", "s.cut_ts"))
+
+
+def snapshots_back(retention: DataFrame, records: DataFrame, back: str = "1 hour") -> DataFrame:
+    """Per app, its latest retained snapshot at least ``back`` older than its latest valid record."""
+    latest = records.groupBy("app").agg(F.max("ingest_ts").alias("ts"))
+    return snapshots_before(retention, latest.withColumn(
+        "ts", F.timestamp_micros(F.unix_micros("ts") - period_micros(back))))
+
+
 # DuckDB statements stating what the snapshot jobs return.
 AUDIT_SQL = """
 status_pts AS (SELECT app, ts, bool_or(upper(trim(status)) = 'RUNNING') AS up
@@ -403,8 +420,8 @@ def resume_frame(rows: DataFrame, catalog: DataFrame, snapshot_name: str,
 
     ``state`` is a table of snapshots' states as ``snapshot_state`` returns it; its amounts
     are the starting counts, and records after the snapshot's cut are counted on top of them.
-    Without it the state is worked out from the records. Only the rows of the snapshot's own
-    application are read.
+    Without it the state is worked out from the records. A record belongs to the application that
+    it was first delivered to, so all deliveries of the application's records are looked at.
     """
     from keeptally.plans.users import count_users, valid_records
 
@@ -413,7 +430,9 @@ def resume_frame(rows: DataFrame, catalog: DataFrame, snapshot_name: str,
     found = snapshot.select("app", F.unix_micros("cut_ts").alias("cut_us")).first()
     if found is None:
         raise ValueError(f"unknown snapshot {snapshot_name!r}")
-    records = valid_records(rows.where(F.col("app") == found.app))
+    own_ids = rows.where(F.col("app") == found.app).select("record_id")
+    records = valid_records(rows.join(own_ids, "record_id", "left_semi")).where(
+        F.col("app") == found.app)
     if state is None:
         state = snapshot_state_frame(snapshot, records)
     own = state.where(F.col("snapshot_name") == snapshot_name)

@@ -16,9 +16,8 @@ from keeptally.plans.monitoring import DEFAULT_DURATION_THRESHOLD_MS, alarm_rows
 from keeptally.plans.snapshots import audit_frame
 from keeptally.sources.tables import SCHEMAS
 from keeptally.streaming.tables import upsert_version, write_partition
-from keeptally.streaming.triggers import trigger
+from keeptally.streaming.triggers import keep_state_on_disk, trigger
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ALARM_SCHEMA = ("app STRING, alarm STRING, period_start TIMESTAMP, observed BIGINT, "
                 "threshold BIGINT, state STRING")
 RECORD_COUNT_SCHEMA = "app STRING, period_start TIMESTAMP, sent DOUBLE, received DOUBLE, matches BOOLEAN"
@@ -108,6 +107,7 @@ def start_alarm_stream(spark: SparkSession, landing_dir: str, apps: DataFrame, t
     attempt revises its period instead of being dropped. Update mode emits the
     revised periods, which are upserted into the alarm table.
     """
+    keep_state_on_disk(spark)
     ops = file_stream(spark, "state_operations", landing_dir, max_files_per_trigger)
     per_period = ops.groupBy("app", "kind", period_start(F.col("started_ts"), period)
                              .alias("period_start")).agg(
@@ -170,7 +170,7 @@ def start_record_count_stream(spark: SparkSession, landing_dir: str, table_dir:
                               max_files_per_trigger: int = 1,
                               every: str | None = None) -> StreamingQuery:
     """Keep hourly sent and received counts current as metric points stream in, late ones too."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    keep_state_on_disk(spark)
     size = period_micros(period)
     points = (file_stream(spark, "metric_points", landing_dir, max_files_per_trigger)
               .where(F.col("metric").isin("records_in", "records_out"))

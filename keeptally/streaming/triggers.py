@@ -1,7 +1,19 @@
-"""When a stream reads its input: once, or again and again until it is stopped."""
+"""How a stream runs: when it reads its input, and where it keeps its state."""
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams of the session keep their state in RocksDB instead of the executors' memory.
+
+    The counting jobs remember every record id, more than any heap holds.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
 
 def trigger(every: str | None) -> dict[str, str | bool]:
     """Arguments for a stream writer's ``trigger``.

@@ -30,7 +30,7 @@ from keeptally.plans.users import DEFAULT_BUCKET, USER_SERVICE_COLUMNS, count_us
 from keeptally.session import materialize
 from keeptally.sources.tables import SCHEMAS
 from keeptally.streaming.tables import path_exists, read_partition, read_table, write_partition
-from keeptally.streaming.triggers import trigger
+from keeptally.streaming.triggers import keep_state_on_disk, trigger
 
 APP_STATE_SCHEMA = "app STRING, total_users BIGINT"
 AGE_STATE_SCHEMA = "app STRING, age INT, amount BIGINT"
@@ -61,13 +61,15 @@ class CountingLayout:
         return f"{self.root}/checkpoint"
 
 
-def first_delivery_updates(stream: DataFrame) -> DataFrame:
+def first_delivery_updates(stream: DataFrame, *more: str) -> DataFrame:
     """Streaming aggregation: per record, its first delivery, and whether it is new in this batch.
 
-    Within a batch the current time is fixed, also when the batch is replayed.
+    Within a batch the current time is fixed, also when the batch is replayed. The delivery has
+    the columns that counting needs and those named in ``more``.
     """
+    keep_state_on_disk(stream.sparkSession)
     return (stream.withColumn("batch_ts", F.current_timestamp()).groupBy("record_id").agg(
-        F.min(F.struct("ingest_ts", "source_file", "app", "age")).alias("first"),
+        F.min(F.struct("ingest_ts", "source_file", "app", "age", *more)).alias("first"),
         F.min("batch_ts").alias("first_batch_ts"), F.max("batch_ts").alias("last_batch_ts"))
         .select("record_id", "first",
                 (F.col("first_batch_ts") == F.col("last_batch_ts")).alias("is_new")))
@@ -182,8 +184,9 @@ def start_from_snapshot(spark: SparkSession, landing_dir: str, layout: CountingL
     """Start the counting job afresh, in a new checkpoint, from a snapshot's state.
 
     The snapshot's per-age amounts and total are the initial counts; the stream
-    reads the snapshot's application from the start of the landing area and
-    counts only records first delivered after the snapshot's cut. The old
+    reads the landing area from its start and counts only records first delivered
+    to the snapshot's application after its cut. Deliveries to other applications
+    are remembered too, since they may be a record's first. The old
     checkpoint is never touched. An unknown snapshot name is an error.
     """
     snap = catalog.where(F.col("snapshot_name") == snapshot_name).select("app", "cut_ts")
@@ -194,10 +197,8 @@ def start_from_snapshot(spark: SparkSession, landing_dir: str, layout: CountingL
                                     "app", "left")
             .select("app", F.coalesce("total_users", F.lit(0)).cast("bigint").alias("total_users")))
     ages = own.select("app", "age", F.col("amount").cast("bigint").alias("amount"))
-    # The catalog holds each snapshot name once, so ``snap`` is a single row.
     stream = (spark.readStream.schema(SCHEMAS["user_records"])
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
-              .join(F.broadcast(snap.select("app")), "app"))
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
     batch = CountBatch(layout, start_state=(apps, ages), counted_from=snap)
     return (first_delivery_updates(stream).writeStream.queryName("resumed_user_service")
             .outputMode("update").foreachBatch(batch)

@@ -74,7 +74,22 @@ def test_only_whole_json_objects_count_as_attributes(spark):
 
     from keeptally.functions.attrs import attrs_is_object
 
-    texts = ['{"producer":"a"}', '\n {"producer":"a"} ', '{"producer":"a"} junk', "[1]", '{"a":', "3"]
+    good = ['{"producer":"a"}', '\n {"producer":"a"} ', '{"b":1,"b":[{"c":2}]}', "{}"]
+    bad = ['{"producer":"a"} junk', '{"producer":"a"} }', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{}],[{}",
+           "[1]", '{"a":', "3", "", "{'a':1}", None]
+    texts = good + bad
     rows = spark.createDataFrame([(t,) for t in texts], "attrs string")
     assert [r[0] for r in rows.select(attrs_is_object(F.col("attrs"))).collect()] == [
-        True, True, False, False, False, False]
+        True] * len(good) + [False] * len(bad)
+
+
+def test_only_strings_are_producers(spark):
+    from pyspark.sql import functions as F
+
+    from keeptally.functions.attrs import attrs_string_field
+
+    texts = {'{"producer":"a"}': "a", '{"producer":3}': None, '{"producer":null}': None, "{}": None,
+             '{"producer":"a"} }': None, '{"x":{"producer":"b"}}': None, '{"y":1,"y":2,"producer":""}': ""}
+    rows = spark.createDataFrame([(t,) for t in texts], "attrs string")
+    read = rows.select("attrs", attrs_string_field(F.col("attrs"), "producer").alias("producer"))
+    assert {r.attrs: r.producer for r in read.collect()} == texts

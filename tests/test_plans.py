@@ -49,3 +49,5 @@ def test_log_lines_are_filtered_by_kind_before_the_shuffle(spark, small_dir, job
     scan = next(i for i, line in enumerate(plan) if "value#" in line and "Relation" in line)
     above = [line for line in plan[:scan] if "Filter" in line or "Aggregate" in line]
     assert "Filter" in above[-1] and "value#" in above[-1]
+    # The parser stands in the plan once or twice, not once for each use of each of its fields.
+    assert sum(line.count("regexp_replace") for line in plan) <= 40

@@ -7,12 +7,17 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from keeptally.operators.running import bucketed_running_counts
+from keeptally.plans.snapshots import resume_frame
 from keeptally.plans.users import user_service_frame
 from keeptally.sources.tables import SCHEMAS
+from keeptally.streaming.keyed_count import (KeyedLayout, export_keyed_counts, keyed_counts,
+                                              start_from_counts, start_keyed_count_stream)
 from keeptally.streaming.operations import start_log_parse_stream
-from keeptally.streaming.user_counts import (CountBatch, CountingLayout, counted_rows,
-                                             export_counts, start_user_service_stream)
+from keeptally.streaming.user_counts import (CountBatch, CountingLayout, counted_rows, export_counts,
+                                             start_from_snapshot, start_user_service_stream)
 
 ROW_SCHEMA = ("record_id BIGINT, app STRING, event_ts TIMESTAMP, ingest_ts TIMESTAMP, "
               "name STRING, age INT, source_file STRING, attrs STRING")
@@ -83,23 +88,85 @@ def test_stream_equals_batch_across_a_crash(spark):
     assert state == {("a", 3): (3, 4), ("a", 8): (1, 4), ("b", 7): (2, 3), ("b", 2): (1, 3)}
 
 
-def test_keyed_counter_state_exports_after_a_batch(spark):
-    from keeptally.streaming.keyed_count import export_keyed_state, start_keyed_count_stream
-
+def count_by(spark, files, keys, start=None):
+    """Rows counted by the keys, the stream being stopped after each file, and their layout."""
     work = tempfile.mkdtemp()
-    landing = os.path.join(work, "landing")
-    land(spark, landing, FILES)
-    ckpt = os.path.join(work, "checkpoint")
-    start_keyed_count_stream(spark, landing, os.path.join(work, "sink"), ckpt).awaitTermination()
-    rows = {(r.record_id, r.app, r.age, r.amount)
-            for r in spark.read.parquet(os.path.join(work, "sink")).collect()}
-    assert rows == {(1, "a", 3, 1), (2, "a", 3, 2), (7, "a", 3, 3), (4, "a", 8, 1),
-                    (3, "b", 7, 1), (6, "b", 7, 2), (9, "b", 2, 1)}
-    first = {(r.app, r.age): (r.amount, r.total_users)
-             for r in export_keyed_state(spark, ckpt, 0, "after-first").collect()}
-    assert first == {("a", 3): (2, 2), ("b", 7): (1, 1)}
-    last = {(r.app, r.age): r.amount for r in export_keyed_state(spark, ckpt, 2, "last").collect()}
-    assert last == {("a", 3): 3, ("a", 8): 1, ("b", 7): 2, ("b", 2): 1}
+    layout = KeyedLayout(os.path.join(work, "job"), keys)
+    if start:
+        start_from_counts(*start, layout)
+    for n in range(1, len(files) + 1):
+        land(spark, os.path.join(work, "landing"), files[:n])
+        start_keyed_count_stream(spark, os.path.join(work, "landing"), layout).awaitTermination()
+    return keyed_counts(spark, layout), layout
+
+
+def test_keyed_counts_continue_and_export_after_a_batch(spark):
+    rows, layout = count_by(spark, FILES, ("app", "age"))
+    assert {(r.record_id, r.app, r.age, r.amount) for r in rows.collect()} == {
+        (1, "a", 3, 1), (2, "a", 3, 2), (7, "a", 3, 3), (4, "a", 8, 1), (3, "b", 7, 1), (6, "b", 7, 2),
+        (9, "b", 2, 1)}
+    export = lambda batch: {tuple(r) for r in export_keyed_counts(spark, layout, batch).collect()}
+    assert export(0) == {("a", 3, 2), ("b", 7, 1)}
+    assert export(2) == {("a", 3, 3), ("a", 8, 1), ("b", 7, 2), ("b", 2, 1)}
+    with pytest.raises(ValueError, match="not committed"):
+        export(9)
+    with pytest.raises(ValueError, match="has begun"):
+        start_from_counts(export_keyed_counts(spark, layout, 0), rows, layout)
+
+
+def test_one_count_over_all_records_is_spread_over_tasks(spark):
+    rows, _ = count_by(spark, FILES, ())
+    assert sorted((r.amount, r.record_id) for r in rows.collect()) == list(
+        enumerate([1, 2, 3, 4, 6, 7, 9], start=1))
+    counted = bucketed_running_counts(
+        rows.select("record_id", "ingest_ts").withColumn("key", F.lit(0)), {"n": ["key"]},
+        [F.col("record_id")], F.col("record_id"))
+    plan = counted._jdf.queryExecution().executedPlan().toString().splitlines()
+    single = [i for i, line in enumerate(plan) if "SinglePartition" in line]
+    # Only the table of bucket sizes meets in one task.
+    assert single and all("HashAggregate" in plan[i + 1] for i in single)
+
+
+def test_null_is_a_key_of_its_own(spark):
+    told = lambda r, attrs: (*r[:7], attrs)
+    rows, _ = count_by(spark, [[told(r, '{"producer":"p"}' if r[0] % 2 else None) for r in f]
+                               for f in FILES], ("producer",))
+    assert {(r.record_id, r.producer, r.amount) for r in rows.collect()} == {
+        (1, "p", 1), (3, "p", 2), (7, "p", 3), (9, "p", 4), (2, None, 1), (4, None, 2), (6, None, 3)}
+
+
+# Redeliveries that carry another age or application than the first delivery did.
+CHANGED = [[row(1, "a", 1, None, "f1"), row(2, "a", 2, 3, "f1"), row(3, "b", 3, 3, "f1")],
+           [row(1, "a", 10, 3, "f2"), row(2, "a", 11, 4, "f2"), row(3, "a", 12, 3, "f2"),
+            row(4, "a", 13, 3, "f2")]]
+
+
+def test_a_redelivery_with_other_values_never_counts(spark):
+    rows, _ = count_by(spark, CHANGED, ("app", "age"))
+    assert {(r.record_id, r.app, r.age, r.amount) for r in rows.collect()} == {
+        (2, "a", 3, 1), (3, "b", 3, 1), (4, "a", 3, 2)}
+    landed = spark.createDataFrame([r for f in CHANGED for r in f], ROW_SCHEMA)
+    catalog = spark.createDataFrame([("s", "a", T0 + dt.timedelta(seconds=1))],
+                                    "snapshot_name STRING, app STRING, cut_ts TIMESTAMP")
+    expected = [(2, "a", 1), (4, "a", 2)]
+    resumed = resume_frame(landed, catalog, "s").collect()
+    assert sorted((r.record_id, r.app, r.total_users) for r in resumed) == expected
+    work = tempfile.mkdtemp()
+    land(spark, os.path.join(work, "landing"), CHANGED)
+    layout = CountingLayout(os.path.join(work, "job"))
+    state = spark.createDataFrame([], "snapshot_name STRING, app STRING, age INT, amount BIGINT, total_users BIGINT")
+    start_from_snapshot(spark, os.path.join(work, "landing"), layout, "s", catalog, state).awaitTermination()
+    assert sorted((r.record_id, r.app, r.total_users)
+                  for r in counted_rows(spark, layout).collect()) == expected
+
+
+def test_a_count_goes_on_from_stored_snapshots_as_they_are(spark):
+    stored = spark.createDataFrame([("a", 3, 100)], "app STRING, age INT, amount BIGINT")
+    cuts = spark.createDataFrame([("a", "s", T0 + dt.timedelta(seconds=2))],
+                                 "app STRING, snapshot_name STRING, cut_ts TIMESTAMP")
+    rows, _ = count_by(spark, FILES, ("app", "age"), start=(stored, cuts))
+    assert {(r.record_id, r.amount) for r in rows.collect()} == {
+        (7, 101), (4, 1), (3, 1), (6, 2), (9, 1)}
 
 
 def test_records_arriving_at_the_same_time_in_two_files_are_all_counted(spark):
