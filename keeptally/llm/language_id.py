@@ -24,6 +24,7 @@ EMBEDDING = 8
 WINDOW = 128
 UNDETERMINED = "und"
 SLICE_BYTES = 1 << 20
+WINDOWS_AT_ONCE = 16_384
 
 
 @dataclass
@@ -81,7 +82,17 @@ def responses(net: Network, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def largest_responses(net: Network, data: np.ndarray) -> np.ndarray:
-    """As ``responses``, without positions: all that prediction needs."""
+    """As ``responses``, without positions: all that prediction needs.
+
+    Windows are worked through in blocks, so a very long text takes no more memory than many short.
+    """
+    count = len(data) // WINDOW - 1
+    return np.concatenate([
+        _largest_in_block(net, data[start * WINDOW:(min(start + WINDOWS_AT_ONCE, count) + 1) * WINDOW])
+        for start in range(0, max(count, 1), WINDOWS_AT_ONCE)])
+
+
+def _largest_in_block(net: Network, data: np.ndarray) -> np.ndarray:
     width = max(WIDTHS)
     count = len(data) // WINDOW - 1
     embedded = net.embedding[data]
@@ -168,15 +179,15 @@ def labelled_excerpts(df: DataFrame, id: str, text: str, language: str,
     Languages are counted first, so the sample has a bounded size however many documents,
     partitions or copies there are.
     """
-    labelled = df.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    counts = labelled.groupBy(F.col(language).alias("of_language")).count()
-    draw = F.pmod(F.xxhash64(F.col(id), F.lit("draw")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    length = F.greatest(F.length(text) - excerpt, F.lit(0))
-    place = F.pmod(F.xxhash64(F.col(id), F.lit("place")), F.lit(1 << 30)) % (length + 1)
-    return (labelled.join(F.broadcast(counts), F.col(language) == F.col("of_language"))
-            .where(draw * F.col("count") < per_language)
-            .select(F.col(language).alias("language"),
-                    F.col(text).substr((place + 1).cast("int"), F.lit(excerpt)).alias("excerpt")))
+    labelled = df.select(F.col(id).alias("id"), F.col(text).alias("text"),
+                         F.col(language).alias("language")).dropna(subset=["text", "language"])
+    counts = labelled.groupBy("language").agg(F.count("*").alias("n"))
+    draw = F.pmod(F.xxhash64("id", F.lit("draw")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    length = F.greatest(F.length("text") - excerpt, F.lit(0))
+    place = F.pmod(F.xxhash64("id", F.lit("place")), F.lit(1 << 30)) % (length + 1)
+    return (labelled.join(F.broadcast(counts), "language").where(draw * F.col("n") < per_language)
+            .select("language", F.col("text").substr((place + 1).cast("int"), F.lit(excerpt))
+                    .alias("excerpt")))
 
 
 def fit(df: DataFrame, id: str = "doc_id", text: str = "text", language: str = "lang",
@@ -224,13 +235,18 @@ def drop_unidentified(df: DataFrame, id: str = "doc_id", text: str = "text",
     """Keep documents written in a language, told by a network fitted on those labelled.
 
     Null texts, texts without letters and texts that score below ``min_score`` in every
-    language go. A missing label is filled in with the prediction.
+    language go. A missing label is filled in with the prediction. If no text is labelled there
+    is nothing to compare with, and all texts with letters stay. Other columns are kept.
     """
-    found = identify(df, fit(df, id, text, language), text, "_identified")
-    return (found.where((F.col("_identified.lang") != UNDETERMINED)
-                        & (F.col("_identified.score") >= min_score))
-            .withColumn(language, F.coalesce(F.col(language), F.col("_identified.lang")))
-            .drop("_identified"))
+    net = fit(df, id, text, language)
+    if net is None:
+        return df.where(has_letter(F.col(text)))
+    name = "identified"
+    while name in df.columns:
+        name += "_"
+    found = identify(df, net, text, name)
+    return (found.where((F.col(f"{name}.lang") != UNDETERMINED) & (F.col(f"{name}.score") >= min_score))
+            .withColumn(language, F.coalesce(F.col(language), F.col(f"{name}.lang"))).drop(name))
 
 
 def has_letter(text: Column) -> Column:
