@@ -11,10 +11,11 @@ the next tick; rows past an application's count are never produced.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keeptally.functions.names import canonical_name
 from keeptally.sources.synthetic import synthetic_age, user_count
@@ -62,21 +63,30 @@ def users_due(ticks: DataFrame, apps: DataFrame, seed: int, tick_ms: int) -> Dat
                        canonical_name(age).alias("name"))
 
 
-def start_live_user_stream(spark: SparkSession, apps: DataFrame, sink_dir: str,
+BatchFunction = Callable[[DataFrame, int], None]
+
+
+def written_to(users: DataFrame, sink: str | BatchFunction) -> DataStreamWriter:
+    """A writer of the user stream to a Parquet folder or to a function of each batch."""
+    return (users.writeStream.format("parquet").option("path", sink) if isinstance(sink, str)
+            else users.writeStream.foreachBatch(sink))
+
+
+def start_live_user_stream(spark: SparkSession, apps: DataFrame, sink: str | BatchFunction,
                            checkpoint_dir: str, seed: int,
                            ticks_per_second: int = 1) -> StreamingQuery:
     """Emit each application's users at its own pace, one for every pause, until stopped."""
     if 1000 % ticks_per_second:
         raise ValueError("a tick must last a whole number of milliseconds")
     users = users_due(live_ticks(spark, ticks_per_second), apps, seed, 1000 // ticks_per_second)
-    return (users.writeStream.queryName("live_user_stream").format("parquet")
-            .option("path", sink_dir).option("checkpointLocation", checkpoint_dir).start())
+    return (written_to(users, sink).queryName("live_user_stream")
+            .option("checkpointLocation", checkpoint_dir).start())
 
 
-def run_user_stream(spark: SparkSession, apps: DataFrame, sink_dir: str, checkpoint_dir: str,
+def run_user_stream(spark: SparkSession, apps: DataFrame, sink: str | BatchFunction, checkpoint_dir: str,
                     seed: int, tick_ms: int = 1000, ticks_per_batch: int = 1,
                     max_runs: int | None = None) -> int:
-    """Replay the user stream into a Parquet sink, one micro-batch per run, until every app is done.
+    """Replay the user stream into a sink, one micro-batch per run, until every app is done.
 
     Returns the number of runs made. Each run resumes from the checkpoint.
     """
@@ -84,9 +94,9 @@ def run_user_stream(spark: SparkSession, apps: DataFrame, sink_dir: str, checkpo
     needed_ticks = 0 if last_due is None else -(-int(last_due) // tick_ms)
     runs = 0
     while max_runs is None or runs < max_runs:
-        query = (users_due(replayed_ticks(spark, tick_ms, ticks_per_batch), apps, seed, tick_ms)
-                 .writeStream.queryName("user_stream").format("parquet")
-                 .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
+        users = users_due(replayed_ticks(spark, tick_ms, ticks_per_batch), apps, seed, tick_ms)
+        query = (written_to(users, sink).queryName("user_stream")
+                 .option("checkpointLocation", checkpoint_dir)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
         runs += 1
