@@ -80,6 +80,7 @@ class AlarmBatch:
         self.apps = apps.select("app", F.col("snapshot_alarm_ms").alias("_snap_ms"))
         self.table_dir = table_dir
         self.checkpoint_ms = checkpoint_ms
+        self.written: set[int] = set()
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         joined = updates.join(self.apps, "app", "left")
@@ -93,7 +94,7 @@ class AlarmBatch:
                             F.col("failed"), F.lit(0))
         rows = snap.unionByName(ckpt).unionByName(failed)
         upsert_version(rows, ["app", "alarm", "period_start"], self.table_dir, batch_id,
-                       ALARM_SCHEMA)
+                       ALARM_SCHEMA, self.written)
 
 
 def start_alarm_stream(spark: SparkSession, landing_dir: str, apps: DataFrame, table_dir: str,
@@ -159,10 +160,11 @@ class HourlyRecordCounts(StatefulProcessor):
 class RecordCountBatch:
     def __init__(self, table_dir: str):
         self.table_dir = table_dir
+        self.written: set[int] = set()
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         upsert_version(updates, ["app", "period_start"], self.table_dir, batch_id,
-                       RECORD_COUNT_SCHEMA)
+                       RECORD_COUNT_SCHEMA, self.written)
 
 
 def start_record_count_stream(spark: SparkSession, landing_dir: str, table_dir: str,

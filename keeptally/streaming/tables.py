@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keeptally.session import materialize
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any file system that Spark reads."""
@@ -39,20 +41,30 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return reader.parquet(path)
 
 
-def upsert_version(rows: DataFrame, keys: list[str], root: str, batch_id: int,
-                   schema: str) -> None:
+def upsert_version(rows: DataFrame, keys: list[str], root: str, batch_id: int, schema: str,
+                   written: set[int] | None = None) -> None:
     """Write version ``batch_id`` of a keyed table: version ``batch_id - 1`` with ``rows`` upserted.
 
     Each version is a complete table in partition ``version=N``. A replay of
     batch N rebuilds version N from version N-1 again, so it is idempotent.
     Suits tables of aggregates (one row per app and period), not record-level data.
+
+    ``written`` holds the versions that the running job wrote itself. Those before N-1 are then
+    deleted; a replay needs none of them.
     """
     spark = rows.sparkSession
     prev = read_partition(spark, root, "version", batch_id - 1, schema) if batch_id > 0 else None
-    current = rows.select(*[F.col(c) for c in _names(schema)])
+    # A batch is read twice below; what it takes to compute it is done once.
+    current = materialize(rows.select(*[F.col(c) for c in _names(schema)]))
     if prev is not None:
         current = prev.join(current.select(*keys), keys, "left_anti").unionByName(current)
     write_partition(current, root, "version", batch_id)
+    if written is not None:
+        written.add(batch_id)
+        for old in sorted(v for v in written if v < batch_id - 1):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/version={old}")
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            written.discard(old)
 
 
 def latest_version(spark: SparkSession, root: str, schema: str) -> DataFrame:

@@ -16,6 +16,7 @@ from keeptally.sources.tables import SCHEMAS
 from keeptally.streaming.keyed_count import (KeyedLayout, export_keyed_counts, keyed_counts,
                                               start_from_counts, start_keyed_count_stream)
 from keeptally.streaming.operations import start_log_parse_stream
+from keeptally.streaming.tables import latest_version, upsert_version
 from keeptally.streaming.user_counts import (CountBatch, CountingLayout, counted_rows, export_counts,
                                              start_from_snapshot, start_user_service_stream)
 
@@ -228,3 +229,22 @@ def test_a_live_stream_emits_users_at_the_pace_of_their_application(spark):
         query.stop()
     users = spark.read.parquet(f"{work}/sink").collect()
     assert sorted((r.app, r.seq) for r in users) == [("a", i) for i in range(4)]
+
+
+def test_a_versioned_table_computes_a_batch_once_and_keeps_two_versions(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    written: set[int] = set()
+    for batch in range(4):
+        rows = spark.createDataFrame([(batch % 2, batch)], "k long, v long").select(
+            "k", counted.asNondeterministic()("v").alias("v"))
+        upsert_version(rows, ["k"], str(tmp_path / "t"), batch, "k BIGINT, v BIGINT", written)
+        assert computed.value == batch + 1
+    assert {p.name for p in (tmp_path / "t").iterdir()} == {"version=2", "version=3"}
+    assert sorted(map(tuple, latest_version(spark, str(tmp_path / "t"), "k BIGINT, v BIGINT").collect())) == [
+        (0, 2), (1, 3)]
