@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keeptally.functions.logline import COLD_START, RESTORED_START, format_line
+from keeptally.operators.asof import asof_lookup
 from keeptally.operators.intervals import events_in_windows
 from keeptally.plans.runs import RECORD_BUCKET, parent_runs, sums_to_root
 from keeptally.plans.snapshots import restore_point, state_at_cuts
-from keeptally.plans.users import user_service_frame, valid_records
-from keeptally.session import materialize
+from keeptally.plans.users import count_users, user_service_frame, valid_records
+from keeptally.session import materialize, new_work_dir
 from keeptally.sources.tables import read_table
+from keeptally.streaming.tables import append_new
 
 AGES = range(1, 11)
 
@@ -142,6 +144,80 @@ def lifecycle_log(lifecycle: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id", "app", "ts", format_line(F.col("ts"), "WARN", logger, F.col("message")).alias("line"))
 
 
+# --- records that a cold start or a gap left out --------------------------------------------
+
+def lines_of_descent(parents: DataFrame, runs: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """``(app, run_id)``: the given runs and all runs that their counts come from.
+
+    Each round follows twice as many steps at once as the one before.
+    """
+    found = materialize(runs.select("app", "run_id"))
+    jumps = materialize(parents.where(F.col("parent_run_id").isNotNull()).select(
+        "run_id", F.col("parent_run_id").alias("to")))
+    for _ in range(max_rounds):
+        further = found.join(jumps, "run_id").select("app", F.col("to").alias("run_id"))
+        if further.limit(1).count() == 0:
+            return found
+        found = materialize(found.union(further).distinct())
+        jumps = materialize(jumps.join(jumps.select(F.col("run_id").alias("to"), F.col("to").alias("next")), "to")
+                            .select("run_id", F.col("next").alias("to")))
+    raise RuntimeError("lines of descent did not end; is there a cycle?")
+
+
+def lost_records(runs: DataFrame, parents: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records that the latest run of each app should know of but doesn't, and its final counts.
+
+    A run's state holds its own stretch of arrivals and, up to each snapshot's cut, those of the runs
+    it descends from. ``runs`` is the result of ``run_counts``. Records that arrive after the run's stop
+    only wait for the next start.
+    """
+    latest = materialize(runs.groupBy("app").agg(F.max_by(
+        F.struct("run_id", "until_ts", "after_ts", "start", "before"),
+        F.struct("started_ts", "run_id")).alias("r")).select("app", "r.*"))
+    line = lines_of_descent(parents, latest)
+    stretch = runs.select(F.col("run_id").alias("parent_run_id"), "after_ts", "until_ts")
+    # What a member of the line took over from its parent ends at its own snapshot's cut.
+    handed = (line.join(parents.select("run_id", "parent_run_id"), "run_id")
+              .join(runs.select("run_id", "cut_ts"), "run_id").join(stretch, "parent_run_id")
+              .select("app", "after_ts", F.least("until_ts", "cut_ts").alias("end_ts")))
+    ever = F.lit("9999-01-01 00:00:00").cast("timestamp")
+    held = handed.unionByName(latest.select("app", "after_ts", F.coalesce("until_ts", ever).alias("end_ts")))
+    due = records.join(latest.select("app", "run_id", "until_ts"), "app").where(
+        F.col("until_ts").isNull() | (F.col("ingest_ts") <= F.col("until_ts"))).drop("until_ts")
+    known = asof_lookup(due, held, ["app"], F.col("ingest_ts"), F.col("after_ts"), {"end_ts": F.col("end_ts")},
+                        "_held", strict=True, first_by=[F.col("end_ts")], bucket=RECORD_BUCKET)
+    lost = known.where(~F.coalesce(F.col("_held.end_ts") >= F.col("ingest_ts"), F.lit(False))).drop("_held")
+
+    ends = counts_at(latest.select(F.col("run_id").cast("string").alias("id"), "app", F.greatest(
+        F.coalesce("until_ts", ever), "after_ts").alias("ts")), records)
+    grown = F.zip_with("counts", F.zip_with("start", "before", lambda x, y: x - y), lambda x, y: x + y)
+    final = latest.join(ends.select(F.col("id").cast("bigint").alias("run_id"), "counts"), "run_id").select(
+        "app", "run_id", F.posexplode(grown).alias("at", "amount"))
+    return lost, final.select("app", "run_id", (F.col("at") + 1).alias("age"), "amount")
+
+
+def lost_record_backfill(spark: SparkSession, base_dir: str, state_path: str | None = None) -> DataFrame:
+    """Count the lost records of every application on top of its latest run's counts.
+
+    The mended counts are added to the table of snapshot states at ``state_path`` (a new one, if not
+    given) as snapshot ``backfill-<run_id>``. Snapshots there stay as they are; a rerun adds nothing.
+    """
+    records = materialize(valid_records(read_table(spark, base_dir, "user_records")))
+    runs, points = read_table(spark, base_dir, "app_runs"), restore_point(spark, base_dir)
+    lost, final = lost_records(materialize(run_counts(runs, points, records)), parent_runs(runs, points), records)
+    lost, final = materialize(lost), materialize(final)
+    totals = final.groupBy("app").agg(F.sum("amount").alias("total_users"))
+    counted = count_users(lost.drop("run_id"), carry_in=totals, age_carry_in=final)
+    mended = (final.unionByName(lost.select("app", "run_id", "age", F.lit(1).cast("bigint").alias("amount")))
+              .groupBy("app", "run_id", "age").agg(F.sum("amount").alias("amount")).where(F.col("amount") > 0))
+    mended = mended.join(mended.groupBy("app").agg(F.sum("amount").alias("total_users")), "app").select(
+        F.concat(F.lit("backfill-"), "run_id").alias("snapshot_name"), "app", "age", "amount", "total_users")
+    append_new(mended.join(lost.select("app").distinct(), "app", "left_semi"),
+               state_path or new_work_dir(spark, "mended-state"), ["snapshot_name"])
+    return counted.join(lost.select("record_id", "run_id"), "record_id").select(
+        "record_id", "app", "run_id", "ingest_ts", "age", "total_users", "amount")
+
+
 def _lifecycle_sql() -> str:
     from keeptally.plans.runs import STATE_LINEAGE_SQL
 
@@ -169,3 +245,21 @@ SELECT n.run_id, n.record_id, n.app, n.ingest_ts, n.age, coalesce(t.n, 0) + n.pl
        CASE WHEN n.place = 1 AND p.status = 'restored' THEN coalesce(t.n, 0) END AS carried_total
 FROM numbered n JOIN restore_point p USING (run_id) LEFT JOIN totals t USING (run_id)
 LEFT JOIN starts s ON s.run_id = n.run_id AND s.age = n.age"""
+
+LOST_RECORD_BACKFILL_SQL = f"""{_lifecycle_sql()},
+last_runs AS (SELECT app, arg_max(run_id, (started_ts, run_id)) AS run_id,
+                  arg_max({{'s': stopped_ts}}, (started_ts, run_id)).s AS stopped_ts FROM app_runs GROUP BY app),
+held AS (
+  SELECT l.run_id, t.record_id, t.age FROM last_runs l JOIN chain c ON c.run_id = l.run_id
+  LEFT JOIN chain child ON child.run_id = l.run_id AND child.depth = c.depth - 1
+  LEFT JOIN restore_point p ON p.run_id = child.cur
+  JOIN taken t ON t.run_id = c.cur AND (c.depth = 0 OR t.ingest_ts <= p.cut_ts)),
+lost AS (SELECT v.*, l.run_id FROM last_runs l JOIN valid_records v ON v.app = l.app
+          AND (l.stopped_ts IS NULL OR v.ingest_ts < l.stopped_ts)
+         WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.run_id = l.run_id AND h.record_id = v.record_id))
+SELECT record_id, app, run_id, ingest_ts, age,
+       (SELECT count(*) FROM held h WHERE h.run_id = l.run_id)
+         + row_number() OVER (PARTITION BY app ORDER BY ingest_ts, record_id) AS total_users,
+       (SELECT count(*) FROM held h WHERE h.run_id = l.run_id AND h.age = l.age)
+         + row_number() OVER (PARTITION BY app, age ORDER BY ingest_ts, record_id) AS amount
+FROM lost l"""

@@ -103,3 +103,26 @@ def test_a_savepoint_line_may_belong_to_two_requests(spark):
     assert {(r.request_id, r.app, r.log_line_id, r.finding) for r in found.collect()} == {
         (1, "a", 7, "agrees"), (2, "a", 7, "not_created"), (3, "a", None, "not_logged"), (4, "a", None, "agrees"),
         (5, "b", None, "not_logged"), (None, "a", 9, "no_request"), (None, "a", 10, "no_request")}
+
+
+def test_records_lost_by_a_cold_start_are_counted_once(spark, tmp_path):
+    # Run 2 started cold and forgot what run 1 knew; run 3 goes on from a snapshot of run 2 at minute 35.
+    spark.createDataFrame([run(1, 0, 20, "stop"), run(2, 25, 40, "stop"), run(3, 45, 60, "stop")],
+                          SCHEMAS["app_runs"]).write.parquet(str(tmp_path / "app_runs.parquet"))
+    points = spark.createDataFrame([(1, "a", None, None, "cold"), (2, "a", None, None, "cold"),
+                                    (3, "a", "s35", at(35), "restored")], POINTS)
+    runs = spark.read.parquet(str(tmp_path / "app_runs.parquet"))
+    rows = records(spark, (1, 1), (10, 2), (22, 1), (26, 1), (37, 2), (50, 1), (60, 1), (70, 1))
+    counts = lifecycle.run_counts(runs, points, rows)
+    lost, final = lifecycle.lost_records(counts, lifecycle.parent_runs(runs, points), rows)
+    assert sorted(r.record_id for r in lost.collect()) == [0, 1, 2]
+    assert {(r.run_id, r.age, r.amount) for r in final.where("amount > 0").collect()} == {(3, 1, 2), (3, 2, 1)}
+
+
+def test_a_second_backfill_adds_nothing(spark, small_dir, tmp_path):
+    path = str(tmp_path / "state")
+    first = lifecycle.lost_record_backfill(spark, small_dir, path).count()
+    stored = spark.read.parquet(path).collect()
+    assert first and stored
+    assert lifecycle.lost_record_backfill(spark, small_dir, path).count() == first
+    assert sorted(map(str, spark.read.parquet(path).collect())) == sorted(map(str, stored))
