@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from keeptally.operators.asof import asof_lookup
 from keeptally.plans import daily, logs, monitoring, records, snapshots, users
 from keeptally.sources.tables import read_table
 
@@ -51,3 +53,11 @@ def test_log_lines_are_filtered_by_kind_before_the_shuffle(spark, small_dir, job
     assert "Filter" in above[-1] and "value#" in above[-1]
     # The parser stands in the plan once or twice, not once for each use of each of its fields.
     assert sum(line.count("regexp_replace") for line in plan) <= 40
+
+
+def test_forward_lookups_take_time_in_proportion_to_rows(spark):
+    moments = spark.range(10).select(F.lit("a").alias("app"), F.timestamp_seconds("id").alias("ts"))
+    found = asof_lookup(moments, moments, ["app"], F.col("ts"), F.col("ts"), {}, "next", direction="forward")
+    plan = found._jdf.queryExecution().optimizedPlan().toString().lower()
+    # Spark works such frames out anew for each row, up to the end of the partition.
+    assert "rowframe" in plan and "unboundedfollowing" not in plan
