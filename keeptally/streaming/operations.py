@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from keeptally.functions.periods import period_micros, period_start
 from keeptally.plans.logs import parse_lines
@@ -121,49 +117,26 @@ def start_alarm_stream(spark: SparkSession, landing_dir: str, apps: DataFrame, t
 
 # --- record counts ----------------------------------------------------------------------
 
-class HourlyRecordCounts(StatefulProcessor):
-    """Per (app, period): the largest value of every records_in / records_out point seen.
-
-    A point repeated in a later batch replaces its value only when larger, so
-    repeats count once; the sums are recomputed from the period's few points.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.points = handle.getMapState("points", "metric STRING, ts_us BIGINT", "value DOUBLE")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        best = batch.groupby(["metric", "ts_us"], dropna=False)["value"].max()
-        for (metric, ts_us), value in best.items():
-            k = (metric, int(ts_us))
-            old = self.points.getValue(k) if self.points.containsKey(k) else None
-            old_v = None if old is None else old[0]
-            new_v = value if pd.notna(value) else None
-            if old_v is not None and (new_v is None or old_v >= new_v):
-                continue
-            if old is None or new_v is not None:
-                self.points.updateValue(k, (new_v,))
-        sums = {"records_in": None, "records_out": None}
-        for (metric, _), (value,) in self.points.iterator():
-            if value is not None:
-                sums[metric] = (sums[metric] or 0.0) + value
-        sent, received = sums["records_in"], sums["records_out"]
-        yield pd.DataFrame({
-            "app": [key[0]], "period_start": [pd.Timestamp(key[1], unit="us", tz="UTC")],
-            "sent": [sent], "received": [received],
-            "matches": [sent is not None and received is not None and sent == received]})
-
-    def close(self) -> None:
-        pass
+def counts_of_points(periods: DataFrame) -> DataFrame:
+    """Record counts from ``(app, period_us, points)``; of a repeated point the largest value counts."""
+    points = (periods.select("app", "period_us", F.explode("points").alias("p"))
+              .groupBy("app", "period_us", "p.metric", "p.ts_us").agg(F.max("p.value").alias("value")))
+    total = lambda metric: F.sum(F.when(F.col("metric") == metric, F.col("value")))
+    return (points.groupBy("app", "period_us")
+            .agg(total("records_in").alias("sent"), total("records_out").alias("received"))
+            .select("app", F.timestamp_micros("period_us").alias("period_start"), "sent", "received",
+                    F.coalesce(F.col("sent") == F.col("received"), F.lit(False)).alias("matches")))
 
 
 class RecordCountBatch:
+    """Count the periods that received points anew and upsert them."""
+
     def __init__(self, table_dir: str):
         self.table_dir = table_dir
         self.written: set[int] = set()
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        upsert_version(updates, ["app", "period_start"], self.table_dir, batch_id,
+        upsert_version(counts_of_points(updates), ["app", "period_start"], self.table_dir, batch_id,
                        RECORD_COUNT_SCHEMA, self.written)
 
 
@@ -171,15 +144,20 @@ def start_record_count_stream(spark: SparkSession, landing_dir: str, table_dir:
                               checkpoint_dir: str, period: str = "1 hour",
                               max_files_per_trigger: int = 1,
                               every: str | None = None) -> StreamingQuery:
-    """Keep hourly sent and received counts current as metric points stream in, late ones too."""
+    """Keep hourly sent and received counts current as metric points stream in, late ones too.
+
+    A streaming aggregation keeps the different points of each (app, period) in checkpointed state, so
+    a point repeated in a later batch counts once.
+    """
     keep_state_on_disk(spark)
     size = period_micros(period)
     points = (file_stream(spark, "metric_points", landing_dir, max_files_per_trigger)
               .where(F.col("metric").isin("records_in", "records_out"))
-              .select("app", "metric", F.unix_micros("ts").alias("ts_us"), "value")
+              .select("app", "metric", F.unix_micros("ts").alias("ts_us"),
+                      F.when(~F.isnan("value"), F.col("value")).alias("value"))
               .withColumn("period_us", F.col("ts_us") - F.pmod(F.col("ts_us"), F.lit(size))))
-    counted = points.groupBy("app", "period_us").transformWithStateInPandas(
-        HourlyRecordCounts(), RECORD_COUNT_SCHEMA, "Update", "None")
+    counted = points.groupBy("app", "period_us").agg(
+        F.collect_set(F.struct("metric", "ts_us", "value")).alias("points"))
     return (counted.writeStream.queryName("record_counts").outputMode("update")
             .foreachBatch(RecordCountBatch(table_dir))
             .option("checkpointLocation", checkpoint_dir).trigger(**trigger(every)).start())
