@@ -11,7 +11,7 @@ bucket keeps order; a hash would not). Then:
 2. count records per ``(key, bucket)`` -- partially aggregated, a small table;
 3. an exclusive prefix sum over buckets gives each bucket's offset -- a window
    over that small table only;
-4. count = carry-in + offset + row number.
+4. count = offset + row number; counts reached earlier are part of the offsets.
 
 The row numbers of all key sets take one shuffle of the records. Offsets are joined by
 broadcast while they are small; beyond that, each key set's join shuffles the records again.
@@ -66,18 +66,18 @@ def bucketed_running_counts(
     for out, keys in key_sets:
         per_bucket = (finest_counts if list(keys) == list(finest) else
                       finest_counts.groupBy(*keys, BUCKET).agg(F.sum("_n").alias("_n")))
+        if out in carry_in:
+            # Counts reached before these records stand in a bucket before all others.
+            per_bucket = per_bucket.unionByName(carry_in[out].select(
+                *keys, F.lit(None).cast(per_bucket.schema[BUCKET].dataType).alias(BUCKET),
+                F.col(out).cast("bigint").alias("_n")))
         before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(
             Window.unboundedPreceding, -1)
         offsets = per_bucket.select(
             *keys, BUCKET,
             F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias(f"_off_{out}"))
         data = data.join(offsets, on=[*keys, BUCKET], how="left")
-        total = F.col(f"_off_{out}") + F.col(f"_rn_{out}")
-        if out in carry_in:
-            start = carry_in[out].select(*keys, F.col(out).cast("bigint").alias(f"_carry_{out}"))
-            data = data.join(start, on=keys, how="left")
-            total = total + F.coalesce(F.col(f"_carry_{out}"), F.lit(0))
-        data = data.withColumn(out, total)
+        data = data.withColumn(out, F.col(f"_off_{out}") + F.col(f"_rn_{out}"))
 
-    drop = [BUCKET] + [c for c in data.columns if c.startswith(("_rn_", "_off_", "_carry_"))]
+    drop = [BUCKET] + [c for c in data.columns if c.startswith(("_rn_", "_off_"))]
     return data.drop(*drop)
