@@ -24,7 +24,7 @@ from keeptally.sources.tables import read_table
 # Width of the order buckets of the running counts: small enough that one
 # bucket of the hottest application fits a task, large enough that the table
 # of per-bucket offsets stays small.
-DEFAULT_BUCKET = "1 minute"
+DEFAULT_BUCKET = "1 hour"
 
 USER_SERVICE_COLUMNS = ["record_id", "app", "ingest_ts", "age", "name", "total_users", "amount"]
 
