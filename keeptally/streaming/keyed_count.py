@@ -27,7 +27,8 @@ from keeptally.operators.running import bucketed_running_counts
 from keeptally.plans.users import DEFAULT_BUCKET
 from keeptally.session import materialize
 from keeptally.streaming.operations import file_stream
-from keeptally.streaming.tables import path_exists, read_partition, read_table, write_partition
+from keeptally.streaming.tables import (empty_table, path_exists, read_partition, read_table,
+                                        write_partition)
 from keeptally.streaming.triggers import trigger
 from keeptally.streaming.user_counts import first_delivery_updates
 
@@ -97,7 +98,7 @@ class KeyedCountBatch:
         if batch_id > 0:
             raise RuntimeError(f"the counts of batch {batch_id - 1} are missing in "
                                f"{self.layout.counts}; counting cannot go on without them")
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
@@ -159,7 +160,7 @@ def keyed_counts(spark: SparkSession, layout: KeyedLayout) -> DataFrame:
     """Every record counted so far, with the count of its key when it arrived."""
     if not path_exists(spark, layout.output):
         types = KEY_TYPES | {"record_id": "BIGINT", "ingest_ts": "TIMESTAMP", "amount": "BIGINT"}
-        return spark.createDataFrame([], ", ".join(f"{c} {types[c]}" for c in layout.columns))
+        return empty_table(spark, ", ".join(f"{c} {types[c]}" for c in layout.columns))
     return read_table(spark, layout.output).select(*layout.columns)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keeptally.session import materialize
 
@@ -21,6 +22,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows. Spark knows that it is empty and leaves out the work on it."""
+    row = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
+    return spark.range(0).select(row).select("row.*")
+
+
 def write_partition(df: DataFrame, path: str, column: str, value) -> None:
     """Replace partition ``column=value`` of the Parquet table at ``path`` with ``df``."""
     df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
@@ -70,11 +77,11 @@ def upsert_version(rows: DataFrame, keys: list[str], root: str, batch_id: int, s
 def latest_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The newest complete version of a table written by ``upsert_version``."""
     if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     versions = spark.read.schema(schema + ", version BIGINT").parquet(root)
     newest = versions.agg(F.max("version")).collect()[0][0]
     if newest is None:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return versions.where(F.col("version") == newest).drop("version")
 
 

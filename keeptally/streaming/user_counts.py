@@ -29,7 +29,8 @@ from keeptally.functions.names import is_valid_age
 from keeptally.plans.users import DEFAULT_BUCKET, USER_SERVICE_COLUMNS, count_users
 from keeptally.session import materialize
 from keeptally.sources.tables import SCHEMAS
-from keeptally.streaming.tables import path_exists, read_partition, read_table, write_partition
+from keeptally.streaming.tables import (empty_table, path_exists, read_partition, read_table,
+                                        write_partition)
 from keeptally.streaming.triggers import keep_state_on_disk, trigger
 
 APP_STATE_SCHEMA = "app STRING, total_users BIGINT"
@@ -104,8 +105,7 @@ class CountBatch:
             return apps, ages
         if self.start_state is not None:
             return self.start_state
-        return (spark.createDataFrame([], APP_STATE_SCHEMA),
-                spark.createDataFrame([], AGE_STATE_SCHEMA))
+        return empty_table(spark, APP_STATE_SCHEMA), empty_table(spark, AGE_STATE_SCHEMA)
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
@@ -157,7 +157,7 @@ def start_user_service_stream(
 def counted_rows(spark: SparkSession, layout: CountingLayout) -> DataFrame:
     """Every row the counting job has written, across batches."""
     if not path_exists(spark, layout.output):
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
+        return empty_table(spark, OUTPUT_SCHEMA)
     return read_table(spark, layout.output).select(*USER_SERVICE_COLUMNS)
 
 
