@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from keeptally.operators.asof import asof_lookup
-from keeptally.plans import daily, logs, monitoring, records, snapshots, users
+from keeptally.operators.running import bucketed_running_counts
+from keeptally.plans import daily, logs, monitoring, records, runs, snapshots, users
 from keeptally.sources.tables import read_table
 
 JOBS = [users.user_service, users.age_statistics, records.ingest_user_records,
@@ -61,3 +62,19 @@ def test_forward_lookups_take_time_in_proportion_to_rows(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString().lower()
     # Spark works such frames out anew for each row, up to the end of the partition.
     assert "rowframe" in plan and "unboundedfollowing" not in plan
+
+
+def test_the_first_record_of_a_run_is_found_without_frames_to_the_end(spark, small_dir):
+    plan = runs.restore_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().lower()
+    # Sums over whole partitions may reach to the end: they are worked out once.
+    assert plan.count("unboundedfollowing") == plan.count("unboundedpreceding$(), unboundedfollowing")
+
+
+def test_earlier_counts_are_not_joined_to_records_by_key_alone(spark):
+    records = spark.range(4).select(F.lit(0).alias("key"), F.col("id"))
+    before = spark.range(1).select(F.lit(0).alias("key"), F.lit(10).cast("bigint").alias("n"))
+    counted = bucketed_running_counts(records, {"n": ["key"]}, [F.col("id")], F.floor(F.col("id") / 2),
+                                      carry_in={"n": before})
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+    assert sorted(r.n for r in counted.collect()) == [11, 12, 13, 14]
