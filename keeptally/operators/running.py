@@ -13,8 +13,9 @@ bucket keeps order; a hash would not). Then:
    over that small table only;
 4. count = offset + row number; counts reached earlier are part of the offsets.
 
-The row numbers of all key sets take one shuffle of the records. Offsets are joined by
-broadcast while they are small; beyond that, each key set's join shuffles the records again.
+The row numbers of all key sets take one shuffle of the records. The offsets of a bucket come to
+them in one row for each of the leading keys, so one join serves all key sets and finds the records
+where the shuffle left them.
 """
 
 from __future__ import annotations
@@ -40,7 +41,9 @@ def bucketed_running_counts(
     total arrival order within a key; ``bucket`` must be non-decreasing along
     it. ``carry_in`` optionally maps an output column to a DataFrame of the
     key columns plus a column of the same name holding the count already
-    reached before these records (missing keys start at 0).
+    reached before these records (missing keys start at 0). Keys beyond the
+    leading ones should have few values in a bucket, such as ages: their offsets
+    travel together.
     """
     carry_in = carry_in or {}
     key_sets = sorted(counts.items(), key=lambda kv: len(kv[1]))
@@ -52,7 +55,8 @@ def bucketed_running_counts(
     # One shuffle numbers every key set: rows of a (leading keys, bucket) stay together.
     base = df.withColumn(BUCKET, bucket).repartition(*[F.col(k) for k in lead], F.col(BUCKET))
     data = base
-    for out, keys in key_sets:
+    # The leading keys come last, since the join below needs the rows in their order.
+    for out, keys in reversed(key_sets):
         w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
         data = data.withColumn(f"_rn_{out}", F.row_number().over(w).cast("bigint"))
 
@@ -63,6 +67,7 @@ def bucketed_running_counts(
         finest = sorted({k for _, keys in key_sets for k in keys})
     finest_counts = df.withColumn(BUCKET, bucket).groupBy(*finest, BUCKET).agg(
         F.count(F.lit(1)).alias("_n"))
+    offsets = None
     for out, keys in key_sets:
         per_bucket = (finest_counts if list(keys) == list(finest) else
                       finest_counts.groupBy(*keys, BUCKET).agg(F.sum("_n").alias("_n")))
@@ -73,11 +78,21 @@ def bucketed_running_counts(
                 F.col(out).cast("bigint").alias("_n")))
         before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(
             Window.unboundedPreceding, -1)
-        offsets = per_bucket.select(
+        own = per_bucket.select(
             *keys, BUCKET,
             F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias(f"_off_{out}"))
-        data = data.join(offsets, on=[*keys, BUCKET], how="left")
-        data = data.withColumn(out, F.col(f"_off_{out}") + F.col(f"_rn_{out}"))
+        if further := keys[len(lead):]:
+            entry = F.struct(F.struct(*further).alias("key"), F.col(f"_off_{out}").alias("value"))
+            own = own.groupBy(*lead, BUCKET).agg(
+                F.map_from_entries(F.collect_list(entry)).alias(f"_off_{out}"))
+        offsets = own if offsets is None else offsets.join(own, [*lead, BUCKET])
+
+    data = data.join(offsets, on=[*lead, BUCKET], how="left")
+    for out, keys in key_sets:
+        offset = F.col(f"_off_{out}")
+        if further := keys[len(lead):]:
+            offset = offset[F.struct(*further)]
+        data = data.withColumn(out, offset + F.col(f"_rn_{out}"))
 
     drop = [BUCKET] + [c for c in data.columns if c.startswith(("_rn_", "_off_"))]
     return data.drop(*drop)

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keeptally.functions.periods import seconds_between
+from keeptally.functions.periods import period_index, seconds_between
 from keeptally.operators.asof import asof_lookup
 from keeptally.operators.intervals import events_in_windows
-from keeptally.session import materialize
+from keeptally.session import materialize, stored
 from keeptally.sources.tables import read_table
 
 
@@ -22,25 +22,38 @@ def in_window(ts, start="started_ts", stop="stopped_ts"):
 
 
 # Bucket width of lookups into record-level tables: one bucket of the busiest
-# application must fit a task.
-RECORD_BUCKET = "1 minute"
+# application must fit a task, and buckets must be far fewer than records.
+RECORD_BUCKET = "1 hour"
+
+
+def first_records(runs: DataFrame, records: DataFrame, bucket: str = RECORD_BUCKET) -> DataFrame:
+    """``(run_id, first)``: time ``ts`` and ``record_id`` of the first record since each run's start.
+
+    It lies in the first time bucket whose last record is not before the start. Only the records of
+    such buckets are compared with starts.
+    """
+    numbered = records.withColumn("_b", period_index(F.col("ingest_ts"), bucket))
+    buckets = numbered.groupBy("app", "_b").agg(F.max("ingest_ts").alias("last_ts"))
+    found = asof_lookup(runs.select("run_id", "app", "started_ts"), buckets, ["app"],
+                        F.col("started_ts"), F.col("last_ts"), {"_b": F.col("_b")}, "_bucket",
+                        direction="forward")
+    since = numbered.join(found.select("run_id", "app", "started_ts", "_bucket._b"), ["app", "_b"])
+    return (since.where(F.col("ingest_ts") >= F.col("started_ts")).groupBy("run_id")
+            .agg(F.min(F.struct(F.col("ingest_ts").alias("ts"), "record_id")).alias("first")))
 
 
 def restore_report_frame(runs: DataFrame, points: DataFrame, records: DataFrame) -> DataFrame:
     """Whether each run restored state, its first record, and the total it reported.
 
-    ``records`` holds the valid records. The first record of a run is an as-of
-    lookup forward from its start; the restored total is that of the chosen
-    snapshot's state, from counts per time bucket. Neither numbers all records
-    nor compares a run with all records of its app.
+    ``records`` holds the valid records. The restored total is that of the chosen
+    snapshot's state, from counts per time bucket. Neither it nor the first record
+    takes a numbering of all records or compares a run with all records of its app.
     """
     from keeptally.plans.snapshots import state_at_cuts
 
-    first = asof_lookup(
-        runs.select("run_id", "app", "started_ts", "stopped_ts"), records, ["app"],
-        F.col("started_ts"), F.col("ingest_ts"), {"record_id": F.col("record_id")}, "_first",
-        direction="forward", tiebreak=[F.col("record_id")], bucket=RECORD_BUCKET)
-    first_id = F.when(in_window(F.col("_first.ts")), F.col("_first.record_id"))
+    first = runs.select("run_id", "app", "started_ts", "stopped_ts").join(
+        first_records(runs, records), "run_id", "left")
+    first_id = F.when(in_window(F.col("first.ts")), F.col("first.record_id"))
     cuts = (points.where(F.col("status") == "restored")
             .select("snapshot_name", "app", "cut_ts").distinct())
     totals = (state_at_cuts(cuts, records, RECORD_BUCKET).groupBy("snapshot_name")
@@ -58,11 +71,16 @@ def restore_report_frame(runs: DataFrame, points: DataFrame, records: DataFrame)
 def restore_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per start: restored or not, and the total reported when the first record arrived."""
     from keeptally.plans.snapshots import restore_point
+
+    return _restore_report(spark, base_dir, restore_point(spark, base_dir))
+
+
+def _restore_report(spark: SparkSession, base_dir: str, points: DataFrame) -> DataFrame:
+    """The report over the landed tables, with first deliveries looked for only once."""
     from keeptally.plans.users import valid_records
 
-    return restore_report_frame(read_table(spark, base_dir, "app_runs"),
-                                restore_point(spark, base_dir),
-                                valid_records(read_table(spark, base_dir, "user_records")))
+    with stored(valid_records(read_table(spark, base_dir, "user_records"))) as records:
+        return materialize(restore_report_frame(read_table(spark, base_dir, "app_runs"), points, records))
 
 
 def parent_runs(runs: DataFrame, points: DataFrame) -> DataFrame:
@@ -209,12 +227,10 @@ def restart_and_verify(spark: SparkSession, base_dir: str,
     from keeptally.functions.periods import period_micros
     from keeptally.plans.logs import lines_of_kinds
     from keeptally.plans.snapshots import restore_point
-    from keeptally.plans.users import valid_records
 
     runs = read_table(spark, base_dir, "app_runs")
     points = restore_point(spark, base_dir)
-    report = restore_report_frame(runs, points,
-                                  valid_records(read_table(spark, base_dir, "user_records")))
+    report = _restore_report(spark, base_dir, points)
     starts = lines_of_kinds(spark, base_dir, "cold_start", "restored_start")
     found = asof_lookup(
         runs.select("run_id", "app", "started_ts"), starts, ["app"], F.col("started_ts"),

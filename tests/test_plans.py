@@ -78,3 +78,28 @@ def test_earlier_counts_are_not_joined_to_records_by_key_alone(spark):
     plan = counted._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
     assert sorted(r.n for r in counted.collect()) == [11, 12, 13, 14]
+
+
+def test_all_running_counts_take_one_shuffle_of_the_records(spark):
+    records = spark.range(40).select(F.lit("a").alias("app"), (F.col("id") % 3).alias("age"), "id")
+    counted = bucketed_running_counts(records, {"n": ["app"], "of_age": ["app", "age"]}, [F.col("id")],
+                                      F.floor(F.col("id") / 7))
+    plan = counted._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # One join brings the records their offsets; the others are among the offsets.
+    above = plan[:next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line)]
+    assert sum("Join " in line for line in above) == 1
+    assert all((r.n, r.of_age) == (r.id + 1, r.id // 3 + 1) for r in counted.collect())
+
+
+def test_first_records_are_looked_for_in_few_buckets(spark):
+    rows = spark.range(1, 60).select(
+        F.lit("a").alias("app"), F.timestamp_seconds(F.col("id") * 600).alias("ingest_ts"),
+        (100 - F.col("id")).alias("record_id"))
+    starts = spark.createDataFrame([(1, 0), (2, 600), (3, 3601), (4, 7199), (5, 35000)], "run_id int, s int")
+    found = runs.first_records(starts.select("run_id", F.lit("a").alias("app"), F.timestamp_seconds("s")
+                                             .alias("started_ts")), rows)
+    assert {r.run_id: r.first.record_id for r in found.collect()} == {1: 99, 2: 99, 3: 93, 4: 88, 5: 41}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Windows run over one row for each bucket, never over the records.
+    assert plan.count("max(ingest_ts") >= 1 and "record_id" not in "".join(
+        line for line in plan.splitlines() if "Window [" in line)
