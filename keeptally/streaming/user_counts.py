@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keeptally.functions.names import is_valid_age
 from keeptally.plans.users import DEFAULT_BUCKET, USER_SERVICE_COLUMNS, count_users
-from keeptally.session import materialize
+from keeptally.session import stored
 from keeptally.sources.tables import SCHEMAS
 from keeptally.streaming.tables import (empty_table, path_exists, read_partition, read_table,
                                         write_partition)
@@ -111,17 +111,18 @@ class CountBatch:
         spark = updates.sparkSession
         prev_apps, prev_ages = self.previous_state(spark, batch_id)
         # Counting reads the new records several times; the state is worked through once.
-        fresh = materialize(updates.where("is_new").select(
-            "record_id", F.col("first.app").alias("app"), F.col("first.ingest_ts").alias("ingest_ts"),
-            F.col("first.age").alias("age")))
-        if self.counted_from is not None:
-            fresh = (fresh.join(self.counted_from.select("app", "cut_ts"), "app")
-                     .where(F.col("ingest_ts") > F.col("cut_ts")).drop("cut_ts"))
-        valid = fresh.where(is_valid_age(F.col("age"))).select("record_id", "app", "ingest_ts", "age")
-        counted = count_users(
-            valid, carry_in=prev_apps.select("app", "total_users"),
-            age_carry_in=prev_ages, bucket=self.bucket).select(*USER_SERVICE_COLUMNS)
-        write_partition(counted, self.layout.output, "batch_id", batch_id)
+        with stored(updates.where("is_new").select(
+                "record_id", F.col("first.app").alias("app"),
+                F.col("first.ingest_ts").alias("ingest_ts"), F.col("first.age").alias("age"))
+                .where(is_valid_age(F.col("age")))) as valid:
+            if self.counted_from is not None:
+                valid = (valid.join(F.broadcast(self.counted_from.select("app", "cut_ts")), "app")
+                         .where(F.col("ingest_ts") > F.col("cut_ts")).drop("cut_ts"))
+            counted = count_users(
+                valid.select("record_id", "app", "ingest_ts", "age"),
+                carry_in=prev_apps.select("app", "total_users"),
+                age_carry_in=prev_ages, bucket=self.bucket).select(*USER_SERVICE_COLUMNS)
+            write_partition(counted, self.layout.output, "batch_id", batch_id)
 
         out = read_partition(spark, self.layout.output, "batch_id", batch_id, OUTPUT_SCHEMA)
         new_ages = (prev_ages.unionByName(out.select("app", "age", "amount"))
