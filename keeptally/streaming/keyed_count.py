@@ -25,7 +25,7 @@ from keeptally.functions.names import canonical_name, is_valid_age
 from keeptally.functions.periods import period_index
 from keeptally.operators.running import bucketed_running_counts
 from keeptally.plans.users import DEFAULT_BUCKET
-from keeptally.session import materialize
+from keeptally.session import stored
 from keeptally.streaming.operations import file_stream
 from keeptally.streaming.tables import (empty_table, path_exists, read_partition, read_table,
                                         write_partition)
@@ -102,19 +102,19 @@ class KeyedCountBatch:
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        new = materialize(updates.where("is_new").select("record_id", "first.*")
-                          .where(is_valid_age(F.col("age")))
-                          .withColumn("name", canonical_name(F.col("age"))))
-        if path_exists(spark, self.layout.cuts):
-            cuts = read_table(spark, self.layout.cuts, CUT_SCHEMA).select("app", "cut_ts")
-            new = new.join(cuts, "app", "left").where(
-                F.col("cut_ts").isNull() | (F.col("ingest_ts") > F.col("cut_ts")))
         before = self.counts_before(spark, batch_id)
-        counted = bucketed_running_counts(
-            new.withColumn("key", self.key()), {"amount": ["key"]},
-            [F.col("ingest_ts"), F.col("record_id")], period_index(F.col("ingest_ts"), self.bucket),
-            carry_in={"amount": before.select(self.key().alias("key"), "amount")})
-        write_partition(counted.select(*self.layout.columns), self.layout.output, "batch_id", batch_id)
+        with stored(updates.where("is_new").select("record_id", "first.*")
+                    .where(is_valid_age(F.col("age")))
+                    .withColumn("name", canonical_name(F.col("age")))) as new:
+            if path_exists(spark, self.layout.cuts):
+                cuts = read_table(spark, self.layout.cuts, CUT_SCHEMA).select("app", "cut_ts")
+                new = new.join(F.broadcast(cuts), "app", "left").where(
+                    F.col("cut_ts").isNull() | (F.col("ingest_ts") > F.col("cut_ts")))
+            counted = bucketed_running_counts(
+                new.withColumn("key", self.key()), {"amount": ["key"]},
+                [F.col("ingest_ts"), F.col("record_id")], period_index(F.col("ingest_ts"), self.bucket),
+                carry_in={"amount": before.select(self.key().alias("key"), "amount")})
+            write_partition(counted.select(*self.layout.columns), self.layout.output, "batch_id", batch_id)
 
         written = read_table(spark, f"{self.layout.output}/batch_id={batch_id}")
         after = (before.unionByName(written.select(*self.layout.keys, "amount"))
