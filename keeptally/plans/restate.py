@@ -22,7 +22,7 @@ from keeptally.functions.periods import period_micros
 from keeptally.plans.snapshots import (retention_frame, snapshot_catalog, snapshot_state_frame,
                                        snapshots_before)
 from keeptally.plans.users import USER_SERVICE_COLUMNS, count_users, valid_records
-from keeptally.session import materialize, new_work_dir
+from keeptally.session import materialize, new_work_dir, stored
 from keeptally.sources.tables import read_table
 
 RANGES_SCHEMA = "app STRING, after_ts TIMESTAMP"
@@ -156,16 +156,16 @@ def restate_counts(spark: SparkSession, base_dir: str, producer: str = "src-1",
     table = PublishedCounts(spark, published_root or new_work_dir(spark, "published-counts"))
     if not table.editions():
         table.publish("all", count_users(valid_records(rows)))
-    marked = materialize(marked_records(rows, producer, since))
-    catalog = snapshot_catalog(spark, base_dir)
-    restarts = restart_points(marked, retention_frame(catalog, read_table(spark, base_dir, "applications")))
-    stored = new_work_dir(spark, "restart-state")
-    snapshot_state_frame(catalog.join(restarts.select("snapshot_name"), "snapshot_name", "left_semi"),
-                         marked).write.parquet(stored)
-    restated = materialize(restated_rows(marked, restarts, spark.read.parquet(stored), table.read(name)))
-    counts = restated.withColumn("name", canonical_name(F.col("age"))).select(*USER_SERVICE_COLUMNS)
-    table.publish(name, counts, restarts.select("app", F.col("cut_ts").alias("after_ts")),
-                  marked.where("bad").drop("bad", "suspect"))
+    with stored(marked_records(rows, producer, since)) as marked:
+        catalog = snapshot_catalog(spark, base_dir)
+        restarts = restart_points(marked, retention_frame(catalog, read_table(spark, base_dir, "applications")))
+        state = new_work_dir(spark, "restart-state")
+        snapshot_state_frame(catalog.join(restarts.select("snapshot_name"), "snapshot_name", "left_semi"),
+                             marked).write.parquet(state)
+        restated = materialize(restated_rows(marked, restarts, spark.read.parquet(state), table.read(name)))
+        counts = restated.withColumn("name", canonical_name(F.col("age"))).select(*USER_SERVICE_COLUMNS)
+        table.publish(name, counts, restarts.select("app", F.col("cut_ts").alias("after_ts")),
+                      marked.where("bad").drop("bad", "suspect"))
     return restated
 
 
