@@ -21,7 +21,7 @@ from keeptally.operators.intervals import events_in_windows
 from keeptally.plans.runs import RECORD_BUCKET, parent_runs, sums_to_root
 from keeptally.plans.snapshots import restore_point, state_at_cuts
 from keeptally.plans.users import count_users, user_service_frame, valid_records
-from keeptally.session import materialize, new_work_dir
+from keeptally.session import materialize, new_work_dir, stored
 from keeptally.sources.tables import read_table
 from keeptally.streaming.tables import append_new
 
@@ -110,8 +110,9 @@ def lifecycle_frame(counted: DataFrame, runs: DataFrame) -> DataFrame:
 def service_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of every run at every record that it took, starts and restores included."""
     rows = read_table(spark, base_dir, "user_records")
-    runs = run_counts(read_table(spark, base_dir, "app_runs"), restore_point(spark, base_dir),
-                      valid_records(rows))
+    with stored(valid_records(rows)) as records:
+        runs = materialize(run_counts(read_table(spark, base_dir, "app_runs"), restore_point(spark, base_dir),
+                                      records))
     return lifecycle_frame(user_service_frame(rows), runs)
 
 
@@ -202,10 +203,11 @@ def lost_record_backfill(spark: SparkSession, base_dir: str, state_path: str | N
     The mended counts are added to the table of snapshot states at ``state_path`` (a new one, if not
     given) as snapshot ``backfill-<run_id>``. Snapshots there stay as they are; a rerun adds nothing.
     """
-    records = materialize(valid_records(read_table(spark, base_dir, "user_records")))
     runs, points = read_table(spark, base_dir, "app_runs"), restore_point(spark, base_dir)
-    lost, final = lost_records(materialize(run_counts(runs, points, records)), parent_runs(runs, points), records)
-    lost, final = materialize(lost), materialize(final)
+    with stored(valid_records(read_table(spark, base_dir, "user_records"))) as records:
+        lost, final = lost_records(materialize(run_counts(runs, points, records)), parent_runs(runs, points),
+                                   records)
+        lost, final = materialize(lost), materialize(final)
     totals = final.groupBy("app").agg(F.sum("amount").alias("total_users"))
     counted = count_users(lost.drop("run_id"), carry_in=totals, age_carry_in=final)
     mended = (final.unionByName(lost.select("app", "run_id", "age", F.lit(1).cast("bigint").alias("amount")))
