@@ -4,23 +4,23 @@ Every word has a restaurant that serves the words after it; the end of a text st
 text's first word. A customer there either joins a table that serves its word or opens a new one,
 which is a customer of the restaurant of single words. That one's new tables are spelled out by
 character restaurants, one for each context of up to three characters; each has the next shorter
-context as its parent. Word pairs are seated once. Then the seatings of single words and characters
-are sampled by Gibbs sweeps: words in parallel over the distributed table of words, characters on
-arrays of fixed size. Probabilities are averaged over samples.
+context as its parent. The seatings of word pairs, single words and characters are sampled together by
+Gibbs sweeps: each sweep seats the pairs by the state that the sweep before left, then the single words
+by the pairs' tables, then the characters by the words' tables. How strongly the restaurants of pairs
+and of single words lean on their parents is sampled too. Probabilities are averaged over samples.
 
 Texts are kept in slices with their words as numbers. What a slice must know of its words and word
 pairs it asks of buckets, each of which sees all that slices hold of its share of hashes. A pair that
-no other slice holds needs no answer, and most are such. The seating of a pair is drawn from its hash,
-so all slices that hold it come to the same tables without being told. Nothing is sent to all
-tasks but the character restaurants, whose size is fixed.
+no other slice holds needs no answer, and most are such. The seating of a pair is drawn from its hash
+and the sweep's number, so all slices that hold it come to the same tables without being told. Nothing
+is sent to all tasks but the character restaurants, whose size is fixed.
 
-All words that training never met count as one outcome. It has the probability that a new table
-is opened and spelled as none of the known words.
+A word that training never met is a new table that the character restaurants spell.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, repeat
@@ -35,7 +35,7 @@ from xxhash import xxh64_intdigest
 
 from keeptally.llm.repeats import FACTOR, mixed, written
 from keeptally.llm.text import offsets, send_batches_of, slices
-from keeptally.session import new_work_dir
+from keeptally.session import new_work_dir, shuffles_deleted
 
 END = b" "  # stands for the end of a text; no word holds a space
 SYMBOLS = 40  # the end of a word, digits of code points and frequent characters
@@ -44,10 +44,13 @@ CODE_POINTS = 0x110000
 SEED = 42
 SWEEPS, BURN_IN = 3, 1
 STRENGTH = 1.0
+STRENGTHS = 2.0 ** np.arange(-3, 14)  # among which those of pairs and single words are sampled
 CHARACTER_DISCOUNT = 0.5
 PAIR_DISCOUNT = 0.8
 BUCKET_KEYS = 2_000_000
 SLICES_PER_BATCH = 1
+SCORED_PARTS = 4  # many texts are scored in so many jobs, since each job's shuffle holds all its texts
+SLICES_PER_PART = 16  # at least
 DIGITS = 16  # symbols that spell the code points of characters without a symbol of their own
 
 
@@ -77,15 +80,16 @@ def by_generator(rng: np.random.Generator) -> Callable[..., np.ndarray]:
     return lambda chosen, group, odds: rng.binomial(group.astype(np.int64), odds)
 
 
-def by_hash(keys: np.ndarray) -> Callable[..., np.ndarray]:
-    """Such draws made from the keys alone, alike wherever they are made.
+def by_hash(keys: np.ndarray, sweep: int) -> Callable[..., np.ndarray]:
+    """Such draws made from the keys and the sweep's number alone, alike wherever they are made.
 
     A group of several is drawn from the normal distribution of the same mean and spread.
     """
-    step = count(1)
+    step = count(1 + (sweep << 32))
 
     def uniform(chosen: np.ndarray) -> np.ndarray:
-        return (mixed(keys[chosen] + np.uint64(next(step)) * FACTOR) >> np.uint64(11)) * 2.0 ** -53
+        salt = np.array([next(step)], np.uint64) * FACTOR
+        return (mixed(keys[chosen] + salt) >> np.uint64(11)) * 2.0 ** -53
 
     def draw(chosen: np.ndarray, group: np.ndarray, odds: np.ndarray) -> np.ndarray:
         first, second = uniform(chosen), uniform(chosen)
@@ -116,6 +120,24 @@ def open_tables(customers: np.ndarray, new_weight: np.ndarray, discount: float,
     return tables
 
 
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function of positive numbers, by Stirling's series from x + 8 down."""
+    z = x + 8.0
+    series = (z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z ** 3)
+    return series - np.log(np.prod([x + i for i in range(8)], axis=0))
+
+
+def fit_of_strengths(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """Log-likelihood of each of ``STRENGTHS``, given customers and tables of restaurants."""
+    return np.array([np.sum(log_gamma(s / discount + tables) - log_gamma(s / discount + 1)
+                            - log_gamma(s + customers) + log_gamma(s + 1)) for s in STRENGTHS])
+
+
+def draw_strength(fits: np.ndarray, rng: np.random.Generator) -> float:
+    odds = np.exp(fits - fits.max())
+    return float(rng.choice(STRENGTHS, p=odds / odds.sum()))
+
+
 @dataclass
 class Spelling:
     """Probabilities of characters after the three before, from one sampled seating."""
@@ -157,12 +179,11 @@ class Spelling:
             runs = runs * SYMBOLS + np.where(within >= back, before, 0)
         return runs, lengths
 
-    def of_words(self, words: list[str]) -> np.ndarray:
-        """Probability that the character restaurants spell each word."""
-        runs, lengths = self.codes(words)
+    def of_words(self, runs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Probability that the character restaurants spell each of the words with these codes."""
         logs = np.log(self.probability)[runs] if len(runs) > len(self.probability) else np.log(
             self.probability[runs])
-        return np.exp(np.add.reduceat(logs, offsets(lengths)[:-1])) if len(words) else logs
+        return np.exp(np.add.reduceat(logs, offsets(lengths)[:-1])) if len(lengths) else logs
 
 
 def seat_characters(customers: np.ndarray, before: Spelling, rng: np.random.Generator) -> Spelling:
@@ -202,110 +223,103 @@ class Sample:
     discount: float
     tables: float     # of all words together
     customers: float
-    known: float = 0.0  # probability that the character restaurants spell a known word
+    strength: float
+    pair_strength: float
 
-    def seat(self, words: list[str], n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def seat(self, words: list[str], n: np.ndarray, codes: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
         """Tables of each word, drawn alike in every run, and the word's spelling probability."""
-        spelled = self.spelling.of_words(words)
+        spelled = self.spelling.of_words(*codes)
         seed = [self.number, len(words), xxh64_intdigest(words[0].encode("utf-8", "replace"))]
-        weight = (STRENGTH + self.discount * self.tables) * spelled
+        weight = (self.strength + self.discount * self.tables) * spelled
         draw = by_generator(np.random.default_rng(seed))
         return open_tables(n, weight, self.discount, draw), spelled
 
     def probability(self, n: np.ndarray, tables: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-        new = (STRENGTH + self.discount * self.tables) * spelled
-        return (n - self.discount * tables + new) / (STRENGTH + self.customers)
+        new = (self.strength + self.discount * self.tables) * spelled
+        return (n - self.discount * tables + new) / (self.strength + self.customers)
 
-    def unseen(self) -> float:
-        """Probability that the next word is none that training met."""
-        return float(self.probability(0.0, 0.0, max(1e-9, 1 - self.known)))
+    def of_new(self, words: list[str]) -> np.ndarray:
+        """Probability of words that training never met."""
+        return self.probability(0.0, 0.0, self.spelling.of_words(*self.spelling.codes(words)))
 
 
 def frequent_characters(words: DataFrame) -> str:
     """The characters that most different words hold, as many as there are symbols for."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+        n = np.zeros(CODE_POINTS, np.int64)
         for batch in batches:
-            found.update("".join(batch.column(0).to_pylist()))
-        found.pop("\0", None)
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()),
-                                          pa.array(list(found.values()), pa.int64())], ["c", "n"])
+            points = np.frombuffer("".join(batch.column(0).to_pylist()).encode("utf-32-le"), np.uint32)
+            some = np.bincount(points)
+            n[:len(some)] += some
+        found = np.flatnonzero(n[1:]) + 1
+        yield pa.RecordBatch.from_arrays([pa.array(list(map(chr, found)), pa.string()), pa.array(n[found])],
+                                         ["c", "n"])
 
     top = (words.select("word").mapInArrow(counted, "c string, n long").groupBy("c")
            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "c").limit(SYMBOLS - 1 - DIGITS))
     return "".join(r.c for r in top.collect())
 
 
-def seat_words(words: DataFrame, sample: Sample) -> tuple[np.ndarray, float, float]:
-    """Seat all words; returns the characters that their tables spell, the tables' number and
-    the probability of spelling any of the words.
+def seat_words(words: DataFrame, sample: Sample) -> tuple[np.ndarray, float]:
+    """Seat all words; returns the characters that their tables spell and the tables' number.
 
     Each task adds up what its words spell in an array of fixed size before anything moves.
     """
 
     def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = np.zeros(SYMBOLS ** (CONTEXT + 1))
-        total = known = 0.0
+        total = 0.0
         for batch in batches:
             if batch.num_rows:
                 names = batch.column(0).to_pylist()
-                tables, p = sample.seat(names, batch.column(1).to_numpy().astype(np.float64))
                 runs, lengths = sample.spelling.codes(names)
+                tables, _ = sample.seat(names, batch.column(1).to_numpy().astype(np.float64), (runs, lengths))
                 spelled += np.bincount(runs, np.repeat(tables, lengths), len(spelled))
                 total += tables.sum()
-                known += p.sum()
         runs = np.flatnonzero(spelled)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(runs, (-1, -2))),
-             pa.array(np.append(spelled[runs], (total, known)))], ["run", "n"])
+            [pa.array(np.append(runs, -1)), pa.array(np.append(spelled[runs], total))], ["run", "n"])
 
     rows = (words.select("word", "n").mapInArrow(seated, "run long, n double")
             .groupBy("run").agg(F.sum("n").alias("n")).toArrow())
     runs, n = rows["run"].to_numpy(), rows["n"].to_numpy()
     spelled = np.zeros(SYMBOLS ** (CONTEXT + 1))
     spelled[runs[runs >= 0]] = n[runs >= 0]
-    return spelled, float(n[runs == -1].sum()), float(n[runs == -2].sum())
-
-
-def fit(words: DataFrame) -> list[Sample]:
-    """Sample seatings over the table of word counts (word, n)."""
-    total, kinds, once, twice = words.agg(
-        F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    if not kinds:
-        return []
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    spelling = Spelling(frequent_characters(words),
-                        np.full(SYMBOLS ** (CONTEXT + 1), 1 / SYMBOLS))
-    rng = np.random.default_rng(SEED)
-    tables, samples = float(kinds), []
-    for sweep in range(SWEEPS):
-        sample = Sample(sweep, spelling, discount, tables, float(total))
-        spelled, tables, sample.known = seat_words(words, sample)
-        if sweep >= BURN_IN:
-            samples.append(sample)
-        spelling = seat_characters(spelled, spelling, rng)
-    return samples
+    return spelled, float(n[runs == -1].sum())
+
+
+def sample_pair_strength(words: DataFrame, rng: np.random.Generator) -> float:
+    """Draw the strength that all restaurants of pairs share, from their customers and tables."""
 
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fits = sum(fit_of_strengths(*(c.to_numpy().astype(np.float64) for c in batch.columns), PAIR_DISCOUNT)
+                   for batch in batches if batch.num_rows) + np.zeros(len(STRENGTHS))
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(fits))), pa.array(fits)], ["place", "fit"])
 
-def add_probability(words: DataFrame, samples: list[Sample]) -> DataFrame:
-    """What scoring needs of each counted word: (hash, p, opening).
+    rows = (words.where("followers > 0 and occurrences > 1").select("occurrences", "followers").mapInArrow(fitted, "place long, fit double")
+            .groupBy("place").agg(F.sum("fit").alias("fit")).orderBy("place").collect())
+    return draw_strength(np.array([r.fit for r in rows]), rng)
 
-    ``p`` is its average probability over the samples and ``opening`` the weight of a new table in
-    the restaurant of the words after it.
+
+def add_probability(words: DataFrame, sample: Sample) -> DataFrame:
+    """What pairs must know of each served word: (hash, p, opening).
+
+    ``p`` is its probability in the restaurant of single words and ``opening`` the weight of a new
+    table in the restaurant of the words after it.
     """
 
-    def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 names, n = batch.column(0).to_pylist(), batch.column(1).to_numpy().astype(np.float64)
-                p = np.mean([s.probability(n, *s.seat(names, n)) for s in samples], axis=0)
+                p = sample.probability(n, *sample.seat(names, n, sample.spelling.codes(names)))
                 yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(p), batch.column(3)],
                                                  ["hash", "p", "opening"])
 
-    opening = (STRENGTH + PAIR_DISCOUNT * F.col("followers")).alias("opening")
+    opening = (F.lit(sample.pair_strength) + PAIR_DISCOUNT * F.col("followers")).alias("opening")
     return words.select("word", "n", "hash", opening).mapInArrow(
-        averaged, "hash long, p double, opening double")
+        added, "hash long, p double, opening double")
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -370,8 +384,17 @@ def pairs_of(words: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
 
     The word before a text's first is the end of a text.
     """
-    return np.unique(mixed(words[np.roll(codes, 1)] * FACTOR + words[codes]),
-                     return_index=True, return_inverse=True)
+    keys = pair_keys(words[np.roll(codes, 1)], words[codes])
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.append(True, keys[1:] != keys[:-1])
+    pair = np.empty(len(keys), np.int64)
+    pair[order] = np.cumsum(first) - 1
+    return keys[first], order[first], pair
+
+
+def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(context * FACTOR + word)
 
 
 # --- questions of slices to buckets of hashes --------------------------------------------------
@@ -489,56 +512,90 @@ def ask_pairs(numbered: DataFrame, buckets: int) -> DataFrame:
 
 
 @dataclass
-class SeatedSlice:
-    """A slice's words and pairs with their customers and tables."""
+class SlicePairs:
+    """A slice's words and word pairs with their customers. Words stand in the order of their hashes."""
 
-    words: np.ndarray   # hashes, by number
-    order: np.ndarray   # numbers of the words in the order of their hashes
-    n: np.ndarray       # training count of each word
+    words: np.ndarray    # hashes
+    n: np.ndarray        # training count of each word
+    place: np.ndarray    # of each word, by its number
+    keys: np.ndarray
     context: np.ndarray
-    word: np.ndarray    # numbers of the two words of each pair
-    pair: np.ndarray    # pair at each place of the texts
+    word: np.ndarray     # places of the two words of each pair
+    pair: np.ndarray     # pair at each place of the texts
     customers: np.ndarray
-    tables: np.ndarray
     reports: np.ndarray  # whether this slice reports the pair's tables
 
     @classmethod
-    def of(cls, row: dict, total: int) -> SeatedSlice:
-        """Seat the pairs.
-
-        The weight of a new table takes as many tables in the context's restaurant as its customers
-        are expected to open, and the word's share of all words.
-        """
+    def of(cls, row: dict) -> SlicePairs:
         words, codes = hashes_of(row["words"]), unpacked(row["codes"], np.uint32)
         order = np.argsort(words)
-        n = np.empty(len(words))
-        n[order] = told(row["counts_of_words"], "n", np.float64)
+        place = np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words))
         keys, first, pair = pairs_of(words, codes)
-        context, word = codes[first - 1], codes[first]
         training = np.repeat(~np.array(row["held_out"], bool), row["lengths"])
         own = np.bincount(pair[training], minlength=len(keys)).astype(np.float64)
         everywhere = told(row["pairs"], "all", np.uint64)
         customers = np.where(everywhere > 0, (everywhere // np.uint64(2)).astype(np.float64) - 1, own)
-        weight = n[context] ** PAIR_DISCOUNT / gamma(1 + PAIR_DISCOUNT) * n[word] / max(1, total)
-        tables = (customers > 0).astype(np.float64)
-        several = np.flatnonzero(customers > 1)
-        tables[several] = open_tables(customers[several], weight[several], PAIR_DISCOUNT, by_hash(keys[several]))
-        return cls(words, order, n, context, word, pair, customers, tables,
+        return cls(words[order], told(row["counts_of_words"], "n", np.float64), place, keys,
+                   place[codes[first - 1]], place[codes[first]], pair, customers,
                    (everywhere == 0) | (everywhere % np.uint64(2) == 1))
 
 
-def count_tables(answered: DataFrame, total: int, buckets: int) -> DataFrame:
-    """Tables in the restaurant of each word, and those that serve it: (hash, followers, n)."""
+def weights_before(row: dict, sweep: int, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of a new table after each word of a slice, and each word's probability, as a sweep finds them.
+
+    The first sweep takes as many tables in a word's restaurant as its customers are expected to
+    open, and the word's share of all words.
+    """
+    if sweep:
+        return tuple(told(row[f"values_{sweep - 1}"], name, np.float32).astype(np.float64)
+                     for name in ("opening", "p"))
+    n = told(row["counts_of_words"], "n", np.float64)
+    return n ** PAIR_DISCOUNT / gamma(1 + PAIR_DISCOUNT), n / max(1, total)
+
+
+def gather_pairs(answered: DataFrame) -> DataFrame:
+    """What sweeps need of the pairs that each slice reports.
+
+    A pair with one customer has one table in every sweep, so such pairs are only counted, by context
+    (``followers``) and by word (``served``).
+    """
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = SlicePairs.of(row)
+                once = own.reports & (own.customers == 1)
+                several = own.reports & (own.customers > 1)
+                columns = [np.diff(own.words, prepend=np.uint64(0)),
+                           *(np.bincount(of[once], minlength=len(own.words)).astype(np.uint32)
+                             for of in (own.context, own.word)),
+                           *(v[several].astype(np.uint32) for v in (own.context, own.word, own.customers))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["slice"]]), *(pa.array([packed(v)], pa.binary()) for v in columns)],
+                    ["slice", "hashes", "followers", "served", "context", "word", "customers"])
+
+    return answered.select("slice", "held_out", "lengths", "words", "codes", "pairs", "counts_of_words").mapInArrow(
+        gathered, "slice long, hashes binary, followers binary, served binary, context binary, word binary, "
+                  "customers binary")
+
+
+def count_tables(pairs: DataFrame, sweep: int, total: int, buckets: int) -> DataFrame:
+    """Seat all pairs; returns the tables after each word and those that serve it: (hash, followers, n)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                seated = SeatedSlice.of(row, total)
-                opened = np.where(seated.reports, seated.tables, 0)
-                followers, served = (np.bincount(of, opened, len(seated.words))[seated.order]
-                                     for of in (seated.context, seated.word))
-                yield dealt(row["slice"], seated.words[seated.order], buckets,
-                            followers=followers.astype(np.uint32), served=served.astype(np.uint32))
+                words = np.cumsum(unpacked(row["hashes"], np.uint64), dtype=np.uint64)
+                context, word, customers = (unpacked(row[name], np.uint32) for name in (
+                    "context", "word", "customers"))
+                opening, p = weights_before(row, sweep, total)
+                tables = open_tables(customers.astype(np.float64), opening[context] * p[word], PAIR_DISCOUNT,
+                                     by_hash(pair_keys(words[context], words[word]), sweep))
+                followers, served = (
+                    unpacked(row[name], np.uint32) + np.bincount(of, tables, len(words)).astype(np.uint32)
+                    for name, of in (("followers", context), ("served", word)))
+                yield dealt(row["slice"], words, buckets, followers=followers, served=served)
 
     def summed(table: pa.Table) -> pa.Table:
         keys, word = np.unique(sent_keys(table)[0], return_inverse=True)
@@ -547,32 +604,82 @@ def count_tables(answered: DataFrame, total: int, buckets: int) -> DataFrame:
         some = sums[1] > 0
         return pa.table([keys[some].view(np.int64), *(v[some] for v in sums)], ["hash", "followers", "n"])
 
-    sent = answered.drop("id", "counts").mapInArrow(
-        counted, "slice long, bucket long, keys binary, followers binary, served binary")
+    sent = pairs.mapInArrow(counted, "slice long, bucket long, keys binary, followers binary, served binary")
     return sent.groupBy("bucket").applyInArrow(summed, "hash long, followers long, n long")
 
 
-def score_slices(answered: DataFrame, unseen: float, total: int, kinds: int) -> DataFrame:
-    """Sums over the words of each text: (id, held_out, n_tokens, n_known, base, score)."""
+def fit(pairs: DataFrame, known: DataFrame, counts: DataFrame, questions: DataFrame, total: int,
+        buckets: int, folder: str) -> tuple[list[Sample], list[DataFrame]]:
+    """Sample seatings of all restaurants.
+
+    Returns the state of each sweep and, for each, what it tells slices of their words.
+    """
+    rng = np.random.default_rng(SEED)
+    spelling = Spelling(frequent_characters(counts), np.full(SYMBOLS ** (CONTEXT + 1), 1 / SYMBOLS))
+    tables, discount, strength = None, None, STRENGTH
+    samples, values = [], []
+    for sweep in range(SWEEPS):
+        send_batches_of(pairs, SLICES_PER_BATCH)
+        seated = written(count_tables(pairs.join(values[-1] if values else known, "slice"), sweep, total, buckets),
+                         f"{folder}/tables-{sweep}")
+        send_batches_of(pairs, 10_000)
+        served = written(counts.withColumnRenamed("n", "occurrences").join(seated, "hash"), f"{folder}/served-{sweep}")
+        customers, kinds, once, twice = served.agg(
+            F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+        if not sweep:
+            discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+            tables = float(kinds)
+        samples.append(Sample(sweep, spelling, discount, tables, float(customers), strength,
+                              sample_pair_strength(served, rng)))
+        spelled, tables = seat_words(served, samples[-1])
+        strength = draw_strength(fit_of_strengths(np.array([customers]), np.array([tables]), discount), rng)
+        spelling = seat_characters(spelled, spelling, rng)
+        values.append(written(ask_words(questions, add_probability(served, samples[-1]), f"values_{sweep}",
+                                        ["p", "opening"], buckets), f"{folder}/values-{sweep}"))
+        remove_tables(pairs.sparkSession, folder, f"tables-{sweep}", f"served-{sweep}")
+    return samples, values
+
+
+def score_slices(answered: DataFrame, samples: list[Sample], total: int, kinds: int) -> DataFrame:
+    """Sums over the words of each text: (id, held_out, n_tokens, n_known, base, score).
+
+    A pair's probability is the average over the samples after the first sweeps, each with its own
+    tables of the pair.
+    """
+
+    def log_probability(row: dict, own: SlicePairs) -> np.ndarray:
+        names = words_in(row["words"])
+        new = np.flatnonzero(own.n[own.place] == 0)
+        spelled = [names[i].decode() for i in new]
+        several = np.flatnonzero(own.customers > 1)
+        context, word = own.context[several], own.word[several]
+        average = np.zeros(len(own.keys))
+        for sample in samples[BURN_IN:]:
+            tables = (own.customers > 0).astype(np.float64)
+            opening, p = weights_before(row, sample.number, total)
+            tables[several] = open_tables(own.customers[several], opening[context] * p[word], PAIR_DISCOUNT,
+                                          by_hash(own.keys[several], sample.number))
+            opening, p = weights_before(row, sample.number + 1, total)
+            opening[opening == 0] = sample.pair_strength
+            if len(new):
+                p[own.place[new]] = sample.of_new(spelled)
+            average += ((own.customers - PAIR_DISCOUNT * tables + opening[own.context] * p[own.word])
+                        / (sample.pair_strength + own.n[own.context]))
+        return np.log10(average / len(samples[BURN_IN:]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, held_out = batch["id"], batch["held_out"]
             for i, row in enumerate(batch.drop_columns(["id"]).to_pylist()):
-                seated, codes = SeatedSlice.of(row, total), unpacked(row["codes"], np.uint32)
-                p, opening = np.full(len(seated.n), unseen), np.full(len(seated.n), STRENGTH)
-                for values, name in ((p, "p"), (opening, "opening")):
-                    found = told(row["values_of_words"], name, np.float32)
-                    values[seated.order[found > 0]] = found[found > 0]
-                left = seated.customers - PAIR_DISCOUNT * seated.tables
-                logs = np.log10((left + opening[seated.context] * p[seated.word])
-                                / (STRENGTH + seated.n[seated.context]))
-                base = np.log10((seated.n + 1) / (total + kinds + 1))
+                own = SlicePairs.of(row)
+                at = own.place[unpacked(row["codes"], np.uint32)]
+                logs = log_probability(row, own) if samples else np.zeros(len(own.keys))
+                base = np.log10((own.n + 1) / (total + kinds + 1))
                 starts = offsets(np.array(row["lengths"]))[:-1]
                 yield pa.RecordBatch.from_arrays(
                     [ids[i].values, held_out[i].values, pa.array(row["lengths"], pa.int64()),
                      *(pa.array(np.add.reduceat(v, starts)) for v in (
-                         (seated.n > 0).astype(np.int64)[codes], base[codes], logs[seated.pair]))],
+                         (own.n > 0).astype(np.int64)[at], base[at], logs[own.pair]))],
                     ["id", "held_out", "n_tokens", "n_known", "base", "score"])
 
     kind = answered.schema["id"].dataType.elementType.simpleString()
@@ -600,34 +707,41 @@ def score(df: DataFrame, training: Column, id: str = "doc_id", text: str = "text
     folder = new_work_dir(df.sparkSession, "language-model")
     rows = df.select(F.col(id).alias("id"), F.col(text).alias("text"),
                      (~F.coalesce(training, F.lit(True))).alias("held_out"))
-    numbered = written(number_words(rows), f"{folder}/slices")
-    send_batches_of(df, SLICES_PER_BATCH)
-    counts = written(count_words(numbered).withColumn("hash", F.xxhash64("word")), f"{folder}/counts")
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    in_slice = F.aggregate("lengths", F.lit(0).cast("long"), lambda s, n: s + n)
-    tokens, words = numbered.agg(F.sum(in_slice), F.sum("kinds")).first()
-    of_pairs, of_words = 1 + (tokens or 0) // BUCKET_KEYS, 1 + (words or 0) // BUCKET_KEYS
-
-    pairs = written(ask_pairs(numbered, of_pairs), f"{folder}/pairs")
-    questions = written(word_questions(numbered, of_words), f"{folder}/questions")
-    send_batches_of(df, 10_000)
-    known = written(ask_words(questions, counts, "counts_of_words", ["n"], of_words), f"{folder}/known")
-    send_batches_of(df, SLICES_PER_BATCH)
-    answered = numbered.join(pairs, "slice").join(known, "slice")
-    tables = written(count_tables(answered, total, of_words), f"{folder}/tables")
-
-    send_batches_of(df, 10_000)
-    served = written(counts.drop("n").join(tables, "hash"), f"{folder}/served")
-    remove_tables(df.sparkSession, folder, "counts", "tables")
-    samples = fit(served)
-    unseen = float(np.mean([s.unseen() for s in samples])) if samples else 1.0
-    values = written(ask_words(questions, add_probability(served, samples), "values_of_words",
-                               ["p", "opening"], of_words), f"{folder}/values")
-    remove_tables(df.sparkSession, folder, "questions", "served")
-
-    send_batches_of(df, SLICES_PER_BATCH)
-    texts = written(score_slices(answered.join(values, "slice"), unseen, total, kinds), f"{folder}/texts")
-    remove_tables(df.sparkSession, folder, "slices", "pairs", "known", "values")
+    with shuffles_deleted(df.sparkSession):
+        numbered = written(number_words(rows), f"{folder}/slices")
+        send_batches_of(df, SLICES_PER_BATCH)
+        counts = written(count_words(numbered).withColumn("hash", F.xxhash64("word")), f"{folder}/counts")
+        total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        in_slice = F.aggregate("lengths", F.lit(0).cast("long"), lambda s, n: s + n)
+        tokens, words, last, n_slices = numbered.agg(
+            F.sum(in_slice), F.sum("kinds"), F.max("slice"), F.count("*")).first()
+        of_pairs, of_words = 1 + (tokens or 0) // BUCKET_KEYS, 1 + (words or 0) // BUCKET_KEYS
+
+        pairs = written(ask_pairs(numbered, of_pairs), f"{folder}/pairs")
+        questions = written(word_questions(numbered, of_words), f"{folder}/questions")
+        send_batches_of(df, 10_000)
+        known = written(ask_words(questions, counts, "counts_of_words", ["n"], of_words), f"{folder}/known")
+        send_batches_of(df, SLICES_PER_BATCH)
+        answered = numbered.join(pairs, "slice").join(known, "slice")
+        samples, values = [], []
+        if total:
+            gathered = written(gather_pairs(answered), f"{folder}/gathered")
+            samples, values = fit(gathered, known, counts, questions, total, of_words, folder)
+            remove_tables(df.sparkSession, folder, "gathered")
+        remove_tables(df.sparkSession, folder, "counts", "questions")
+
+        send_batches_of(df, SLICES_PER_BATCH)
+        for told_of_words in values:
+            answered = answered.join(told_of_words, "slice")
+        # Slices are numbered by file, so a job reads a range of files.
+        parts = min(SCORED_PARTS, 1 + n_slices // SLICES_PER_PART)
+        width = 1 + (last or 0) // parts
+        for part in range(parts):
+            own = answered.where(F.col("slice").between(part * width, (part + 1) * width - 1))
+            written(score_slices(own, samples, total, kinds), f"{folder}/texts/part={part}")
+        texts = df.sparkSession.read.parquet(f"{folder}/texts")
+        remove_tables(df.sparkSession, folder, "slices", "pairs", "known",
+                      *(f"values-{sample.number}" for sample in samples))
     send_batches_of(df, 10_000)
     return texts.select(
         F.col("id").alias(id), "held_out", "n_tokens", "n_known",

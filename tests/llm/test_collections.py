@@ -162,7 +162,9 @@ def test_language_model_beats_single_word_counts_on_held_out_texts(spark):
         assert math.isclose(r.base_score, sum(
             math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words), rel_tol=1e-9)
     held_out = [r for r in found.values() if r.held_out]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+    # The base score has one outcome for all words that training never met; the model spells each.
+    unmet = [w for r in held_out for w in split[r.doc_id] if w not in counts]
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) - len(unmet) * math.log10(len(set(unmet)))
 
 
 def test_language_model_tells_word_order(spark):
@@ -182,3 +184,24 @@ def test_language_model_tells_word_order(spark):
         assert found[i].score > found[i + 1].score + 5
     assert language_model.score(df.limit(0), ~F.col("apart")).count() == 0
     assert language_model.score(df, F.lit(False)).where("score is null and n_known = 0").count() == 600
+
+
+def test_language_model_spells_words_that_training_never_met(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice(["ba", "du", "ki", "lo"]) for _ in range(rng.choice([2, 3, 4])))
+    rows = [(i, False, " ".join(word() for _ in range(30))) for i in range(200)]
+    rows += [(200, True, "bakilodukiba"), (201, True, "xqzvwxjjqzvw"), (202, True, "bakilodukibabakilodukiba")]
+    df = spark.createDataFrame(rows, "doc_id long, apart boolean, text string")
+    found = {r.doc_id: r for r in language_model.score(df, ~F.col("apart")).collect()}
+    assert [found[i].n_known for i in (200, 201, 202)] == [1, 1, 1]
+    assert found[200].score > found[201].score + 3
+    assert found[200].score > found[202].score + 1
+
+
+def test_language_model_seats_word_pairs_anew_in_every_sweep():
+    keys = np.arange(1, 2001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    customers, weight = np.full(2000, 5.0), np.full(2000, 1.0)
+    seated = [language_model.open_tables(customers, weight, 0.8, language_model.by_hash(keys, sweep))
+              for sweep in (0, 1, 1)]
+    assert (seated[0] != seated[1]).any() and (seated[1] == seated[2]).all()
+    assert abs(seated[0].mean() - seated[1].mean()) < 0.2
