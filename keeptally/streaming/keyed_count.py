@@ -1,7 +1,7 @@
 """A live running count of user records under any key, such as (app, age) or none at all.
 
 Every record is counted once, at its first delivery, whatever later deliveries carry. Which
-records were seen is kept in the checkpointed state store, by record id. The new records of a
+records were seen is kept in a table with one part for each micro-batch. The new records of a
 micro-batch are numbered in arrival order on top of the counts that the batch before left. The
 numbering is cut into time buckets, so that one key may hold every record and still be spread
 over many tasks.
@@ -25,12 +25,11 @@ from keeptally.functions.names import canonical_name, is_valid_age
 from keeptally.functions.periods import period_index
 from keeptally.operators.running import bucketed_running_counts
 from keeptally.plans.users import DEFAULT_BUCKET
-from keeptally.session import stored
 from keeptally.streaming.operations import file_stream
 from keeptally.streaming.tables import (empty_table, path_exists, read_partition, read_table,
                                         write_partition)
 from keeptally.streaming.triggers import trigger
-from keeptally.streaming.user_counts import first_delivery_updates
+from keeptally.streaming.user_counts import keep_new_records
 
 KEY_TYPES = {"app": "STRING", "age": "INT", "name": "STRING", "producer": "STRING"}
 CUT_SCHEMA = "app STRING, snapshot_name STRING, cut_ts TIMESTAMP"
@@ -39,7 +38,7 @@ BEFORE_FIRST = -1
 
 @dataclass(frozen=True)
 class KeyedLayout:
-    """Where one keyed count keeps its output, counts and checkpoint."""
+    """Where one keyed count keeps its output, the records seen, counts and checkpoint."""
 
     root: str
     keys: tuple[str, ...] = ("app", "age")
@@ -53,6 +52,10 @@ class KeyedLayout:
     def output(self) -> str:
         return f"{self.root}/output"
 
+    @property
+    def records(self) -> str:
+        return f"{self.root}/records"
+
     @property
     def counts(self) -> str:
         return f"{self.root}/counts_by_{'_'.join(self.keys) or 'nothing'}"
@@ -100,21 +103,21 @@ class KeyedCountBatch:
                                f"{self.layout.counts}; counting cannot go on without them")
         return empty_table(spark, schema)
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
+    def __call__(self, deliveries: DataFrame, batch_id: int) -> None:
+        spark = deliveries.sparkSession
         before = self.counts_before(spark, batch_id)
-        with stored(updates.where("is_new").select("record_id", "first.*")
-                    .where(is_valid_age(F.col("age")))
-                    .withColumn("name", canonical_name(F.col("age")))) as new:
-            if path_exists(spark, self.layout.cuts):
-                cuts = read_table(spark, self.layout.cuts, CUT_SCHEMA).select("app", "cut_ts")
-                new = new.join(F.broadcast(cuts), "app", "left").where(
-                    F.col("cut_ts").isNull() | (F.col("ingest_ts") > F.col("cut_ts")))
-            counted = bucketed_running_counts(
-                new.withColumn("key", self.key()), {"amount": ["key"]},
-                [F.col("ingest_ts"), F.col("record_id")], period_index(F.col("ingest_ts"), self.bucket),
-                carry_in={"amount": before.select(self.key().alias("key"), "amount")})
-            write_partition(counted.select(*self.layout.columns), self.layout.output, "batch_id", batch_id)
+        more = ["producer"] if self.layout.reads_producer else []
+        new = (keep_new_records(deliveries, self.layout.records, batch_id, *more)
+               .where(is_valid_age(F.col("age"))).withColumn("name", canonical_name(F.col("age"))))
+        if path_exists(spark, self.layout.cuts):
+            cuts = read_table(spark, self.layout.cuts, CUT_SCHEMA).select("app", "cut_ts")
+            new = new.join(F.broadcast(cuts), "app", "left").where(
+                F.col("cut_ts").isNull() | (F.col("ingest_ts") > F.col("cut_ts")))
+        counted = bucketed_running_counts(
+            new.withColumn("key", self.key()), {"amount": ["key"]},
+            [F.col("ingest_ts"), F.col("record_id")], period_index(F.col("ingest_ts"), self.bucket),
+            carry_in={"amount": before.select(self.key().alias("key"), "amount")})
+        write_partition(counted.select(*self.layout.columns), self.layout.output, "batch_id", batch_id)
 
         written = read_table(spark, f"{self.layout.output}/batch_id={batch_id}")
         after = (before.unionByName(written.select(*self.layout.keys, "amount"))
@@ -148,11 +151,10 @@ def start_keyed_count_stream(spark: SparkSession, landing_dir: str, layout: Keye
     it stopped.
     """
     stream = file_stream(spark, "user_records", landing_dir, max_files_per_trigger)
-    more = ["producer"] if layout.reads_producer else []
-    if more:
+    if layout.reads_producer:
         stream = stream.withColumn("producer", attrs_string_field(F.col("attrs"), "producer"))
-    return (first_delivery_updates(stream, *more).writeStream.queryName("keyed_count")
-            .outputMode("update").foreachBatch(KeyedCountBatch(layout))
+    return (stream.writeStream.queryName("keyed_count")
+            .outputMode("append").foreachBatch(KeyedCountBatch(layout))
             .option("checkpointLocation", layout.checkpoint).trigger(**trigger(every)).start())
 
 

@@ -3,17 +3,15 @@
 Landing files are read in ingest order, in micro-batches of any size. Each
 batch:
 
-1. updates a streaming aggregation keyed by ``record_id`` (state kept in the
-   checkpoint's state store) holding every record's first delivery, and
-   emits the records that received a delivery in this batch;
-2. keeps the records that no earlier batch delivered: the state also holds the
-   first and the latest batch time of each record, and they are equal just then;
-   redeliveries and copies are left out;
-3. counts the valid ones with the previous batch's counts as carry-in;
-4. writes its output rows and the new counts as partition ``batch_id=N``.
-
-Batch N reads the counts of batch N-1, never "the latest", and overwrites its
-own partitions, so a replay after a crash gives the same rows exactly once.
+1. takes the first delivery of each record that no earlier batch delivered, and
+   keeps it in a table that later batches look record ids up in; redeliveries
+   and copies are left out;
+2. counts the valid ones with the previous batch's counts as carry-in;
+3. writes its output rows and the new counts as partition ``batch_id=N``.
+
+Batch N reads the records of the batches before it and the counts of batch N-1,
+never "the latest", and overwrites its own partitions, so a replay after a crash
+gives the same rows exactly once.
 """
 
 from __future__ import annotations
@@ -21,17 +19,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keeptally.functions.names import is_valid_age
 from keeptally.plans.users import DEFAULT_BUCKET, USER_SERVICE_COLUMNS, count_users
-from keeptally.session import stored
+from keeptally.session import materialize
 from keeptally.sources.tables import SCHEMAS
 from keeptally.streaming.tables import (empty_table, path_exists, read_partition, read_table,
                                         write_partition)
-from keeptally.streaming.triggers import keep_state_on_disk, trigger
+from keeptally.streaming.triggers import trigger
 
 APP_STATE_SCHEMA = "app STRING, total_users BIGINT"
 AGE_STATE_SCHEMA = "app STRING, age INT, amount BIGINT"
@@ -41,7 +39,7 @@ OUTPUT_SCHEMA = ("record_id BIGINT, app STRING, ingest_ts TIMESTAMP, age INT, na
 
 @dataclass(frozen=True)
 class CountingLayout:
-    """Where one counting job keeps its output and per-batch counts."""
+    """Where one counting job keeps its output, the records seen and per-batch counts."""
 
     root: str
 
@@ -49,6 +47,10 @@ class CountingLayout:
     def output(self) -> str:
         return f"{self.root}/output"
 
+    @property
+    def records(self) -> str:
+        return f"{self.root}/records"
+
     @property
     def app_state(self) -> str:
         return f"{self.root}/state_apps"
@@ -62,18 +64,26 @@ class CountingLayout:
         return f"{self.root}/checkpoint"
 
 
-def first_delivery_updates(stream: DataFrame, *more: str) -> DataFrame:
-    """Streaming aggregation: per record, its first delivery, and whether it is new in this batch.
+def keep_new_records(deliveries: DataFrame, table: str, batch_id: int, *more: str) -> DataFrame:
+    """First deliveries of the records that no earlier batch delivered, kept as the batch's part of ``table``.
 
-    Within a batch the current time is fixed, also when the batch is replayed. The delivery has
-    the columns that counting needs and those named in ``more``.
+    They have the columns that counting needs and those named in ``more``. Record ids mostly rise
+    with time, so the scan of earlier batches skips files outside the range of the batch's own ids.
     """
-    keep_state_on_disk(stream.sparkSession)
-    return (stream.withColumn("batch_ts", F.current_timestamp()).groupBy("record_id").agg(
-        F.min(F.struct("ingest_ts", "source_file", "app", "age", *more)).alias("first"),
-        F.min("batch_ts").alias("first_batch_ts"), F.max("batch_ts").alias("last_batch_ts"))
-        .select("record_id", "first",
-                (F.col("first_batch_ts") == F.col("last_batch_ts")).alias("is_new")))
+    spark = deliveries.sparkSession
+    rows = deliveries.select("record_id", F.struct("ingest_ts", "source_file", "app", "age", *more).alias("delivery"))
+    if batch_id > 0:
+        ids = deliveries.agg(F.min("record_id").alias("low"), F.max("record_id").alias("high")).first()
+        seen = read_table(spark, table, "record_id BIGINT, batch_id BIGINT").where(
+            (F.col("batch_id") < batch_id)
+            & (F.col("record_id").between(ids.low, ids.high) | F.col("record_id").isNull()))
+        rows = rows.unionByName(seen.select("record_id"), allowMissingColumns=True)
+    # An id seen before has no delivery here and stands before all deliveries of its record.
+    order = Window.partitionBy("record_id").orderBy(F.col("delivery").asc_nulls_first())
+    new = (rows.withColumn("_is_first", F.lag(F.lit(True)).over(order).isNull())
+           .where(F.col("_is_first") & F.col("delivery").isNotNull()).select("record_id", "delivery.*"))
+    write_partition(new.drop("source_file"), table, "batch_id", batch_id)
+    return read_partition(spark, table, "batch_id", batch_id, new.drop("source_file").schema)
 
 
 class CountBatch:
@@ -107,22 +117,18 @@ class CountBatch:
             return self.start_state
         return empty_table(spark, APP_STATE_SCHEMA), empty_table(spark, AGE_STATE_SCHEMA)
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
+    def __call__(self, deliveries: DataFrame, batch_id: int) -> None:
+        spark = deliveries.sparkSession
         prev_apps, prev_ages = self.previous_state(spark, batch_id)
-        # Counting reads the new records several times; the state is worked through once.
-        with stored(updates.where("is_new").select(
-                "record_id", F.col("first.app").alias("app"),
-                F.col("first.ingest_ts").alias("ingest_ts"), F.col("first.age").alias("age"))
-                .where(is_valid_age(F.col("age")))) as valid:
-            if self.counted_from is not None:
-                valid = (valid.join(F.broadcast(self.counted_from.select("app", "cut_ts")), "app")
-                         .where(F.col("ingest_ts") > F.col("cut_ts")).drop("cut_ts"))
-            counted = count_users(
-                valid.select("record_id", "app", "ingest_ts", "age"),
-                carry_in=prev_apps.select("app", "total_users"),
-                age_carry_in=prev_ages, bucket=self.bucket).select(*USER_SERVICE_COLUMNS)
-            write_partition(counted, self.layout.output, "batch_id", batch_id)
+        valid = keep_new_records(deliveries, self.layout.records, batch_id).where(is_valid_age(F.col("age")))
+        if self.counted_from is not None:
+            valid = (valid.join(F.broadcast(self.counted_from.select("app", "cut_ts")), "app")
+                     .where(F.col("ingest_ts") > F.col("cut_ts")).drop("cut_ts"))
+        counted = count_users(
+            valid.select("record_id", "app", "ingest_ts", "age"),
+            carry_in=prev_apps.select("app", "total_users"),
+            age_carry_in=prev_ages, bucket=self.bucket).select(*USER_SERVICE_COLUMNS)
+        write_partition(counted, self.layout.output, "batch_id", batch_id)
 
         out = read_partition(spark, self.layout.output, "batch_id", batch_id, OUTPUT_SCHEMA)
         new_ages = (prev_ages.unionByName(out.select("app", "age", "amount"))
@@ -146,8 +152,8 @@ def start_user_service_stream(
     """
     stream = (spark.readStream.schema(SCHEMAS["user_records"])
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
-    writer = (first_delivery_updates(stream).writeStream.queryName(query_name)
-              .outputMode("update")
+    writer = (stream.writeStream.queryName(query_name)
+              .outputMode("append")
               .foreachBatch(batch_function or CountBatch(layout))
               .option("checkpointLocation", layout.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -193,7 +199,8 @@ def start_from_snapshot(spark: SparkSession, landing_dir: str, layout: CountingL
     snap = catalog.where(F.col("snapshot_name") == snapshot_name).select("app", "cut_ts")
     if snap.limit(1).count() == 0:
         raise ValueError(f"unknown snapshot {snapshot_name!r}")
-    own = state.where(F.col("snapshot_name") == snapshot_name)
+    # The first batch reads the state several times.
+    own = materialize(state.where(F.col("snapshot_name") == snapshot_name))
     apps = (snap.select("app").join(own.groupBy("app").agg(F.max("total_users").alias("total_users")),
                                     "app", "left")
             .select("app", F.coalesce("total_users", F.lit(0)).cast("bigint").alias("total_users")))
@@ -201,7 +208,7 @@ def start_from_snapshot(spark: SparkSession, landing_dir: str, layout: CountingL
     stream = (spark.readStream.schema(SCHEMAS["user_records"])
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
     batch = CountBatch(layout, start_state=(apps, ages), counted_from=snap)
-    return (first_delivery_updates(stream).writeStream.queryName("resumed_user_service")
-            .outputMode("update").foreachBatch(batch)
+    return (stream.writeStream.queryName("resumed_user_service")
+            .outputMode("append").foreachBatch(batch)
             .option("checkpointLocation", layout.checkpoint)
             .trigger(**trigger(every)).start())

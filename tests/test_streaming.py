@@ -18,7 +18,8 @@ from keeptally.streaming.keyed_count import (KeyedLayout, export_keyed_counts, k
 from keeptally.streaming.operations import start_log_parse_stream
 from keeptally.streaming.tables import latest_version, upsert_version
 from keeptally.streaming.user_counts import (CountBatch, CountingLayout, counted_rows, export_counts,
-                                             start_from_snapshot, start_user_service_stream)
+                                             keep_new_records, start_from_snapshot,
+                                             start_user_service_stream)
 
 ROW_SCHEMA = ("record_id BIGINT, app STRING, event_ts TIMESTAMP, ingest_ts TIMESTAMP, "
               "name STRING, age INT, source_file STRING, attrs STRING")
@@ -248,3 +249,32 @@ def test_a_versioned_table_computes_a_batch_once_and_keeps_two_versions(spark, t
     assert {p.name for p in (tmp_path / "t").iterdir()} == {"version=2", "version=3"}
     assert sorted(map(tuple, latest_version(spark, str(tmp_path / "t"), "k BIGINT, v BIGINT").collect())) == [
         (0, 2), (1, 3)]
+
+
+def test_a_batch_keeps_only_records_that_no_earlier_batch_delivered(spark, tmp_path):
+    table = str(tmp_path / "records")
+    batches = [[row(1, "a", 1, 3, "f1"), row(None, "a", 2, 3, "f1"), row(5, "a", 3, 0, "f1")],
+               [row(5, "a", 9, 4, "f2"), row(2, "b", 8, 4, "f2"), row(2, "a", 7, 4, "f2"), row(None, "a", 9, 3, "f2")]]
+    kept = lambda batch: sorted((r.record_id or 0, r.app, r.age) for r in keep_new_records(
+        spark.createDataFrame(batches[batch], ROW_SCHEMA), table, batch).collect())
+    assert kept(0) == [(0, "a", 3), (1, "a", 3), (5, "a", 0)]
+    assert kept(1) == kept(1) == [(2, "a", 4)]
+
+
+def test_a_resumed_stream_works_the_snapshots_state_out_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    land(spark, str(tmp_path / "landing"), FILES[:1])
+    catalog = spark.createDataFrame([("s", "a", T0 + dt.timedelta(seconds=1))],
+                                    "snapshot_name STRING, app STRING, cut_ts TIMESTAMP")
+    state = spark.createDataFrame([("s", "a", 3, 1, 1)], "snapshot_name STRING, app STRING, age INT, amount BIGINT, "
+                                  "total_users BIGINT").withColumn("amount", counted.asNondeterministic()("amount"))
+    layout = CountingLayout(str(tmp_path / "job"))
+    start_from_snapshot(spark, str(tmp_path / "landing"), layout, "s", catalog, state).awaitTermination()
+    assert [(r.record_id, r.total_users, r.amount) for r in counted_rows(spark, layout).collect()] == [(2, 2, 2)]
+    assert computed.value == 1
