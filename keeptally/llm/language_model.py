@@ -20,7 +20,6 @@ A word that training never met is a new table that the character restaurants spe
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, repeat
@@ -92,10 +91,14 @@ def by_hash(keys: np.ndarray, sweep: int) -> Callable[..., np.ndarray]:
         return (mixed(keys[chosen] + salt) >> np.uint64(11)) * 2.0 ** -53
 
     def draw(chosen: np.ndarray, group: np.ndarray, odds: np.ndarray) -> np.ndarray:
-        first, second = uniform(chosen), uniform(chosen)
-        normal = np.sqrt(-2 * np.log1p(-first)) * np.cos(2 * np.pi * second)
-        several = np.rint(group * odds + normal * np.sqrt(group * odds * (1 - odds)))
-        return np.where(group > 1, np.clip(several, 0, group), first < odds)
+        first = uniform(chosen)
+        opened = (first < odds).astype(np.float64)
+        several = np.flatnonzero(group > 1)
+        second = uniform(chosen[several])
+        group, odds = group[several], odds[several]
+        normal = np.sqrt(-2 * np.log1p(-first[several])) * np.cos(2 * np.pi * second)
+        opened[several] = np.clip(np.rint(group * odds + normal * np.sqrt(group * odds * (1 - odds))), 0, group)
+        return opened
 
     return draw
 
@@ -108,15 +111,19 @@ def open_tables(customers: np.ndarray, new_weight: np.ndarray, discount: float,
     over which the odds of a new table hardly change.
     """
     tables = (customers > 0).astype(np.float64)
-    seated = tables.copy()
-    left = np.flatnonzero(customers > seated)
+    left = np.flatnonzero(customers > 1)
+    # Of the dishes that customers still wait for.
+    waiting, weight = customers[left] - 1, new_weight[left]
+    seated, opened = np.ones(len(left)), np.ones(len(left))
     while len(left):
-        group = np.minimum(customers[left] - seated[left], np.maximum(1, seated[left] // 4))
-        joining = seated[left] - discount * tables[left]
-        odds = new_weight[left] / (new_weight[left] + joining)
-        tables[left] += draw(left, group, odds)
-        seated[left] += group
-        left = left[customers[left] > seated[left]]
+        group = np.minimum(waiting, np.maximum(1, seated // 4))
+        opened += draw(left, group, weight / (weight + (seated - discount * opened)))
+        seated += group
+        waiting = waiting - group
+        more = waiting > 0
+        if not more.all():
+            tables[left[~more]] = opened[~more]
+            left, waiting, weight, seated, opened = (v[more] for v in (left, waiting, weight, seated, opened))
     return tables
 
 
@@ -238,9 +245,9 @@ class Sample:
         new = (self.strength + self.discount * self.tables) * spelled
         return (n - self.discount * tables + new) / (self.strength + self.customers)
 
-    def of_new(self, words: list[str]) -> np.ndarray:
-        """Probability of words that training never met."""
-        return self.probability(0.0, 0.0, self.spelling.of_words(*self.spelling.codes(words)))
+    def of_new(self, codes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Probability of words that training never met, from the codes of their characters."""
+        return self.probability(0.0, 0.0, self.spelling.of_words(*codes))
 
 
 def frequent_characters(words: DataFrame) -> str:
@@ -334,9 +341,9 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
         np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def words_in(joined: bytes) -> list[bytes]:
+def words_in(words: bytes) -> list[bytes]:
     """Words of a slice by their numbers; the first is the end of a text."""
-    return [END, *joined.split()]
+    return [END, *unpacked(words, np.uint8).tobytes().split()]
 
 
 def number_words(rows: DataFrame) -> DataFrame:
@@ -347,25 +354,28 @@ def number_words(rows: DataFrame) -> DataFrame:
         for batch in batches:
             done = 0
             for texts in slices(batch.column(2)):
-                numbers: dict[bytes, int] = defaultdict(count().__next__)
-                numbers[END]
-                codes = []
+                found = [END]
+                ends = [0]
                 for content in texts:
-                    found = words_of(content) + [END]
-                    codes.append(np.fromiter(map(numbers.__getitem__, found), np.uint32, len(found)))
+                    found += words_of(content)
+                    found.append(END)
+                    ends.append(len(found) - 1)
+                # Numbers follow the order in which words first occur.
+                coded = pa.array(found, pa.binary()).dictionary_encode()
+                names = coded.dictionary.to_pylist()
                 part = batch.slice(done, len(texts))
                 done += len(texts)
-                lengths = np.array([len(c) for c in codes])
-                flat = np.concatenate(codes)
+                lengths = np.diff(ends)
+                flat = coded.indices.to_numpy()[1:].astype(np.uint32)
                 training = ~np.repeat(part.column(1).to_numpy(zero_copy_only=False), lengths)
-                counts = np.bincount(flat[training], minlength=len(numbers)).astype(np.uint32)
+                counts = np.bincount(flat[training], minlength=len(names)).astype(np.uint32)
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in (
                     pa.concat_arrays([part.column(0)]), pa.concat_arrays([part.column(1)]),
                     pa.array(lengths, pa.int64()))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([next(place)]), *lists, pa.array([len(numbers)], pa.int64()),
+                    [pa.array([next(place)]), *lists, pa.array([len(names)], pa.int64()),
                      *(pa.array([v], pa.binary()) for v in (
-                         b" ".join(list(numbers)[1:]), packed(counts), packed(flat)))],
+                         packed(np.frombuffer(b" ".join(names[1:]), np.uint8)), packed(counts), packed(flat)))],
                     ["slice", "id", "held_out", "lengths", "kinds", "words", "counts", "codes"])
 
     kind = rows.schema["id"].dataType.simpleString()
@@ -610,11 +620,12 @@ def count_tables(pairs: DataFrame, sweep: int, total: int, buckets: int) -> Data
 
 def fit(pairs: DataFrame, known: DataFrame, counts: DataFrame, questions: DataFrame, total: int,
         buckets: int, folder: str) -> tuple[list[Sample], list[DataFrame]]:
-    """Sample seatings of all restaurants.
+    """Sample seatings of all restaurants. The table ``pairs`` is deleted after the last sweep's.
 
     Returns the state of each sweep and, for each, what it tells slices of their words.
     """
     rng = np.random.default_rng(SEED)
+    send_batches_of(pairs, 10_000)  # words are short
     spelling = Spelling(frequent_characters(counts), np.full(SYMBOLS ** (CONTEXT + 1), 1 / SYMBOLS))
     tables, discount, strength = None, None, STRENGTH
     samples, values = [], []
@@ -624,6 +635,9 @@ def fit(pairs: DataFrame, known: DataFrame, counts: DataFrame, questions: DataFr
                          f"{folder}/tables-{sweep}")
         send_batches_of(pairs, 10_000)
         served = written(counts.withColumnRenamed("n", "occurrences").join(seated, "hash"), f"{folder}/served-{sweep}")
+        remove_tables(pairs.sparkSession, folder, f"tables-{sweep}")
+        if sweep == SWEEPS - 1:
+            remove_tables(pairs.sparkSession, folder, "gathered")
         customers, kinds, once, twice = served.agg(
             F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
         if not sweep:
@@ -636,7 +650,7 @@ def fit(pairs: DataFrame, known: DataFrame, counts: DataFrame, questions: DataFr
         spelling = seat_characters(spelled, spelling, rng)
         values.append(written(ask_words(questions, add_probability(served, samples[-1]), f"values_{sweep}",
                                         ["p", "opening"], buckets), f"{folder}/values-{sweep}"))
-        remove_tables(pairs.sparkSession, folder, f"tables-{sweep}", f"served-{sweep}")
+        remove_tables(pairs.sparkSession, folder, f"served-{sweep}")
     return samples, values
 
 
@@ -650,7 +664,7 @@ def score_slices(answered: DataFrame, samples: list[Sample], total: int, kinds:
     def log_probability(row: dict, own: SlicePairs) -> np.ndarray:
         names = words_in(row["words"])
         new = np.flatnonzero(own.n[own.place] == 0)
-        spelled = [names[i].decode() for i in new]
+        codes = samples[0].spelling.codes([names[i].decode() for i in new])  # alike in all samples
         several = np.flatnonzero(own.customers > 1)
         context, word = own.context[several], own.word[several]
         average = np.zeros(len(own.keys))
@@ -662,7 +676,7 @@ def score_slices(answered: DataFrame, samples: list[Sample], total: int, kinds:
             opening, p = weights_before(row, sample.number + 1, total)
             opening[opening == 0] = sample.pair_strength
             if len(new):
-                p[own.place[new]] = sample.of_new(spelled)
+                p[own.place[new]] = sample.of_new(codes)
             average += ((own.customers - PAIR_DISCOUNT * tables + opening[own.context] * p[own.word])
                         / (sample.pair_strength + own.n[own.context]))
         return np.log10(average / len(samples[BURN_IN:]))
@@ -727,7 +741,6 @@ def score(df: DataFrame, training: Column, id: str = "doc_id", text: str = "text
         if total:
             gathered = written(gather_pairs(answered), f"{folder}/gathered")
             samples, values = fit(gathered, known, counts, questions, total, of_words, folder)
-            remove_tables(df.sparkSession, folder, "gathered")
         remove_tables(df.sparkSession, folder, "counts", "questions")
 
         send_batches_of(df, SLICES_PER_BATCH)

@@ -205,3 +205,16 @@ def test_language_model_seats_word_pairs_anew_in_every_sweep():
               for sweep in (0, 1, 1)]
     assert (seated[0] != seated[1]).any() and (seated[1] == seated[2]).all()
     assert abs(seated[0].mean() - seated[1].mean()) < 0.2
+
+
+def test_characters_are_counted_over_many_words_at_a_time(spark, monkeypatch):
+    sizes = []
+    find = language_model.frequent_characters
+
+    def noted(words):
+        sizes.append(int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+        return find(words)
+
+    monkeypatch.setattr(language_model, "frequent_characters", noted)
+    language_model.score(spark.createDataFrame([(1, "a b a"), (2, "b c")], "doc_id long, text string"), F.lit(True))
+    assert sizes == [10_000]
