restate_counts: find first deliveries once and leave records in place

Symptom: A repair removed redeliveries from the user records twice, scanned the marked records for each step and moved all of them to meet tables with one row for each application.
Evidence: On 336 thousand user records the query read 3,544,591 rows, wrote 55 MB of shuffle and read 69 MB.
Fix: The published counts come from the same stored records as the repair, bad records are picked out once, and tables of one row for each application are broadcast, so only rows after a restart point are moved.
Effect: at 1 GB of input CPU 1702 -> 1608 s, shuffle 7.33 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.27 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 982 -> 982 MB; at 6 GB of input CPU 7457 -> 5560 s, shuffle 44.16 -> 24.41 GB, spill 0.35 -> 0.00 GB, read 23.48 -> 20.28 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 973 -> 848 MB; with hot keys, at 1 GB of input CPU 1837 -> 1293 s, shuffle 7.32 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.27 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 982 -> 982 MB.

@@ -21,7 +21,7 @@ from keeptally.functions.names import canonical_name
 from keeptally.functions.periods import period_micros
 from keeptally.plans.snapshots import (retention_frame, snapshot_catalog, snapshot_state_frame,
                                        snapshots_before)
-from keeptally.plans.users import USER_SERVICE_COLUMNS, count_users, valid_records
+from keeptally.plans.users import DEFAULT_BUCKET, USER_SERVICE_COLUMNS, count_users, valid_records
 from keeptally.session import materialize, new_work_dir, stored
 from keeptally.sources.tables import read_table
 
@@ -98,7 +98,7 @@ class PublishedCounts:
 
 def marked_records(rows: DataFrame, producer: str, since: str | None = None,
                    last: str = "1 hour") -> DataFrame:
-    """Valid records with ``bad``: first delivered by ``producer``, at or after ``since``.
+    """All valid records with ``bad``: first delivered by ``producer``, at or after ``since``.
 
     Without ``since``, the time begins ``last`` before the application's latest valid record.
     """
@@ -110,7 +110,9 @@ def marked_records(rows: DataFrame, producer: str, since: str | None = None,
         return records.withColumn("bad", F.col("suspect") & from_then)
     latest = records.groupBy("app").agg(F.max("ingest_ts").alias("_latest"))
     from_then = F.unix_micros("ingest_ts") >= F.unix_micros("_latest") - period_micros(last)
-    return records.join(latest, "app").withColumn("bad", F.col("suspect") & from_then).drop("_latest")
+    # One row for each application; records stay where they are, also those without an application.
+    return (records.join(F.broadcast(latest), "app", "left")
+            .withColumn("bad", F.col("suspect") & from_then).drop("_latest"))
 
 
 def restart_points(marked: DataFrame, retention: DataFrame) -> DataFrame:
@@ -130,15 +132,16 @@ def restated_rows(marked: DataFrame, restarts: DataFrame, state: DataFrame,
     ``state`` is the stored state of snapshots; it is counted on from as it is.
     """
     stored = state.join(restarts.select("snapshot_name"), "snapshot_name")
-    since = lambda df: df.join(restarts, "app").where(
+    # One row for each application; only rows after its restart point are moved.
+    since = lambda df: df.join(F.broadcast(restarts), "app").where(
         F.col("cut_ts").isNull() | (F.col("ingest_ts") > F.col("cut_ts")))
+    replayed = materialize(since(marked).where(~F.col("bad")).select("record_id", "app", "ingest_ts", "age"))
     counted = count_users(
-        since(marked).where(~F.col("bad")).select("record_id", "app", "ingest_ts", "age"),
-        carry_in=stored.select("app", "total_users").distinct(),
+        replayed, carry_in=stored.select("app", "total_users").distinct(),
         age_carry_in=stored.select("app", "age", "amount"))
     before = since(published).select("record_id", F.col("total_users").alias("published_total"),
                                      F.col("amount").alias("published_amount"))
-    return (counted.join(before, "record_id").join(restarts.select("app", "snapshot_name"), "app")
+    return (counted.join(before, "record_id").join(F.broadcast(restarts.select("app", "snapshot_name")), "app")
             .select("record_id", "app", "snapshot_name", "ingest_ts", "age", "total_users", "amount",
                     "published_total", "published_amount"))
 
@@ -154,18 +157,20 @@ def restate_counts(spark: SparkSession, base_dir: str, producer: str = "src-1",
     """
     rows = read_table(spark, base_dir, "user_records")
     table = PublishedCounts(spark, published_root or new_work_dir(spark, "published-counts"))
-    if not table.editions():
-        table.publish("all", count_users(valid_records(rows)))
     with stored(marked_records(rows, producer, since)) as marked:
+        if not table.editions():
+            table.publish("all", count_users(marked))
+        bad = materialize(marked.where("bad"))
         catalog = snapshot_catalog(spark, base_dir)
-        restarts = restart_points(marked, retention_frame(catalog, read_table(spark, base_dir, "applications")))
+        restarts = restart_points(bad, retention_frame(catalog, read_table(spark, base_dir, "applications")))
         state = new_work_dir(spark, "restart-state")
-        snapshot_state_frame(catalog.join(restarts.select("snapshot_name"), "snapshot_name", "left_semi"),
-                             marked).write.parquet(state)
+        # One snapshot for each application at most, so a record meets no more than one in an hour.
+        chosen = catalog.join(restarts.select("snapshot_name"), "snapshot_name", "left_semi")
+        snapshot_state_frame(F.broadcast(chosen), marked, DEFAULT_BUCKET).write.parquet(state)
         restated = materialize(restated_rows(marked, restarts, spark.read.parquet(state), table.read(name)))
         counts = restated.withColumn("name", canonical_name(F.col("age"))).select(*USER_SERVICE_COLUMNS)
         table.publish(name, counts, restarts.select("app", F.col("cut_ts").alias("after_ts")),
-                      marked.where("bad").drop("bad", "suspect"))
+                      bad.drop("bad", "suspect"))
     return restated
 
 

@@ -123,9 +123,12 @@ def state_at_cuts(cuts: DataFrame, records: DataFrame, bucket: str = "1 minute")
                             F.sum("amount").over(Window.partitionBy("snapshot_name")))
 
 
-def snapshot_state_frame(catalog: DataFrame, records: DataFrame) -> DataFrame:
-    """The state of each catalog snapshot from the valid records (``app, age, ingest_ts``)."""
-    state = state_at_cuts(catalog.select("snapshot_name", "app", "cut_ts"), records)
+def snapshot_state_frame(catalog: DataFrame, records: DataFrame, bucket: str = "1 minute") -> DataFrame:
+    """The state of each catalog snapshot from the valid records (``app, age, ingest_ts``).
+
+    Wider buckets leave fewer counts to sort, but let a record meet more snapshots.
+    """
+    state = state_at_cuts(catalog.select("snapshot_name", "app", "cut_ts"), records, bucket)
     return state.select("snapshot_name", "app", "cut_ts", "age",
                         F.col("amount").cast("bigint").alias("amount"),
                         F.col("total_users").cast("bigint").alias("total_users"))

@@ -56,6 +56,31 @@ def test_a_repair_replaces_rows_from_the_snapshot_on_and_only_once(spark, tmp_pa
     assert sorted(r.record_id for r in bad.collect()) == [4, 6]
 
 
+def test_a_repair_looks_for_first_deliveries_once(spark, tmp_path, monkeypatch):
+    tell = lambda p: '{"producer":"%s"}' % p
+    # Record 5 has no application and record 6 no arrival time; record 2 comes twice.
+    rows = [(1, "a", 1, 1, "ok"), (2, "a", 20, 1, "bad"), (2, "a", 20, 1, "bad"), (3, "a", 30, 1, "ok"),
+            (4, "b", 30, 2, "ok"), (5, None, 30, 2, "bad"), (6, "a", None, 1, "bad"), (7, "a", 31, 11, "ok")]
+    tables = {
+        "user_records": [(i, app, at(0), None if m is None else at(m), None, age, "f", tell(p))
+                         for i, app, m, age, p in rows],
+        "applications": [], "app_status": [(1, "a", at(0), "RUNNING")],
+        "snapshot_requests": [(1, "a", at(10), "schedule", True, "s1"), (2, "a", at(25), "schedule", True, "s2")],
+        "state_operations": [(n, "a", "snapshot", n, at(10), 5, "COMPLETED", 1) for n in (1, 2)]}
+    for name, landed in tables.items():
+        spark.createDataFrame(landed, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    looked = []
+    monkeypatch.setattr(restate, "valid_records", lambda *a, found=restate.valid_records: looked.append(1) or found(*a))
+    root = str(tmp_path / "published")
+    restated = restate.restate_counts(spark, str(tmp_path), "bad", published_root=root)
+    assert [(r.record_id, r.snapshot_name, r.total_users, r.amount, r.published_total, r.published_amount)
+            for r in restated.collect()] == [(3, "s1", 3, 3, 4, 4)]
+    # Counts of records without an application are published as well.
+    everything = restate.PublishedCounts(spark, root).read("repair")
+    assert sorted(r.record_id for r in everything.collect()) == [1, 2, 3, 4, 5, 6]
+    assert len(looked) == 1
+
+
 def operation(n, kind, minute, minutes, outcome="COMPLETED"):
     return n, "a", kind, None, at(minute), None if minutes is None else int(minutes * 60_000), outcome, None
 
