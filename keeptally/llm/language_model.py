@@ -20,6 +20,7 @@ A word that training never met is a new table that the character restaurants spe
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, repeat
@@ -648,8 +649,9 @@ def fit(pairs: DataFrame, known: DataFrame, counts: DataFrame, questions: DataFr
         spelled, tables = seat_words(served, samples[-1])
         strength = draw_strength(fit_of_strengths(np.array([customers]), np.array([tables]), discount), rng)
         spelling = seat_characters(spelled, spelling, rng)
-        values.append(written(ask_words(questions, add_probability(served, samples[-1]), f"values_{sweep}",
-                                        ["p", "opening"], buckets), f"{folder}/values-{sweep}"))
+        values.append(written_by_slice(
+            ask_words(questions, add_probability(served, samples[-1]), f"values_{sweep}", ["p", "opening"], buckets),
+            f"{folder}/values-{sweep}"))
         remove_tables(pairs.sparkSession, folder, f"served-{sweep}")
     return samples, values
 
@@ -701,6 +703,20 @@ def score_slices(answered: DataFrame, samples: list[Sample], total: int, kinds:
         scored, f"id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double")
 
 
+def written_by_slice(df: DataFrame, path: str) -> DataFrame:
+    """Write a table in as many buckets of slices as a shuffle has, so that joins by slice needn't move it.
+
+    Spark keeps buckets only for tables with a name; this one has it until the table can be read.
+    """
+    spark = df.sparkSession
+    name = re.sub(r"\W", "_", "_".join(path.split("/")[-2:]))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, "slice").option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay
+    return table
+
+
 def remove_tables(spark: SparkSession, folder: str, *names: str) -> None:
     """Delete work tables that this run wrote and no longer reads."""
     for name in names:
@@ -731,15 +747,15 @@ def score(df: DataFrame, training: Column, id: str = "doc_id", text: str = "text
             F.sum(in_slice), F.sum("kinds"), F.max("slice"), F.count("*")).first()
         of_pairs, of_words = 1 + (tokens or 0) // BUCKET_KEYS, 1 + (words or 0) // BUCKET_KEYS
 
-        pairs = written(ask_pairs(numbered, of_pairs), f"{folder}/pairs")
+        pairs = written_by_slice(ask_pairs(numbered, of_pairs), f"{folder}/pairs")
         questions = written(word_questions(numbered, of_words), f"{folder}/questions")
         send_batches_of(df, 10_000)
-        known = written(ask_words(questions, counts, "counts_of_words", ["n"], of_words), f"{folder}/known")
+        known = written_by_slice(ask_words(questions, counts, "counts_of_words", ["n"], of_words), f"{folder}/known")
         send_batches_of(df, SLICES_PER_BATCH)
         answered = numbered.join(pairs, "slice").join(known, "slice")
         samples, values = [], []
         if total:
-            gathered = written(gather_pairs(answered), f"{folder}/gathered")
+            gathered = written_by_slice(gather_pairs(answered), f"{folder}/gathered")
             samples, values = fit(gathered, known, counts, questions, total, of_words, folder)
         remove_tables(df.sparkSession, folder, "counts", "questions")
 

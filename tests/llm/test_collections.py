@@ -218,3 +218,23 @@ def test_characters_are_counted_over_many_words_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(language_model, "frequent_characters", noted)
     language_model.score(spark.createDataFrame([(1, "a b a"), (2, "b c")], "doc_id long, text string"), F.lit(True))
     assert sizes == [10_000]
+
+
+def test_sweeps_join_what_slices_know_without_moving_it(spark, monkeypatch):
+    plans = []
+
+    def noted(pairs, *more, count=language_model.count_tables):
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return count(pairs, *more)
+
+    monkeypatch.setattr(language_model, "count_tables", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(1, "a b a"), (1, "a b a"), (None, "b c"), (3, None), (4, "")]
+        found = language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 3), (1, 4), (1, 4), (3, 1), (4, 1)]
+    assert len(plans) == language_model.SWEEPS and not any("Exchange" in plan for plan in plans)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
